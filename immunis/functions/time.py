@@ -26,3 +26,8 @@ def hours_between(later: Column, earlier: Column) -> Column:
     add or remove an hour.
     """
     return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(3_600_000_000.0)
+
+
+def iso_text(ts: dt.datetime) -> str:
+    """``YYYY-MM-DDThh:mm:ss``, plus ``.ffffff`` only when there are microseconds."""
+    return ts.replace(tzinfo=None).isoformat(sep="T")
