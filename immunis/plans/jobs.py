@@ -13,10 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from immunis.operators import analytics as A
+from immunis.operators import audit as AU
 from immunis.operators import marts as M
 from immunis.operators import quality as Q
 from immunis.operators import records as R
 from immunis.operators import scorecards as SC
+from immunis.plans import explore as EX
 from immunis.plans import lake
 from immunis.plans.publish import build_models, publish
 from immunis.sources import tables
@@ -251,3 +253,61 @@ def approx_unique_patients_by_site_date(spark: SparkSession, data_dir: str) -> D
 def patient_dose_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published vaccination's place in its patient's course."""
     return A.patient_dose_history(_fact(spark, data_dir, DEFAULT_AS_OF))
+
+
+# File audit ------------------------------------------------------------------
+
+def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the transfer log into the reference layer's file audit table."""
+    audit = AU.file_audit(tables.file_log(spark, data_dir), tables.vacc_raw(spark, data_dir))
+    return lake.replace_table(audit, "reference", "ref_file_audit")
+
+
+def unprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received or waiting files not yet loaded, with their transfer-log status."""
+    return AU.unprocessed_files(
+        tables.feed_lines(spark, data_dir), tables.file_log(spark, data_dir),
+        tables.vacc_raw(spark, data_dir))
+
+
+# Browsing the published layers -----------------------------------------------
+
+def table_row_counts(spark: SparkSession, data_dir: str, hide_empty: bool = True,
+                     as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Publish from the raw table, then list the raw and published tables' row counts."""
+    raw = tables.vacc_raw(spark, data_dir)
+    models = build_models(raw, as_of)
+    listed = [(*lake.RAW_TABLE, raw)] + [
+        (layer, name, models[name]) for layer, name in lake.MODEL_TABLES
+    ]
+    return EX.table_row_counts(listed, hide_empty)
+
+
+def table_page(spark: SparkSession, data_dir: str, layer: str = "marts", table: str = "dim_patient",
+               order_by: tuple[str, ...] = ("patient_id",), limit: int = EX.DEFAULT_PAGE,
+               offset: int = 0, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Publish, then return one page of a published table with its total."""
+    build_models(tables.vacc_raw(spark, data_dir), as_of)
+    return EX.page(spark, layer, table, list(order_by), limit, offset)
+
+
+def table_preview(spark: SparkSession, data_dir: str, layer: str = "marts",
+                  table: str = "fct_vaccination_events",
+                  order_by: tuple[str, ...] = ("vaccination_event_id",),
+                  as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Publish, then preview five rows of a published table."""
+    build_models(tables.vacc_raw(spark, data_dir), as_of)
+    return EX.preview(spark, layer, table, list(order_by))
+
+
+SAMPLE_QUERY = (
+    "SELECT vaccine_product_term, count(*) AS events, count(DISTINCT nhs_number) AS patients "
+    "FROM marts.fct_vaccination_events GROUP BY vaccine_product_term"
+)
+
+
+def adhoc_sql(spark: SparkSession, data_dir: str, query: str = SAMPLE_QUERY,
+              as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Publish, then run a SQL query over the published layers."""
+    build_models(tables.vacc_raw(spark, data_dir), as_of)
+    return EX.adhoc_sql(spark, query)
