@@ -19,6 +19,7 @@ from immunis.operators import quality as Q
 from immunis.operators import records as R
 from immunis.operators import scorecards as SC
 from immunis.plans import explore as EX
+from immunis.plans import incremental as INC
 from immunis.plans import lake
 from immunis.plans.publish import build_models, publish
 from immunis.sources import tables
@@ -311,3 +312,14 @@ def adhoc_sql(spark: SparkSession, data_dir: str, query: str = SAMPLE_QUERY,
     """Publish, then run a SQL query over the published layers."""
     build_models(tables.vacc_raw(spark, data_dir), as_of)
     return EX.adhoc_sql(spark, query)
+
+
+# Incremental publish ---------------------------------------------------------
+
+DEFAULT_CUTOFF = dt.datetime(2026, 3, 1, 0, 0, 0)
+
+
+def incremental_publish(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
+                        as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Store winners of rows loaded by the cutoff, merge the later rows, return the merged table."""
+    return INC.incremental_publish(tables.vacc_raw(spark, data_dir), cutoff, as_of)
