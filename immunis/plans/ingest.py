@@ -31,18 +31,25 @@ def _as_raw(records: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     )
 
 
-def load_feed(spark: SparkSession, folder: str, loaded_at: dt.datetime,
+def _listing(spark: SparkSession, source: str | list[str], glob: str) -> DataFrame:
+    if isinstance(source, list):
+        names = sorted({p.rstrip("/").rsplit("/", 1)[-1] for p in source})
+        return spark.createDataFrame([(n,) for n in names], "file_name string")
+    return feed.list_files(spark, source, glob).select("file_name").distinct()
+
+
+def load_feed(spark: SparkSession, source: str | list[str], loaded_at: dt.datetime,
               raw_table: tuple[str, str] = lake.RAW_TABLE, reload: bool = False,
               glob: str = "*.csv") -> DataFrame:
-    """Append new feed files in ``folder`` to the raw table; report per file.
+    """Append new feed files to the raw table; report per file.
 
-    Returns one row per matching file: ``file_name``, ``records`` appended and
+    ``source`` is a folder or a list of file paths. Returns one row per matching file: ``file_name``, ``records`` appended and
     ``status`` (``loaded``, ``no_records`` or ``already_loaded``). An empty or
     missing folder loads nothing.
     """
     require_checkpoint_dir(spark)
     layer, table = raw_table
-    files = feed.list_files(spark, folder, glob).select("file_name").distinct()
+    files = _listing(spark, source, glob)
     if lake.table_exists(spark, layer, table) and not reload:
         known = (
             lake.read_table(spark, layer, table).select(F.col("_source_file").alias("file_name"))
@@ -56,7 +63,7 @@ def load_feed(spark: SparkSession, folder: str, loaded_at: dt.datetime,
     if new_files.isEmpty():
         appended_counts = spark.createDataFrame([], "file_name string, records long")
     else:
-        records = feed.read_feed(spark, folder, glob).join(
+        records = feed.read_feed(spark, source, glob).join(
             new_files.withColumnRenamed("file_name", "_source_file"), "_source_file", "left_semi"
         )
         rows = _as_raw(records, loaded_at)

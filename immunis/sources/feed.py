@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immunis import schema as S
+from immunis.functions.time import iso_text, wallclock
 
 QUOTED_VALUE = r'"([^"]*)"'
 BLANK_LINE = r"\A\s*\z"
@@ -53,12 +54,22 @@ def list_files(spark: SparkSession, folder: str, glob: str | None = "*.csv") ->
     )
 
 
-def lines(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
-    """Every physical line of the matching files: ``_path``, file name, line number, text."""
+def glob_escape(path: str) -> str:
+    """A path with Hadoop glob characters escaped, so it names exactly one file."""
+    return "".join("\\" + ch if ch in "[]{}*?\\" else ch for ch in path)
+
+
+def lines(spark: SparkSession, source: str | list[str], glob: str = "*.csv") -> DataFrame:
+    """Every physical line of the matching files: ``_path``, file name, line number, text.
+
+    ``source`` is a folder, or a list of file paths (glob characters in the
+    paths are taken literally).
+    """
+    paths = [glob_escape(p) for p in source] if isinstance(source, list) else source
     scanned = (
         spark.read.format("text")
         .option("pathGlobFilter", glob)
-        .load(folder)
+        .load(paths)
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("_path"),
@@ -120,7 +131,7 @@ def bind(numbered: DataFrame, fields: tuple[str, ...] = S.FIELD_NAMES) -> DataFr
     )
 
 
-def read_feed(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+def read_feed(spark: SparkSession, folder: str | list[str], glob: str = "*.csv") -> DataFrame:
     """Records of every feed file in ``folder``: ``_source_file``, ``_line_no``, 34 fields.
 
     Only names matching ``glob`` (case-sensitive) are read; blank lines are
@@ -130,7 +141,7 @@ def read_feed(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFram
     return bind(lines(spark, folder, glob))
 
 
-def file_manifest(spark: SparkSession, folder: str, received_at) -> DataFrame:
+def file_manifest(spark: SparkSession, folder: str | list[str], received_at) -> DataFrame:
     """Name, byte size, SHA-256 of the bytes and message id of every file.
 
     The message id is the first 16 hex digits of SHA-256 over the name
@@ -138,15 +149,20 @@ def file_manifest(spark: SparkSession, folder: str, received_at) -> DataFrame:
     ``.ffffff`` when there are microseconds). Zero-byte files, which scans
     skip, come back from the listing with size 0 and the empty checksum.
     """
-    from immunis.functions.time import iso_text, wallclock
-
-    content = spark.read.format("binaryFile").load(folder).select(
+    if isinstance(folder, list):
+        names = sorted({p.rstrip("/").rsplit("/", 1)[-1] for p in folder})
+        listing = spark.createDataFrame([(n,) for n in names], "file_name string")
+        source = [glob_escape(p) for p in folder]
+    else:
+        listing = list_files(spark, folder, glob=None)
+        source = folder
+    content = spark.read.format("binaryFile").load(source).select(
         F.regexp_extract("path", r"([^/]*)\z", 1).alias("file_name"),
         F.col("length").alias("size"),
         F.sha2("content", 256).alias("checksum"),
     )
     empty_sha = F.sha2(F.lit("").cast("binary"), 256)
-    joined = list_files(spark, folder, glob=None).join(content, "file_name", "left")
+    joined = listing.join(content, "file_name", "left")
     return joined.select(
         F.col("file_name").alias("filename"),
         F.coalesce("size", F.lit(0).cast("bigint")).alias("size"),
@@ -189,10 +205,6 @@ def file_inventory(spark: SparkSession, locations: dict[str, str], glob: str = "
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _glob_escape(name: str) -> str:
-    return "".join("\\" + ch if ch in "[]{}*?\\" else ch for ch in name)
-
-
 def preview_feed(spark: SparkSession, folders: dict[str, str], file: str | None = None,
                  rows: int | None = None, cols: int | None = None,
                  glob: str = "*.csv") -> DataFrame:
@@ -217,7 +229,7 @@ def preview_feed(spark: SparkSession, folders: dict[str, str], file: str | None
         raise FileNotFoundError(f"no feed file {file!r} in {list(folders.values())}")
     folder, name = chosen
     rows = rows if rows is not None else (10 if file is None else 50)
-    numbered = lines(spark, f"{folder.rstrip('/')}/{_glob_escape(name)}", glob="*")
+    numbered = lines(spark, [f"{folder.rstrip('/')}/{name}"], glob="*")
     hdr = headers(numbered)
     data = (
         numbered.filter(~F.col("line").rlike(BLANK_LINE))
