@@ -36,19 +36,14 @@ def compact_datetime(c: Column) -> Column:
     With 15 or more characters the first 15 are read as date and time of day;
     a shorter value is read as a ``YYYYMMDD`` date at midnight. The zone suffix
     is dropped, so the result is the supplier's wall-clock time whatever the
-    session time zone.
+    session time zone. The shape test and the calendar test guard the parse,
+    which therefore never fails.
     """
     head = F.substring(c, 1, 15)
+    real_day = F.try_to_date(F.substring(c, 1, 8), "yyyyMMdd").isNotNull()
     with_time = F.when(
-        head.rlike(COMPACT_DATETIME_PREFIX),
-        F.try_make_timestamp_ntz(
-            F.substring(head, 1, 4).cast("int"),
-            F.substring(head, 5, 2).cast("int"),
-            F.substring(head, 7, 2).cast("int"),
-            F.substring(head, 10, 2).cast("int"),
-            F.substring(head, 12, 2).cast("int"),
-            F.substring(head, 14, 2).cast("decimal(16,6)"),
-        ),
+        head.rlike(COMPACT_DATETIME_PREFIX) & real_day,
+        F.to_timestamp_ntz(head, F.lit("yyyyMMdd'T'HHmmss")),
     )
     date_only = compact_date(c).cast("timestamp_ntz")
     return F.when(F.length(c) >= 15, with_time).otherwise(date_only)
@@ -59,18 +54,13 @@ def lenient_int(c: Column) -> Column:
 
     The value is trimmed of spaces first. Rounding half away from zero only
     needs the integer part and the first fractional digit, so no precision is
-    lost on long fractions.
+    lost on long fractions; a result outside the int range is NULL.
     """
     t = F.trim(c)
-    ok = t.rlike(INTEGER_LIKE)
-    negative = F.substring(t, 1, 1) == "-"
+    sign = F.when(F.startswith(t, F.lit("-")), F.lit(-1)).otherwise(F.lit(1))
     whole = F.regexp_extract(t, r"([0-9]+)", 1).try_cast("bigint")
-    first_fraction = F.regexp_extract(t, r"\.([0-9])", 1)
-    bump = F.when(first_fraction >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
-    magnitude = whole + bump
-    signed = F.when(negative, -magnitude).otherwise(magnitude)
-    in_range = signed.between(INT_MIN, INT_MAX)
-    return F.when(ok & in_range, signed.cast("int"))
+    bump = (F.regexp_extract(t, r"\.([5-9])", 1) != F.lit("")).cast("bigint")
+    return F.when(t.rlike(INTEGER_LIKE), (sign * (whole + bump)).try_cast("int"))
 
 
 def lenient_double(c: Column) -> Column:

@@ -42,3 +42,22 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint folder for one run."""
     base = require_checkpoint_dir(spark).rstrip("/")
     return f"{base}/immunis-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+# Session settings recommended for these jobs. Constraint propagation makes
+# Catalyst's optimizer slow on the wide validation expression (seconds of
+# planning per query, whatever the data size) and buys nothing here; adaptive
+# execution coalesces small shuffle partitions, splits skewed ones and turns
+# joins whose measured side is small into broadcasts.
+RECOMMENDED_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
+def apply_recommended(spark: SparkSession) -> None:
+    """Set the recommended runtime settings on a session."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)

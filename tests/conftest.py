@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from immunis.plans.session import apply_recommended
+
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -44,6 +46,7 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    apply_recommended(session)
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
