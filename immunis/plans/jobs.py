@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from immunis.operators import analytics as A
 from immunis.operators import audit as AU
+from immunis.operators import linkage as LK
 from immunis.operators import marts as M
 from immunis.operators import quality as Q
 from immunis.operators import records as R
@@ -323,3 +324,8 @@ def incremental_publish(spark: SparkSession, data_dir: str, cutoff: dt.datetime
                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Store winners of rows loaded by the cutoff, merge the later rows, return the merged table."""
     return INC.incremental_publish(tables.vacc_raw(spark, data_dir), cutoff, as_of)
+
+
+def patient_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of valid records of one person, linked through shared identifiers."""
+    return LK.record_linkage(_validated(spark, data_dir))
