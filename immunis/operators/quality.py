@@ -298,3 +298,64 @@ def accepted_values_report(
         for model, col, values in uses
     ]
     return _union_all(frames)
+
+
+def _named(df: DataFrame, check: str, model: str, column: str | None) -> DataFrame:
+    return df.select(
+        F.lit(check).alias("check_name"), F.lit(model).alias("model"),
+        F.lit(column).cast("string").alias("column_name"), "failure_count")
+
+
+def quality_suite(models: dict[str, DataFrame], raw: DataFrame) -> DataFrame:
+    """Every registered check with its failure count and pass or fail.
+
+    Format and blank-field checks on the staged table, and the not-null
+    tests of each model, are fused into one aggregate per table; key checks
+    (unique, accepted values, duplicate ids, multiple current rows) are one
+    grouped aggregate each. Columns: check_name, model, column_name,
+    failure_count (rows, or repeated values for unique), passed.
+    """
+    from immunis.operators.scorecards import parsed_checks, staging_checks
+
+    staged = models["stg_vaccinations"]
+    rules = format_rules()
+    staged_checks = [
+        (name, F.col(rule.column).isNotNull() & rule.fails(F.col(rule.column)))
+        for name, rule in rules.items()
+    ]
+    a = F.col("action_flag")
+    staged_checks += [
+        ("check_action_flag_untrimmed", a.isNotNull() & ~F.lower(a).isin("new", "update", "delete")),
+        ("check_mandatory_not_blank",
+         _any([F.coalesce(F.trim(F.col(c)) == "", F.lit(False)) for c in NOT_BLANK_FIELDS])),
+    ]
+    staged_checks += [(f"staging_scorecard: {n}", t) for n, t in staging_checks()]
+    frames = [
+        scorecard(staged, staged_checks, keep_passing=True)
+        .select("check_name", F.lit("stg_vaccinations").alias("model"),
+                F.lit(None).cast("string").alias("column_name"), "failure_count"),
+        scorecard(models["int_vaccinations_parsed"],
+                  [(f"parsed_scorecard: {n}", t) for n, t in parsed_checks()], keep_passing=True)
+        .select("check_name", F.lit("int_vaccinations_parsed").alias("model"),
+                F.lit(None).cast("string").alias("column_name"), "failure_count"),
+        _named(scorecard(raw, [("x", _any([F.col(c).isNull() | (F.trim(F.col(c)) == "")
+                                           for c in PRESENT_FIELDS]))], keep_passing=True),
+               "check_mandatory_present", "raw_vaccinations", None),
+        _named(no_delimiter(raw).agg(F.count(F.lit(1)).alias("failure_count")),
+               "check_no_delimiter", "raw_vaccinations", None),
+        not_null_report(models).select(
+            F.lit("not_null").alias("check_name"), "model", "column_name", "failure_count"),
+        unique_report(models).groupBy("model", "column_name")
+        .agg(F.count(F.lit(1)).alias("failure_count"))
+        .select(F.lit("unique").alias("check_name"), "model", "column_name", "failure_count"),
+        accepted_values_report(models).groupBy("model", "column_name")
+        .agg(F.sum("occurrences").alias("failure_count"))
+        .select(F.lit("accepted_values").alias("check_name"), "model", "column_name", "failure_count"),
+        _named(duplicate_keys(staged).agg(F.count(F.lit(1)).alias("failure_count")),
+               "duplicate_keys", "stg_vaccinations", "unique_id, unique_id_uri"),
+        _named(multiple_active(models["fct_vaccination_events"]).agg(
+            F.count(F.lit(1)).alias("failure_count")),
+               "multiple_active_rows", "fct_vaccination_events", "vaccination_event_id"),
+    ]
+    out = _union_all(frames).withColumn("failure_count", F.col("failure_count").cast("bigint"))
+    return out.withColumn("passed", F.col("failure_count") == 0)

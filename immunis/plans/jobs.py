@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from immunis.operators import analytics as A
 from immunis.operators import audit as AU
@@ -23,6 +24,9 @@ from immunis.plans import explore as EX
 from immunis.plans import incremental as INC
 from immunis.plans import lake
 from immunis.plans.publish import build_models, publish
+from immunis.plans.session import scratch_dir
+from immunis.sources import export as EXP
+from immunis.sources import synthetic as SYN
 from immunis.sources import tables
 
 # Build time stamped on published rows when the caller gives none.
@@ -329,3 +333,37 @@ def incremental_publish(spark: SparkSession, data_dir: str, cutoff: dt.datetime
 def patient_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of valid records of one person, linked through shared identifiers."""
     return LK.record_linkage(_validated(spark, data_dir))
+
+
+# Export and generation -------------------------------------------------------
+
+DEFAULT_ORG = "RX1"
+
+
+def feed_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                org: str = DEFAULT_ORG, as_of: dt.datetime = DEFAULT_AS_OF,
+                group_by: str = "vaccination_procedure_code") -> DataFrame:
+    """Write the resolved events back out as spec-format feed files, one per group value.
+
+    Without ``out_dir`` the files go to a fresh folder under the session's
+    checkpoint folder.
+    """
+    target = out_dir or scratch_dir(spark, "feed-export")
+    return EXP.write_feed(_fact(spark, data_dir, as_of), target, org, as_of, group_by)
+
+
+DEFAULT_SEED = 20260501
+
+
+def synthetic_feed(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                   as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Seeded valid records, one per raw record, for sizing test feeds like the real one."""
+    ids = tables.vacc_raw(spark, data_dir).select(
+        F.xxhash64("_source_file", "_line_no", "_loaded_at").alias("id"))
+    return SYN.synthetic_records(ids, seed, as_of)
+
+
+def quality_suite(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Publish, then run every registered check and report failures and pass or fail."""
+    raw = tables.vacc_raw(spark, data_dir)
+    return Q.quality_suite(build_models(raw, as_of), raw)
