@@ -125,3 +125,24 @@ PARSED_SCORECARD_SQL = f"WITH staged AS ({STAGED_RECORDS_SQL}), parsed AS ({_PAR
         ("Dose sequence out of range (1-9)", "dose_sequence NOT BETWEEN 1 AND 9"),
         ("Site code empty for primary source", f"primary_source AND {_blank('site_code')}"),
     ], "parsed")
+
+from immunis.operators.quality import ACCEPTED_USES, NOT_NULL_USES, UNIQUE_USES
+from immunis.operators.records_sql import MODELS_PREFIX
+
+NOT_NULL_REPORT_SQL = MODELS_PREFIX + " UNION ALL ".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failure_count "
+    f"FROM {m}"
+    for m, c in NOT_NULL_USES
+)
+
+UNIQUE_REPORT_SQL = MODELS_PREFIX + " UNION ALL ".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences "
+    f"FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for m, c in UNIQUE_USES
+)
+
+ACCEPTED_VALUES_REPORT_SQL = MODELS_PREFIX + " UNION ALL ".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences "
+    f"FROM {m} WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in vals)}) GROUP BY {c}"
+    for m, c, vals in ACCEPTED_USES
+)

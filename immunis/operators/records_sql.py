@@ -226,3 +226,93 @@ STATUS_BY_FILE_SQL = _LAYERS + (
     "SELECT _source_file, validation_status, count(*) AS record_count, "
     "count(DISTINCT _line_no) AS distinct_lines FROM validated GROUP BY _source_file, validation_status"
 )
+
+_MODEL_CTES = (
+    ", dim_patient AS (" + PATIENT_DIMENSION_SQL.removeprefix(_LAYERS) + ")"
+    ", dim_site AS (" + SITE_DIMENSION_SQL.removeprefix(_LAYERS) + ")"
+    ", dim_vaccine AS (" + VACCINE_DIMENSION_SQL.removeprefix(_LAYERS) + ")"
+    ", mart_vaccination_summary AS (" + VACCINATION_SUMMARY_SQL.removeprefix(_LAYERS) + ") "
+)
+
+# Every model as a common table expression named like its published table.
+MODELS_PREFIX = (
+    _LAYERS.rstrip()
+    + _MODEL_CTES
+    + ", stg_vaccinations AS (SELECT * FROM staged)"
+    ", int_vaccinations_parsed AS (SELECT * FROM parsed)"
+    ", int_vaccinations_validated AS (SELECT * FROM validated)"
+    ", int_vaccinations_deduplicated AS (SELECT * FROM deduped)"
+    ", fct_vaccination_events AS (SELECT * FROM fact) "
+)
+
+_PUBLISHED = (
+    ("staging", "stg_vaccinations"),
+    ("intermediate", "int_vaccinations_parsed"),
+    ("intermediate", "int_vaccinations_validated"),
+    ("intermediate", "int_vaccinations_deduplicated"),
+    ("marts", "fct_vaccination_events"),
+    ("marts", "dim_patient"),
+    ("marts", "dim_site"),
+    ("marts", "dim_vaccine"),
+    ("marts", "mart_vaccination_summary"),
+)
+
+PUBLISHED_COUNTS_SQL = MODELS_PREFIX + " UNION ALL ".join(
+    f"SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS row_count FROM {name}"
+    for layer, name in _PUBLISHED
+)
+
+TABLE_ROW_COUNTS_SQL = MODELS_PREFIX + (
+    "SELECT * FROM (SELECT 'staging' AS layer, 'raw_vaccinations' AS table_name, count(*) AS row_count "
+    "FROM vacc_raw UNION ALL "
+    + " UNION ALL ".join(
+        f"SELECT '{layer}', '{name}', count(*) FROM {name}" for layer, name in _PUBLISHED)
+    + ") WHERE row_count > 0 ORDER BY layer, table_name"
+)
+
+UNIQUENESS_SCORECARD_SQL = _LAYERS + (
+    ", d AS (SELECT * FROM validated WHERE validation_status = 'valid' AND action_flag <> 'delete') "
+    "SELECT * FROM ("
+    "SELECT 'Duplicate unique_id' AS check_name, count(*) AS failure_count FROM "
+    "(SELECT unique_id FROM d GROUP BY unique_id HAVING count(*) > 1) "
+    "UNION ALL "
+    "SELECT 'Multiple active records for same unique_id', coalesce(sum(n), 0) FROM "
+    "(SELECT count(*) AS n FROM d WHERE unique_id IS NOT NULL GROUP BY unique_id HAVING count(*) > 1)"
+    ") WHERE failure_count > 0"
+)
+
+
+def _text(c: str, chars: int, kind: str) -> str:
+    if kind == "date":
+        return f"left(strftime({c}, '%Y-%m-%d'), {chars}) AS {c}"
+    if kind == "ts":
+        return f"left(strftime({c}, '%Y-%m-%d %H:%M:%S'), {chars}) AS {c}"
+    if kind == "bool":
+        return f"CASE WHEN {c} THEN 'true' WHEN NOT {c} THEN 'false' END AS {c}"
+    if kind == "num":
+        return c
+    return f"left(CAST({c} AS VARCHAR), {chars}) AS {c}"
+
+
+PATIENT_PAGE_SQL = MODELS_PREFIX + (
+    "SELECT row_number() OVER (ORDER BY patient_id) AS position, count(*) OVER () AS total, "
+    + ", ".join([
+        _text("patient_id", 200, "num"), _text("nhs_number", 200, "str"),
+        _text("person_forename", 200, "str"), _text("person_surname", 200, "str"),
+        _text("person_dob", 200, "date"), _text("person_gender_code", 200, "str"),
+        _text("person_postcode", 200, "str"), _text("_valid_from", 200, "ts"),
+        _text("_is_current", 200, "bool"),
+    ])
+    + " FROM dim_patient QUALIFY position <= 50"
+)
+
+FACT_PREVIEW_SQL = MODELS_PREFIX + (
+    "SELECT "
+    + ", ".join([
+        _text("vaccination_event_id", 50, "str"), _text("nhs_number", 50, "str"),
+        _text("person_forename", 50, "str"), _text("person_surname", 50, "str"),
+        _text("person_dob", 50, "date"), _text("person_gender_code", 50, "str"),
+        _text("person_postcode", 50, "str"), _text("vaccination_datetime", 50, "ts"),
+    ])
+    + " FROM fct_vaccination_events ORDER BY fct_vaccination_events.vaccination_event_id LIMIT 5"
+)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from immunis.operators import analytics_sql, quality_sql, records_sql
+from immunis.operators import analytics_sql, audit_sql, quality_sql, records_sql
 from immunis.plans import jobs
 from tests.compare import assert_same, duck
 
@@ -49,6 +49,16 @@ CASES = [
     (jobs.parsed_scorecard, quality_sql.PARSED_SCORECARD_SQL),
     (jobs.nhs_check_digits, analytics_sql.NHS_CHECK_DIGITS_SQL),
     (jobs.reloaded_rows, analytics_sql.RELOADED_ROWS_SQL),
+    (jobs.publish_layers, records_sql.PUBLISHED_COUNTS_SQL),
+    (jobs.table_row_counts, records_sql.TABLE_ROW_COUNTS_SQL),
+    (jobs.uniqueness_scorecard, records_sql.UNIQUENESS_SCORECARD_SQL),
+    (jobs.table_page, records_sql.PATIENT_PAGE_SQL),
+    (jobs.table_preview, records_sql.FACT_PREVIEW_SQL),
+    (jobs.check_not_null, quality_sql.NOT_NULL_REPORT_SQL),
+    (jobs.check_unique, quality_sql.UNIQUE_REPORT_SQL),
+    (jobs.check_accepted_values, quality_sql.ACCEPTED_VALUES_REPORT_SQL),
+    (jobs.file_audit, audit_sql.FILE_AUDIT_SQL),
+    (jobs.unprocessed_files, audit_sql.UNPROCESSED_FILES_SQL),
 ]
 
 
