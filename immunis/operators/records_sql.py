@@ -316,3 +316,48 @@ FACT_PREVIEW_SQL = MODELS_PREFIX + (
     ])
     + " FROM fct_vaccination_events ORDER BY fct_vaccination_events.vaccination_event_id LIMIT 5"
 )
+
+LIVE_RECORDS_SQL = _LAYERS + (
+    "SELECT * FROM validated WHERE validation_status = 'valid' AND action_flag <> 'delete'"
+)
+
+SUMMARY_BY_SITE_DATE_SQL = _LAYERS + (
+    "SELECT site_code, site_code_type_uri, location_code, location_code_type_uri, "
+    "CAST(vaccination_datetime AS DATE) AS vaccination_date, vaccination_procedure_code, dose_sequence, "
+    "count(*) AS event_count, count(DISTINCT nhs_number) AS unique_patients FROM deduped "
+    "GROUP BY ALL"
+)
+
+SUMMARY_BY_VACCINE_SQL = _LAYERS + (
+    "SELECT vaccination_procedure_code, vaccination_procedure_term, vaccine_product_code, "
+    "vaccine_product_term, vaccine_manufacturer, dose_sequence, "
+    "CAST(vaccination_datetime AS DATE) AS vaccination_date, count(*) AS event_count, "
+    "count(DISTINCT nhs_number) AS unique_patients, count(DISTINCT site_code) AS unique_sites "
+    "FROM deduped GROUP BY ALL"
+)
+
+EVENT_KEYS_SQL = _LAYERS + (
+    "SELECT row_number() OVER (ORDER BY unique_id) AS event_key, unique_id FROM "
+    "(SELECT DISTINCT unique_id FROM validated WHERE validation_status = 'valid' AND action_flag <> 'delete')"
+)
+
+
+def _inline(pairs: list[tuple[str, str]]) -> str:
+    cols = []
+    for raw, typed in pairs:
+        field = next(f for f in S.FIELD_NAMES if S.staged_name(f) == raw)
+        expr = _parsed_col(field).rsplit(" AS ", 1)[0] if " AS " in _parsed_col(field) else raw
+        out_raw = f"{typed}_raw" if raw == typed else raw
+        cols.append(f"{raw} AS {out_raw}, {expr} AS {typed}")
+    return (
+        f"WITH staged AS ({STAGED_RECORDS_SQL}) "
+        f"SELECT _source_file, _loaded_at, _line_no, {', '.join(cols)} FROM staged"
+    )
+
+
+COMPACT_DATES_SQL = _inline([
+    ("person_dob_raw", "person_dob"), ("recorded_date_raw", "recorded_date"),
+    ("expiry_date_raw", "expiry_date")])
+COMPACT_DATETIMES_SQL = _inline([("date_and_time_raw", "vaccination_datetime")])
+LENIENT_NUMBERS_SQL = _inline([("dose_sequence_raw", "dose_sequence"), ("dose_amount_raw", "dose_amount")])
+NORMALISED_FLAGS_SQL = _inline([("action_flag", "action_flag"), ("primary_source_raw", "primary_source")])

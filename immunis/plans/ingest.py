@@ -124,3 +124,29 @@ def ingest_and_publish(spark: SparkSession, folder: str, loaded_at: dt.datetime,
         )
         counts = reduce(lambda a, b: a.unionByName(b), [counts, failed])
     return counts
+
+
+def load_report(spark: SparkSession, source: str | list[str],
+                raw_table: tuple[str, str] = lake.RAW_TABLE, glob: str = "*.csv") -> DataFrame:
+    """Records held in the raw table for each feed file of a folder, and the total.
+
+    A file with no records in the raw table is reported as ``skipped``.
+    ``total_records`` (the sum over the listed files) repeats on every row.
+    """
+    files = _listing(spark, source, glob)
+    names = files.withColumnRenamed("file_name", "_source_file")
+    counts = (
+        lake.read_table(spark, *raw_table)
+        .join(names, "_source_file", "left_semi")
+        .groupBy(F.col("_source_file").alias("file_name"))
+        .agg(F.count(F.lit(1)).alias("records"))
+        .checkpoint(eager=True)
+    )
+    total = counts.agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
+    records = F.coalesce(F.col("records"), F.lit(0)).cast("bigint")
+    return files.join(counts, "file_name", "left").select(
+        "file_name",
+        records.alias("records"),
+        F.when(records > 0, F.lit(LOADED)).otherwise(F.lit("skipped")).alias("status"),
+        F.lit(total).cast("bigint").alias("total_records"),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from immunis.operators import analytics as A
 from immunis.operators import audit as AU
+from immunis.operators import keys as KEYS
 from immunis.operators import linkage as LK
 from immunis.operators import marts as M
 from immunis.operators import quality as Q
@@ -367,3 +368,70 @@ def quality_suite(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAU
     """Publish, then run every registered check and report failures and pass or fail."""
     raw = tables.vacc_raw(spark, data_dir)
     return Q.quality_suite(build_models(raw, as_of), raw)
+
+
+# Building blocks as standalone reports ---------------------------------------
+
+def live_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated records that take part in version resolution: valid and not deletes."""
+    return R.live(_validated(spark, data_dir))
+
+
+def summary_by_site_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved events and distinct patients per site, location, day, procedure and dose."""
+    return M.summary_by_site_date(_deduped(spark, data_dir))
+
+
+def summary_by_vaccine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved events, distinct patients and sites per product and day."""
+    return M.summary_by_vaccine(_deduped(spark, data_dir))
+
+
+def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free numbers 1..N for the distinct event ids of valid records, in id order."""
+    ids = R.live(_validated(spark, data_dir)).select("unique_id").distinct()
+    return KEYS.with_dense_id(ids, [F.col("unique_id").asc()], "event_key")
+
+
+def _typed(staged: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    from immunis.functions import parsing as P
+
+    makers = {
+        "person_dob": lambda c: P.compact_date(c),
+        "recorded_date": lambda c: P.compact_date(c),
+        "expiry_date": lambda c: P.compact_date(c),
+        "vaccination_datetime": P.compact_datetime,
+        "dose_sequence": P.lenient_int,
+        "dose_amount": P.lenient_double,
+        "action_flag": P.action,
+        "primary_source": P.primary_source,
+    }
+    cols = []
+    for raw_name, typed_name in pairs:
+        cols += [F.col(raw_name).alias(f"{typed_name}_raw" if raw_name == typed_name else raw_name),
+                 makers[typed_name](F.col(raw_name)).alias(typed_name)]
+    return staged.select("_source_file", "_loaded_at", "_line_no", *cols)
+
+
+def compact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Birth, recorded and expiry dates typed from YYYYMMDD, beside their raw text."""
+    return _typed(_staged(spark, data_dir), [
+        ("person_dob_raw", "person_dob"), ("recorded_date_raw", "recorded_date"),
+        ("expiry_date_raw", "expiry_date")])
+
+
+def compact_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vaccination wall-clock time typed from YYYYMMDDThhmmss plus zone, beside its raw text."""
+    return _typed(_staged(spark, data_dir), [("date_and_time_raw", "vaccination_datetime")])
+
+
+def lenient_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dose sequence and dose amount typed leniently, beside their raw text."""
+    return _typed(_staged(spark, data_dir), [
+        ("dose_sequence_raw", "dose_sequence"), ("dose_amount_raw", "dose_amount")])
+
+
+def normalise_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased action flag and boolean primary source, beside their raw text."""
+    return _typed(_staged(spark, data_dir), [
+        ("action_flag", "action_flag"), ("primary_source_raw", "primary_source")])

@@ -59,6 +59,14 @@ CASES = [
     (jobs.check_accepted_values, quality_sql.ACCEPTED_VALUES_REPORT_SQL),
     (jobs.file_audit, audit_sql.FILE_AUDIT_SQL),
     (jobs.unprocessed_files, audit_sql.UNPROCESSED_FILES_SQL),
+    (jobs.live_records, records_sql.LIVE_RECORDS_SQL),
+    (jobs.summary_by_site_date, records_sql.SUMMARY_BY_SITE_DATE_SQL),
+    (jobs.summary_by_vaccine, records_sql.SUMMARY_BY_VACCINE_SQL),
+    (jobs.surrogate_keys, records_sql.EVENT_KEYS_SQL),
+    (jobs.compact_dates, records_sql.COMPACT_DATES_SQL),
+    (jobs.compact_datetimes, records_sql.COMPACT_DATETIMES_SQL),
+    (jobs.lenient_numbers, records_sql.LENIENT_NUMBERS_SQL),
+    (jobs.normalise_flags, records_sql.NORMALISED_FLAGS_SQL),
 ]
 
 
