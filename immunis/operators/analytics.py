@@ -8,13 +8,14 @@ site and the shared placeholder NHS number are pre-combined on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immunis import schema as S
 from immunis.functions import patterns as PT
 from immunis.functions.parsing import is_blank
 from immunis.functions.time import hours_between
+from immunis.operators.keys import positions_within_groups
 from immunis.operators.records import VALID
 
 PLACEHOLDER_NHS = "0000000000"
@@ -185,21 +186,27 @@ def approx_unique_patients_by_site_date(deduped: DataFrame, rsd: float = 0.01) -
 
 
 def patient_dose_history(fact: DataFrame) -> DataFrame:
-    """Each vaccination's place in the patient's course for its indication."""
+    """Each vaccination's place in the patient's course for its indication.
+
+    Positions are counted in vaccination-time order (then event id) within
+    each patient and indication, with the whole days since the previous
+    vaccination of the course. Counting uses ``positions_within_groups``, so
+    a number shared by very many records is split across tasks.
+    """
     usable = PT.matches(F.col("nhs_number"), PT.NHS) & (F.col("nhs_number") != PLACEHOLDER_NHS)
-    w = Window.partitionBy("nhs_number", "indication_code").orderBy(
-        F.col("vaccination_datetime").asc_nulls_first(), F.col("vaccination_event_id").asc_nulls_first()
+    rows = fact.filter(usable).select(
+        "vaccination_event_id", "nhs_number", "indication_code", "vaccination_datetime",
+        "dose_sequence", F.to_date("vaccination_datetime").alias("_day"),
     )
-    day = F.to_date("vaccination_datetime")
-    return (
-        fact.filter(usable)
-        .select(
-            "vaccination_event_id", "nhs_number", "indication_code", "vaccination_datetime",
-            "dose_sequence",
-            F.row_number().over(w).cast("bigint").alias("course_position"),
-            F.date_diff(day, F.lag(day).over(w)).alias("days_since_previous"),
-        )
-        .withColumn("sequence_mismatch", F.col("dose_sequence") != F.col("course_position"))
+    placed = positions_within_groups(
+        rows, ["nhs_number", "indication_code"], ["vaccination_datetime", "vaccination_event_id"],
+        carry="_day", position="course_position", previous="_previous_day",
+    )
+    return placed.select(
+        "vaccination_event_id", "nhs_number", "indication_code", "vaccination_datetime",
+        "dose_sequence", "course_position",
+        F.date_diff(F.col("_day"), F.col("_previous_day")).alias("days_since_previous"),
+        (F.col("dose_sequence") != F.col("course_position")).alias("sequence_mismatch"),
     )
 
 

@@ -68,3 +68,47 @@ def with_small_dense_id(df: DataFrame, order_by: list[Column], name: str) -> Dat
     return df.select(
         F.row_number().over(Window.orderBy(*order_by)).cast("bigint").alias(name), *cols
     )
+
+
+def positions_within_groups(df: DataFrame, groups: list[str], order: list[str], carry: str,
+                            position: str = "_position", previous: str = "_previous") -> DataFrame:
+    """Add each row's 1-based position in its group and the previous row's ``carry`` value.
+
+    ``groups`` plus ``order`` must be a total order over the rows. A plain
+    window over the group would put a hot group into one task. Instead the
+    rows are range partitioned on the whole order, so a large group spans
+    several partitions; positions are counted inside each partition piece,
+    and the pieces that a partition boundary splits are stitched together by
+    offsets. Only a partition's first and last group can continue across a
+    boundary, so the table of such pieces has at most two rows per partition
+    and is broadcast.
+    """
+    require_checkpoint_dir(df.sparkSession)
+    keys = [F.col(c).asc_nulls_first() for c in groups + order]
+    ranged = (
+        df.repartitionByRange(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    piece = Window.partitionBy("_part", *groups).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    local = ranged.withColumn("_local", F.row_number().over(piece)).withColumn(
+        "_local_prev", F.lag(carry).over(piece))
+    pieces = ranged.groupBy("_part", *groups).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max_by(F.col(carry), F.struct(*[F.col(c) for c in order])).alias("_last"),
+    )
+    split = pieces.groupBy(*groups).agg(F.count(F.lit(1)).alias("_pieces")).filter(F.col("_pieces") > 1)
+    earlier = Window.partitionBy(*groups).orderBy("_part")
+    stitched = (
+        pieces.join(split.select(*groups), groups, "left_semi")
+        .withColumn("_offset", F.coalesce(
+            F.sum("_rows").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("_carry_in", F.lag("_last").over(earlier))
+        .select("_part", *groups, "_offset", "_carry_in")
+    )
+    joined = local.join(F.broadcast(stitched), ["_part", *groups], "left")
+    return joined.select(
+        *df.columns,
+        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint").alias(position),
+        F.when(F.col("_local") == 1, F.col("_carry_in")).otherwise(F.col("_local_prev")).alias(previous),
+    )
