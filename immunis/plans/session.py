@@ -28,14 +28,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder, or a clear error when the cluster names none."""
+    """The checkpoint folder; when the session names none, one under the warehouse.
+
+    The warehouse folder holds the published tables, so on a cluster it is
+    shared storage that every executor reaches.
+    """
     found = checkpoint_dir(spark)
-    if not found:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder on shared storage; "
-            "the jobs checkpoint and keep scratch files there"
-        )
-    return found
+    if found:
+        return found
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
