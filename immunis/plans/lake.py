@@ -41,6 +41,11 @@ def table_exists(spark: SparkSession, layer: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{layer}.{table}")
 
 
+def location(spark: SparkSession, layer: str, table: str) -> str:
+    """Folder of ``layer.table`` under its layer's database folder."""
+    return _location(spark, layer, table)
+
+
 def _location(spark: SparkSession, layer: str, table: str) -> str:
     db = spark.catalog.getDatabase(layer)
     return f"{db.locationUri.rstrip('/')}/{table}"
@@ -63,11 +68,40 @@ def replace_table(df: DataFrame, layer: str, table: str) -> DataFrame:
     return spark.table(table_name(layer, table))
 
 
+def _has_data(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return False
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return any("=" in n or not n.startswith(("_", ".")) for n in names)
+
+
+def register_existing(spark: SparkSession, layer: str, table: str, partitioned: bool = False) -> bool:
+    """Register a table whose files exist at its location but not in this session's catalog.
+
+    A session without a persistent metastore forgets tables between runs;
+    registering the location again keeps appends from replacing earlier data.
+    Returns whether the table exists afterwards.
+    """
+    if table_exists(spark, layer, table):
+        return True
+    ensure_layer(spark, layer)
+    location = _location(spark, layer, table)
+    if not _has_data(spark, location):
+        return False
+    spark.catalog.createTable(f"{layer}.{table}", path=location, source="parquet")
+    if partitioned:
+        spark.sql(f"ALTER TABLE `{layer}`.`{table}` RECOVER PARTITIONS")
+    return True
+
+
 def append_table(df: DataFrame, layer: str, table: str) -> None:
     """Append ``df`` to ``layer.table``, creating the table on first use."""
     spark = df.sparkSession
     ensure_layer(spark, layer)
-    mode = "append" if table_exists(spark, layer, table) else "overwrite"
+    mode = "append" if register_existing(spark, layer, table) else "overwrite"
     (
         df.write.mode(mode)
         .format("parquet")
