@@ -127,6 +127,7 @@ PARSED_SCORECARD_SQL = f"WITH staged AS ({STAGED_RECORDS_SQL}), parsed AS ({_PAR
     ], "parsed")
 
 from immunis.operators.quality import ACCEPTED_USES, NOT_NULL_USES, UNIQUE_USES
+from immunis.schema import FIELD_NAMES
 from immunis.operators.records_sql import MODELS_PREFIX
 
 NOT_NULL_REPORT_SQL = MODELS_PREFIX + " UNION ALL ".join(
@@ -146,3 +147,7 @@ ACCEPTED_VALUES_REPORT_SQL = MODELS_PREFIX + " UNION ALL ".join(
     f"FROM {m} WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in vals)}) GROUP BY {c}"
     for m, c, vals in ACCEPTED_USES
 )
+
+DELIMITER_ROWS_SQL = "SELECT * FROM vacc_raw WHERE " + " OR ".join(
+    f"coalesce(contains({c}, '|'), FALSE)" for c in ("_source_file",) + tuple(f'"{f}"' for f in FIELD_NAMES)
+)

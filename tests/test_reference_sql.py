@@ -67,6 +67,7 @@ CASES = [
     (jobs.compact_datetimes, records_sql.COMPACT_DATETIMES_SQL),
     (jobs.lenient_numbers, records_sql.LENIENT_NUMBERS_SQL),
     (jobs.normalise_flags, records_sql.NORMALISED_FLAGS_SQL),
+    (jobs.check_no_delimiter, quality_sql.DELIMITER_ROWS_SQL),
 ]
 
 
