@@ -19,6 +19,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immunis import schema as S
 from immunis.functions.time import wallclock
 from immunis.operators import marts as M
 from immunis.operators import records as R
@@ -166,8 +167,7 @@ def count_validation(counts_table: tuple[str, str] = COUNTS_TABLE) -> BatchHandl
         if not pending:
             return
         records = feed.read_feed(spark, pending).select(
-            "_source_file", wallclock(taken_at).alias("_loaded_at"), "_line_no",
-            *[c for c in feed.S.FIELD_NAMES])
+            "_source_file", wallclock(taken_at).alias("_loaded_at"), "_line_no", *S.FIELD_NAMES)
         validated = R.validate(R.parse(R.stage(records)))
         counts = validated.groupBy("_source_file", "validation_status").agg(
             F.count(F.lit(1)).alias("record_count"),
@@ -207,8 +207,7 @@ def keep_site_day_summary(as_of: dt.datetime, raw_table: tuple[str, str] = lake.
     """
 
     def handle(spark: SparkSession, paths: list[str], taken_at: dt.datetime) -> None:
-        pending = [p for p in paths]
-        report = load_feed(spark, pending, taken_at, raw_table)
+        report = load_feed(spark, paths, taken_at, raw_table)
         loaded = report.filter(F.col("status") == "loaded").select(
             F.col("file_name").alias("_source_file"))
         new_rows = (
