@@ -178,32 +178,73 @@ def count_validation(counts_table: tuple[str, str] = COUNTS_TABLE) -> BatchHandl
     return handle
 
 
-def _site_day(deduped: DataFrame) -> DataFrame:
-    return M.summary_by_site_date(deduped).select(*M.SITE_DATE_GRAIN, "event_count", "unique_patients")
+SITE_DAY_WINNERS = ("intermediate", "site_day_winners")
+_WINNER_COLUMNS = (
+    "unique_id", "site_code", "site_code_type_uri", "location_code", "location_code_type_uri",
+    "vaccination_procedure_code", "dose_sequence", "nhs_number",
+)
+
+
+def _site_day(winners: DataFrame) -> DataFrame:
+    """Site-day counts from winners that carry ``vaccination_date``."""
+    return winners.groupBy(*M.SITE_DATE_GRAIN).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.count_distinct("nhs_number").alias("unique_patients"),
+    )
+
+
+def _by_day(deduped: DataFrame) -> DataFrame:
+    return deduped.select(*_WINNER_COLUMNS, F.to_date("vaccination_datetime").alias("vaccination_date"))
+
+
+def _write_days(df: DataFrame, table: tuple[str, str], replace_all: bool) -> None:
+    """Write rows partitioned by day; a partial write replaces only the days it holds."""
+    spark = df.sparkSession
+    layer, name = table
+    lake.ensure_layer(spark, layer)
+    if replace_all:
+        (
+            df.repartition("vaccination_date").write.mode("overwrite").format("parquet")
+            .partitionBy("vaccination_date")
+            .option("path", lake.location(spark, layer, name))
+            .saveAsTable(f"{layer}.{name}")
+        )
+        return
+    lake.register_existing(spark, layer, name, partitioned=True)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        cols = lake.read_table(spark, layer, name).columns
+        df.select(*cols).repartition("vaccination_date").write.insertInto(f"{layer}.{name}", overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
 def start_site_day_summary(raw: DataFrame, as_of: dt.datetime,
-                           summary_table: tuple[str, str] = SITE_DAY_TABLE) -> None:
-    """Initial state: stored winners of ``raw`` and their site-day summary by date."""
+                           summary_table: tuple[str, str] = SITE_DAY_TABLE,
+                           winners_table: tuple[str, str] = SITE_DAY_WINNERS) -> None:
+    """Initial state: stored winners, their narrow copy by day, and the site-day summary."""
     spark = raw.sparkSession
     INC.store_deduplicated(R.validate(R.parse(R.stage(raw))), as_of)
-    summary = _site_day(INC.stored_deduplicated(spark))
-    lake.ensure_layer(spark, summary_table[0])
-    (
-        summary.write.mode("overwrite").format("parquet").partitionBy("vaccination_date")
-        .option("path", lake._location(spark, *summary_table))
-        .saveAsTable(f"{summary_table[0]}.{summary_table[1]}")
-    )
+    _write_days(_by_day(INC.stored_deduplicated(spark)), winners_table, replace_all=True)
+    _write_days(_site_day(lake.read_table(spark, *winners_table)), summary_table, replace_all=True)
+
+
+def _winners_in_buckets(spark: SparkSession, keys: DataFrame, buckets: list[int]) -> DataFrame:
+    """Stored winners of ``keys``, reading only the key buckets that hold them."""
+    stored = lake.read_table(spark, *INC.DEDUP_TABLE).filter(F.col(INC.BUCKET).isin(buckets))
+    return stored.join(keys, "unique_id", "left_semi").drop(INC.BUCKET)
 
 
 def keep_site_day_summary(as_of: dt.datetime, raw_table: tuple[str, str] = lake.RAW_TABLE,
-                          summary_table: tuple[str, str] = SITE_DAY_TABLE) -> BatchHandler:
+                          summary_table: tuple[str, str] = SITE_DAY_TABLE,
+                          winners_table: tuple[str, str] = SITE_DAY_WINNERS) -> BatchHandler:
     """Batch handler: append files, merge their versions, refresh the touched days.
 
-    A late version moves its event from its old day's group to its new one:
-    the days of both the replaced and the new winners are recomputed from the
-    stored winners and overwritten (dynamic partition overwrite), and no
-    other day is touched.
+    Only the key buckets of the batch's events and the days of their old and
+    new winning versions are read or rewritten: a late version moves its event
+    from its old day's group to its new one, and no other day is touched. A day
+    left without events loses its partition in both tables.
     """
 
     def handle(spark: SparkSession, paths: list[str], taken_at: dt.datetime) -> None:
@@ -216,26 +257,29 @@ def keep_site_day_summary(as_of: dt.datetime, raw_table: tuple[str, str] = lake.
             .join(loaded, "_source_file", "left_semi")
         )
         validated = R.validate(R.parse(R.stage(new_rows))).checkpoint(eager=True)
-        keys = R.live(validated).select("unique_id").distinct()
+        keys = R.live(validated).select("unique_id").distinct().checkpoint(eager=True)
+        count = INC.stored_bucket_count(spark, *INC.DEDUP_TABLE)
+        buckets = [r[0] for r in keys.select(INC.key_bucket("unique_id", count)).distinct().collect()]
+        if not buckets:
+            return
         day = F.to_date("vaccination_datetime").alias("vaccination_date")
-        old_days = INC.stored_deduplicated(spark).join(keys, "unique_id", "left_semi").select(day)
-        old_days = old_days.distinct().checkpoint(eager=True)
+        old_days = _winners_in_buckets(spark, keys, buckets).select(day)
+        old_days = [r[0] for r in old_days.distinct().collect()]
         INC.merge_new_rows(spark, validated, as_of)
-        winners = INC.stored_deduplicated(spark)
-        new_days = winners.join(keys, "unique_id", "left_semi").select(day).distinct()
-        days = old_days.unionByName(new_days).distinct()
-        refreshed = _site_day(
-            winners.withColumn("vaccination_date", F.to_date("vaccination_datetime"))
-            .join(days, "vaccination_date", "left_semi")
-            .drop("vaccination_date")
-        ).checkpoint(eager=True)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            cols = lake.read_table(spark, *summary_table).columns
-            refreshed.select(*cols).write.insertInto(
-                f"{summary_table[0]}.{summary_table[1]}", overwrite=True)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        new_winners = _by_day(_winners_in_buckets(spark, keys, buckets)).checkpoint(eager=True)
+        days = sorted(set(old_days) | {r[0] for r in new_winners.select("vaccination_date").distinct().collect()})
+        kept = (
+            lake.read_table(spark, *winners_table)
+            .filter(F.col("vaccination_date").isin(days))
+            .join(keys, "unique_id", "left_anti")
+        )
+        rewritten = kept.unionByName(new_winners.select(*kept.columns)).checkpoint(eager=True)
+        _write_days(rewritten, winners_table, replace_all=False)
+        _write_days(_site_day(rewritten), summary_table, replace_all=False)
+        still = {r[0] for r in rewritten.select("vaccination_date").distinct().collect()}
+        for emptied in set(days) - still:
+            for layer, name in (winners_table, summary_table):
+                spark.sql(f"ALTER TABLE `{layer}`.`{name}` DROP IF EXISTS "
+                          f"PARTITION (vaccination_date = DATE'{emptied.isoformat()}')")
 
     return handle

@@ -115,3 +115,24 @@ def test_site_day_summary_moves_late_versions(spark):
     out = {str(r.vaccination_date): r.event_count for r in lake.read_table(spark, *summary)
            .groupBy("vaccination_date").agg(F.sum("event_count").alias("event_count")).collect()}
     assert out == {"2024-03-01": 1, "2024-03-05": 1}
+
+
+def test_site_day_summary_drops_a_day_left_empty(spark):
+    raw_table = ("staging", "raw_empty_day_test")
+    summary = ("marts", "site_day_empty_test")
+    winners = ("intermediate", "site_day_winners_empty_test")
+    lake.replace_table(spark.createDataFrame([], S.RAW_SCHEMA), *raw_table)
+    as_of = dt.datetime(2024, 4, 1)
+    ST.start_site_day_summary(lake.read_table(spark, *raw_table), as_of, summary, winners)
+    source = tempfile.mkdtemp(prefix="moved-")
+    _file(source, "first.csv", ["E9"])
+    _file(source, "moved.csv", ["E9"], action="update", DATE_AND_TIME="20240307T10000000")
+    work = tempfile.mkdtemp(prefix="stream-")
+    inbox, checkpoint = os.path.join(work, "inbox"), os.path.join(work, "checkpoint")
+    os.makedirs(inbox)
+    handler = ST.keep_site_day_summary(as_of, raw_table, summary, winners)
+    for name in ("first.csv", "moved.csv"):
+        shutil.copyfile(os.path.join(source, name), os.path.join(inbox, name))
+        ST.run_stream(spark, inbox, checkpoint, handler, once=True)
+    rows = lake.read_table(spark, *summary).collect()
+    assert [(str(r.vaccination_date), r.event_count) for r in rows] == [("2024-03-07", 1)]
