@@ -10,6 +10,7 @@ report sees the table as it was before this load.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from immunis.sources import feed
 
 LOADED, NO_RECORDS, ALREADY_LOADED = "loaded", "no_records", "already_loaded"
 
+log = logging.getLogger(__name__)
+
 
 def _as_raw(records: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     return records.select(
@@ -74,7 +77,10 @@ def load_feed(spark: SparkSession, source: str | list[str], loaded_at: dt.dateti
             .join(new_files.withColumnRenamed("file_name", "_source_file"), "_source_file", "left_semi")
             .groupBy(F.col("_source_file").alias("file_name"))
             .agg(F.count(F.lit(1)).alias("records"))
+            .checkpoint(eager=True)
         )
+        log.info("appended %d records to %s.%s",
+                 total_records(appended_counts).first()[0], layer, table)
     status = (
         F.when(F.col("_known").isNotNull(), F.lit(ALREADY_LOADED))
         .when(F.coalesce("records", F.lit(0)) > 0, F.lit(LOADED))
