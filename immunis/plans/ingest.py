@@ -20,7 +20,7 @@ from immunis import schema as S
 from immunis.functions.time import wallclock
 from immunis.plans import lake
 from immunis.plans.publish import build_models, published_counts
-from immunis.plans.session import require_checkpoint_dir
+from immunis.plans.session import apply_recommended, require_checkpoint_dir
 from immunis.sources import feed
 
 LOADED, NO_RECORDS, ALREADY_LOADED = "loaded", "no_records", "already_loaded"
@@ -111,6 +111,7 @@ def ingest_and_publish(spark: SparkSession, folder: str, loaded_at: dt.datetime,
     stage name in ``table_name``, and later stages still run on what exists.
     Returns one row per published table with its count after the load.
     """
+    apply_recommended(spark)
     failures = []
     try:
         load_feed(spark, folder, loaded_at, raw_table).count()

@@ -3,7 +3,9 @@
 Each job takes a ``SparkSession`` and a folder holding the input tables
 (``vacc_raw``, ``feed_lines``, ``file_log`` as Parquet), runs one report or
 build over the whole tables, and returns a DataFrame. Jobs that publish a
-model write it to its layer first and return the stored table.
+model write it to its layer first and return the stored table. Jobs apply
+the recommended runtime settings (``session.RECOMMENDED_CONF``) to the
+session they are given.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from immunis.plans import explore as EX
 from immunis.plans import incremental as INC
 from immunis.plans import lake
 from immunis.plans.publish import build_models, publish
-from immunis.plans.session import scratch_dir
+from immunis.plans.session import apply_recommended, scratch_dir
 from immunis.sources import export as EXP
 from immunis.sources import synthetic as SYN
 from immunis.sources import tables
@@ -34,8 +36,13 @@ from immunis.sources import tables
 DEFAULT_AS_OF = dt.datetime(2026, 5, 1, 0, 0, 0)
 
 
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_recommended(spark)
+    return tables.vacc_raw(spark, data_dir)
+
+
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.stage(tables.vacc_raw(spark, data_dir))
+    return R.stage(_raw(spark, data_dir))
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +118,7 @@ def events_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_layers(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Refresh all nine published tables from the raw table; report row counts."""
-    return publish(tables.vacc_raw(spark, data_dir), as_of)
+    return publish(_raw(spark, data_dir), as_of)
 
 
 # Checks ----------------------------------------------------------------------
@@ -152,16 +159,16 @@ def check_mandatory_not_blank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_mandatory_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows with a NULL or blank mandatory field."""
-    return Q.mandatory_present(tables.vacc_raw(spark, data_dir))
+    return Q.mandatory_present(_raw(spark, data_dir))
 
 
 def check_no_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows holding the pipe delimiter in a text column."""
-    return Q.no_delimiter(tables.vacc_raw(spark, data_dir))
+    return Q.no_delimiter(_raw(spark, data_dir))
 
 
 def _published(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> dict[str, DataFrame]:
-    return build_models(tables.vacc_raw(spark, data_dir), as_of)
+    return build_models(_raw(spark, data_dir), as_of)
 
 
 def check_not_null(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -212,7 +219,7 @@ def uniqueness_scorecard(spark: SparkSession, data_dir: str,
 
 def nhs_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check-digit verification of every distinct ten-digit NHS number."""
-    return A.nhs_check_digits(tables.vacc_raw(spark, data_dir))
+    return A.nhs_check_digits(_raw(spark, data_dir))
 
 
 def validation_status_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +241,7 @@ def deleted_but_live_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reloaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines appended more than once."""
-    return A.reloaded_rows(tables.vacc_raw(spark, data_dir))
+    return A.reloaded_rows(_raw(spark, data_dir))
 
 
 def patient_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +273,7 @@ def patient_dose_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the transfer log into the reference layer's file audit table."""
-    audit = AU.file_audit(tables.file_log(spark, data_dir), tables.vacc_raw(spark, data_dir))
+    audit = AU.file_audit(tables.file_log(spark, data_dir), _raw(spark, data_dir))
     return lake.replace_table(audit, "reference", "ref_file_audit")
 
 
@@ -274,7 +281,7 @@ def unprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received or waiting files not yet loaded, with their transfer-log status."""
     return AU.unprocessed_files(
         tables.feed_lines(spark, data_dir), tables.file_log(spark, data_dir),
-        tables.vacc_raw(spark, data_dir))
+        _raw(spark, data_dir))
 
 
 # Browsing the published layers -----------------------------------------------
@@ -282,7 +289,7 @@ def unprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, data_dir: str, hide_empty: bool = True,
                      as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Publish from the raw table, then list the raw and published tables' row counts."""
-    raw = tables.vacc_raw(spark, data_dir)
+    raw = _raw(spark, data_dir)
     models = build_models(raw, as_of)
     listed = [(*lake.RAW_TABLE, raw)] + [
         (layer, name, models[name]) for layer, name in lake.MODEL_TABLES
@@ -294,7 +301,7 @@ def table_page(spark: SparkSession, data_dir: str, layer: str = "marts", table:
                order_by: tuple[str, ...] = ("patient_id",), limit: int = EX.DEFAULT_PAGE,
                offset: int = 0, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Publish, then return one page of a published table with its total."""
-    build_models(tables.vacc_raw(spark, data_dir), as_of)
+    build_models(_raw(spark, data_dir), as_of)
     return EX.page(spark, layer, table, list(order_by), limit, offset)
 
 
@@ -303,7 +310,7 @@ def table_preview(spark: SparkSession, data_dir: str, layer: str = "marts",
                   order_by: tuple[str, ...] = ("vaccination_event_id",),
                   as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Publish, then preview five rows of a published table."""
-    build_models(tables.vacc_raw(spark, data_dir), as_of)
+    build_models(_raw(spark, data_dir), as_of)
     return EX.preview(spark, layer, table, list(order_by))
 
 
@@ -316,7 +323,7 @@ SAMPLE_QUERY = (
 def adhoc_sql(spark: SparkSession, data_dir: str, query: str = SAMPLE_QUERY,
               as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Publish, then run a SQL query over the published layers."""
-    build_models(tables.vacc_raw(spark, data_dir), as_of)
+    build_models(_raw(spark, data_dir), as_of)
     return EX.adhoc_sql(spark, query)
 
 
@@ -328,7 +335,7 @@ DEFAULT_CUTOFF = dt.datetime(2026, 3, 1, 0, 0, 0)
 def incremental_publish(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Store winners of rows loaded by the cutoff, merge the later rows, return the merged table."""
-    return INC.incremental_publish(tables.vacc_raw(spark, data_dir), cutoff, as_of)
+    return INC.incremental_publish(_raw(spark, data_dir), cutoff, as_of)
 
 
 def patient_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,14 +366,14 @@ DEFAULT_SEED = 20260501
 def synthetic_feed(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                    as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Seeded valid records, one per raw record, for sizing test feeds like the real one."""
-    ids = tables.vacc_raw(spark, data_dir).select(
+    ids = _raw(spark, data_dir).select(
         F.xxhash64("_source_file", "_line_no", "_loaded_at").alias("id"))
     return SYN.synthetic_records(ids, seed, as_of)
 
 
 def quality_suite(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Publish, then run every registered check and report failures and pass or fail."""
-    raw = tables.vacc_raw(spark, data_dir)
+    raw = _raw(spark, data_dir)
     return Q.quality_suite(build_models(raw, as_of), raw)
 
 

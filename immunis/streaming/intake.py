@@ -26,6 +26,7 @@ from immunis.operators import records as R
 from immunis.plans import incremental as INC
 from immunis.plans import lake
 from immunis.plans.ingest import load_feed
+from immunis.plans.session import apply_recommended
 from immunis.sources import feed
 
 BatchHandler = Callable[[SparkSession, list[str], dt.datetime], None]
@@ -51,7 +52,11 @@ def arrivals(spark: SparkSession, inbox: str, glob: str = "*.csv",
 def run_stream(spark: SparkSession, inbox: str, checkpoint: str, handler: BatchHandler,
                once: bool = True, poll: str = "2 seconds", glob: str = "*.csv",
                max_files_per_trigger: int | None = None):
-    """Run ``handler(spark, paths, taken_at)`` for every micro-batch of arrivals."""
+    """Run ``handler(spark, paths, taken_at)`` for every micro-batch of arrivals.
+
+    The recommended runtime settings are applied to the session first.
+    """
+    apply_recommended(spark)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         paths = sorted(r.path for r in df.select("path").distinct().collect())
