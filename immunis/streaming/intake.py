@@ -117,6 +117,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+COUNTS_SCHEMA = (
+    "_source_file string, validation_status string, record_count long, distinct_lines long"
+)
+
 AUDIT_SCHEMA = (
     "filename string, event string, message_id string, size long, checksum string, "
     "received_at timestamp_ntz, error string"
