@@ -34,11 +34,11 @@ def _as_raw(records: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     )
 
 
-def _listing(spark: SparkSession, source: str | list[str], glob: str) -> DataFrame:
+def _listing(spark: SparkSession, source: str | list[str], glob: str) -> list[str]:
+    """Names of the files a load considers (metadata only: one name per file)."""
     if isinstance(source, list):
-        names = sorted({p.rstrip("/").rsplit("/", 1)[-1] for p in source})
-        return spark.createDataFrame([(n,) for n in names], "file_name string")
-    return feed.list_files(spark, source, glob).select("file_name").distinct()
+        return sorted({p.rstrip("/").rsplit("/", 1)[-1] for p in source})
+    return sorted({r.file_name for r in feed.list_files(spark, source, glob).collect()})
 
 
 def load_feed(spark: SparkSession, source: str | list[str], loaded_at: dt.datetime,
@@ -52,12 +52,16 @@ def load_feed(spark: SparkSession, source: str | list[str], loaded_at: dt.dateti
     """
     require_checkpoint_dir(spark)
     layer, table = raw_table
-    files = _listing(spark, source, glob)
-    if lake.table_exists(spark, layer, table) and not reload:
+    names = _listing(spark, source, glob)
+    files = spark.createDataFrame([(n,) for n in names], "file_name string")
+    if names and lake.register_existing(spark, layer, table) and not reload:
+        # The filter on the listed names reaches the Parquet scan, which can
+        # skip row groups holding none of them instead of reading every name.
         known = (
-            lake.read_table(spark, layer, table).select(F.col("_source_file").alias("file_name"))
+            lake.read_table(spark, layer, table)
+            .filter(F.col("_source_file").isin(names))
+            .select(F.col("_source_file").alias("file_name"))
             .distinct()
-            .join(files, "file_name", "left_semi")
             .checkpoint(eager=True)
         )
     else:
@@ -140,11 +144,11 @@ def load_report(spark: SparkSession, source: str | list[str],
     A file with no records in the raw table is reported as ``skipped``.
     ``total_records`` (the sum over the listed files) repeats on every row.
     """
-    files = _listing(spark, source, glob)
-    names = files.withColumnRenamed("file_name", "_source_file")
+    listed = _listing(spark, source, glob)
+    files = spark.createDataFrame([(n,) for n in listed], "file_name string")
     counts = (
         lake.read_table(spark, *raw_table)
-        .join(names, "_source_file", "left_semi")
+        .filter(F.col("_source_file").isin(listed))
         .groupBy(F.col("_source_file").alias("file_name"))
         .agg(F.count(F.lit(1)).alias("records"))
         .checkpoint(eager=True)
