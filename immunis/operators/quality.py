@@ -300,6 +300,17 @@ def accepted_values_report(
     return _union_all(frames)
 
 
+def raw_checks(raw: DataFrame, delimiter: str = "|") -> list[tuple[str, Column]]:
+    """The raw-table checks as row tests, for counting in one aggregate."""
+    text_cols = [f.name for f in raw.schema.fields if f.dataType.typeName() == "string"]
+    return [
+        ("check_mandatory_present",
+         _any([F.col(c).isNull() | (F.trim(F.col(c)) == "") for c in PRESENT_FIELDS])),
+        ("check_no_delimiter",
+         _any([F.coalesce(F.col(c).contains(delimiter), F.lit(False)) for c in text_cols])),
+    ]
+
+
 def _named(df: DataFrame, check: str, model: str, column: str | None) -> DataFrame:
     return df.select(
         F.lit(check).alias("check_name"), F.lit(model).alias("model"),
@@ -338,11 +349,9 @@ def quality_suite(models: dict[str, DataFrame], raw: DataFrame) -> DataFrame:
                   [(f"parsed_scorecard: {n}", t) for n, t in parsed_checks()], keep_passing=True)
         .select("check_name", F.lit("int_vaccinations_parsed").alias("model"),
                 F.lit(None).cast("string").alias("column_name"), "failure_count"),
-        _named(scorecard(raw, [("x", _any([F.col(c).isNull() | (F.trim(F.col(c)) == "")
-                                           for c in PRESENT_FIELDS]))], keep_passing=True),
-               "check_mandatory_present", "raw_vaccinations", None),
-        _named(no_delimiter(raw).agg(F.count(F.lit(1)).alias("failure_count")),
-               "check_no_delimiter", "raw_vaccinations", None),
+        scorecard(raw, raw_checks(raw), keep_passing=True).select(
+            "check_name", F.lit("raw_vaccinations").alias("model"),
+            F.lit(None).cast("string").alias("column_name"), "failure_count"),
         not_null_report(models).select(
             F.lit("not_null").alias("check_name"), "model", "column_name", "failure_count"),
         unique_report(models).groupBy("model", "column_name")
