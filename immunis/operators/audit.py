@@ -7,7 +7,7 @@ written twice counts once. Each file's latest event gives its status.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immunis.operators.keys import with_dense_id
@@ -43,18 +43,23 @@ def _event_rank() -> F.Column:
 
 
 def latest_events(events: DataFrame) -> DataFrame:
-    """Each file's latest event, with its last archive time and event count."""
-    w = Window.partitionBy("filename").orderBy(F.col("ts").desc(), _event_rank().asc())
-    facts = events.groupBy("filename").agg(
-        F.max(F.when(F.col("event") == "archive", F.col("ts"))).alias("processed_at"),
-        F.count(F.lit(1)).alias("log_events"),
-    )
-    latest = (
-        events.withColumn("_pick", F.row_number().over(w))
-        .filter(F.col("_pick") == 1)
-        .drop("_pick")
+    """Each file's latest event, with its last archive time and event count.
+
+    One grouped aggregation: the latest event is the maximum by (timestamp,
+    event precedence), and the same pass takes the last archive time and
+    counts the events.
+    """
+    latest = F.struct("event", "message_id", "size", "checksum", "received_at", "error")
+    order = F.struct(F.col("ts"), (-_event_rank()).alias("precedence"))
+    return (
+        events.groupBy("filename")
+        .agg(
+            F.max_by(latest, order).alias("_latest"),
+            F.max(F.when(F.col("event") == "archive", F.col("ts"))).alias("processed_at"),
+            F.count(F.lit(1)).alias("log_events"),
+        )
+        .select("filename", "_latest.*", "processed_at", "log_events")
     )
-    return latest.join(facts, "filename")
 
 
 def file_audit(log: DataFrame, raw: DataFrame) -> DataFrame:
