@@ -29,9 +29,22 @@ def validation_status_by_file(validated: DataFrame) -> DataFrame:
     )
 
 
-def event_version_history(validated: DataFrame, deduped: DataFrame) -> DataFrame:
-    """Per event id: versions by action and validity, and the winning version."""
+def event_version_history(validated: DataFrame) -> DataFrame:
+    """Per event id: versions by action and validity, and the winning version.
+
+    One grouped aggregation. The winner is the greatest row under the order
+    that resolves versions (live rows first, then update before new, later
+    vaccination time, later load), which is exactly the row
+    ``deduplicate`` keeps; ids with no live row have no winner.
+    """
     a = F.col("action_flag")
+    is_live = F.coalesce((F.col("validation_status") == VALID) & (a != "delete"), F.lit(False))
+    order = F.struct(
+        is_live.cast("int").alias("live"),
+        (a == "update").cast("int").alias("update"),
+        F.col("vaccination_datetime"), F.col("_loaded_at"), F.col("_source_file"), F.col("_line_no"),
+    )
+    winner = F.struct(a.alias("action"), "_loaded_at", "_source_file", "_line_no")
     counts = (
         validated.filter(~is_blank(F.col("unique_id")))
         .groupBy("unique_id")
@@ -41,16 +54,17 @@ def event_version_history(validated: DataFrame, deduped: DataFrame) -> DataFrame
             F.count_if(a == "update").cast("bigint").alias("update_count"),
             F.count_if(a == "delete").cast("bigint").alias("delete_count"),
             F.count_if(F.col("validation_status") != VALID).cast("bigint").alias("invalid_count"),
+            F.max(is_live).alias("_has_live"),
+            F.max_by(winner, order).alias("_w"),
         )
     )
-    winners = deduped.select(
-        "unique_id",
-        F.col("action_flag").alias("winner_action"),
-        F.col("_loaded_at").alias("winner_loaded_at"),
-        F.col("_source_file").alias("winner_source_file"),
-        F.col("_line_no").alias("winner_line_no"),
+    return counts.select(
+        "unique_id", "versions", "new_count", "update_count", "delete_count", "invalid_count",
+        F.when(F.col("_has_live"), F.col("_w.action")).alias("winner_action"),
+        F.when(F.col("_has_live"), F.col("_w._loaded_at")).alias("winner_loaded_at"),
+        F.when(F.col("_has_live"), F.col("_w._source_file")).alias("winner_source_file"),
+        F.when(F.col("_has_live"), F.col("_w._line_no")).alias("winner_line_no"),
     )
-    return counts.join(winners, "unique_id", "left")
 
 
 def deleted_but_live_events(validated: DataFrame, fact: DataFrame) -> DataFrame:

@@ -229,8 +229,7 @@ def validation_status_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event id: version counts and the winning version."""
-    validated = _validated(spark, data_dir)
-    return A.event_version_history(validated, R.deduplicate(validated))
+    return A.event_version_history(_validated(spark, data_dir))
 
 
 def deleted_but_live_events(spark: SparkSession, data_dir: str) -> DataFrame:
