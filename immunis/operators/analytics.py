@@ -38,12 +38,8 @@ def event_version_history(validated: DataFrame) -> DataFrame:
     ``deduplicate`` keeps; ids with no live row have no winner.
     """
     a = F.col("action_flag")
-    is_live = F.coalesce((F.col("validation_status") == VALID) & (a != "delete"), F.lit(False))
-    order = F.struct(
-        is_live.cast("int").alias("live"),
-        (a == "update").cast("int").alias("update"),
-        F.col("vaccination_datetime"), F.col("_loaded_at"), F.col("_source_file"), F.col("_line_no"),
-    )
+    is_live = _is_live()
+    order = _resolution_order()
     winner = F.struct(a.alias("action"), "_loaded_at", "_source_file", "_line_no")
     counts = (
         validated.filter(~is_blank(F.col("unique_id")))
@@ -67,28 +63,45 @@ def event_version_history(validated: DataFrame) -> DataFrame:
     )
 
 
-def deleted_but_live_events(validated: DataFrame, fact: DataFrame) -> DataFrame:
-    """Published events for which a valid delete arrived; deletes never retract."""
-    deletes = (
-        validated.filter((F.col("validation_status") == VALID) & (F.col("action_flag") == "delete"))
-        .groupBy("unique_id")
-        .agg(
-            F.count(F.lit(1)).alias("delete_count"),
-            F.max("_loaded_at").alias("latest_delete_loaded_at"),
-        )
+def _resolution_order() -> F.Column:
+    """Order under which the greatest row of an event id is its winning version."""
+    a = F.col("action_flag")
+    return F.struct(
+        _is_live().cast("int").alias("live"),
+        (a == "update").cast("int").alias("update"),
+        F.col("vaccination_datetime"), F.col("_loaded_at"), F.col("_source_file"), F.col("_line_no"),
     )
-    return (
-        fact.select(
-            "vaccination_event_id", "nhs_number", "site_code", "vaccination_datetime",
-            F.col("action_flag").alias("live_action"),
-            F.col("_loaded_at").alias("live_loaded_at"),
-        )
-        .join(deletes, F.col("vaccination_event_id") == F.col("unique_id"))
-        .select(
-            "vaccination_event_id", "nhs_number", "site_code", "vaccination_datetime",
-            "live_action", "live_loaded_at", "delete_count", "latest_delete_loaded_at",
-            (F.col("latest_delete_loaded_at") > F.col("live_loaded_at")).alias("delete_after_live"),
-        )
+
+
+def _is_live() -> F.Column:
+    return F.coalesce(
+        (F.col("validation_status") == VALID) & (F.col("action_flag") != "delete"), F.lit(False))
+
+
+def deleted_but_live_events(validated: DataFrame) -> DataFrame:
+    """Published events for which a valid delete arrived; deletes never retract.
+
+    One grouped aggregation per event id finds its winning live version (the
+    published fact row) and counts its valid deletes.
+    """
+    is_delete = (F.col("validation_status") == VALID) & (F.col("action_flag") == "delete")
+    winner = F.struct("nhs_number", "site_code", "vaccination_datetime", "action_flag", "_loaded_at")
+    per_id = validated.groupBy("unique_id").agg(
+        F.max(_is_live()).alias("_has_live"),
+        F.max_by(winner, _resolution_order()).alias("_w"),
+        F.count_if(is_delete).alias("delete_count"),
+        F.max(F.when(is_delete, F.col("_loaded_at"))).alias("latest_delete_loaded_at"),
+    )
+    return per_id.filter(F.col("_has_live") & (F.col("delete_count") > 0)).select(
+        F.col("unique_id").alias("vaccination_event_id"),
+        F.col("_w.nhs_number").alias("nhs_number"),
+        F.col("_w.site_code").alias("site_code"),
+        F.col("_w.vaccination_datetime").alias("vaccination_datetime"),
+        F.col("_w.action_flag").alias("live_action"),
+        F.col("_w._loaded_at").alias("live_loaded_at"),
+        F.col("delete_count").cast("bigint").alias("delete_count"),
+        "latest_delete_loaded_at",
+        (F.col("latest_delete_loaded_at") > F.col("_w._loaded_at")).alias("delete_after_live"),
     )
 
 

@@ -234,8 +234,7 @@ def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deleted_but_live_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published events that received a valid delete."""
-    validated = _validated(spark, data_dir)
-    return A.deleted_but_live_events(validated, R.fact(R.deduplicate(validated), DEFAULT_AS_OF))
+    return A.deleted_but_live_events(_validated(spark, data_dir))
 
 
 def reloaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
