@@ -108,12 +108,21 @@ def deleted_but_live_events(validated: DataFrame) -> DataFrame:
 def reloaded_rows(raw: DataFrame) -> DataFrame:
     """Raw lines appended more than once, by reloads or repeated appends.
 
-    ``same_content`` compares the least and greatest record (as a struct of
-    all 34 fields) of each line, which are equal exactly when every copy is.
+    Repeated lines are found first with a hash count per (file, line); only
+    their rows go on to the content comparison, which takes the least and
+    greatest record (as a struct of all 34 fields) of each line; they are
+    equal exactly when every copy is.
     """
+    key = ["_source_file", "_line_no"]
+    repeated = (
+        raw.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .select(*key)
+    )
     record = F.struct(*[F.col(f) for f in S.FIELD_NAMES])
     return (
-        raw.groupBy("_source_file", "_line_no")
+        raw.join(repeated, key, "left_semi")
+        .groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("_loaded_at").alias("loads"),
@@ -122,7 +131,6 @@ def reloaded_rows(raw: DataFrame) -> DataFrame:
             F.min(record).alias("_least"),
             F.max(record).alias("_greatest"),
         )
-        .filter(F.col("copies") > 1)
         .select(
             "_source_file", "_line_no", "copies", "loads", "first_loaded_at", "last_loaded_at",
             F.col("_least").eqNullSafe(F.col("_greatest")).alias("same_content"),
