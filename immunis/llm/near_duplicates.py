@@ -6,8 +6,10 @@ common together. Within a list, the union of two sketches estimates their
 similarity, and pairs near or above the threshold are confirmed on the full sets.
 A set no larger than a sketch is its own sketch, so there the estimate is exact.
 
-Equal sets are folded into one class first. Long lists are dealt out as pairs of
-blocks, so no task holds more than two blocks of a list. From each list come only
+Equal sets are folded into one class first. A document enters the lists only if enough
+of its smallest values occur elsewhere at all, which keeps out those that merely share
+a common passage. Long lists are dealt out as pairs of blocks, so no task holds more than
+two blocks of a list. Each pair is judged in one list only, and from each list come only
 the links that join its documents together, not all pairs.
 """
 
@@ -26,9 +28,12 @@ from immunis.plans.session import require_checkpoint_dir
 
 #: Values kept of each set, and how many of them lead to inverted lists. Two sets of
 #: similarity s share none of the latter with a chance of about (1 - s) ** LISTED.
-SKETCH, LISTED = 256, 8
+SKETCH, LISTED = 512, 8
+#: Of a document's so many smallest values, this many must occur elsewhere. Of sets that are
+#: three quarters alike, about one in 25,000 falls short.
+COUNTED, SHARED = 16, 5
 #: Documents of one list that are compared with one another at a time.
-BLOCK = 256
+BLOCK = 512
 #: Standard errors by which an estimate may miss the threshold and still be confirmed.
 SLACK = 4.0
 
@@ -57,13 +62,13 @@ def _sketches(documents: DataFrame, length: int) -> DataFrame:
                 digest = [int(mix(found ^ np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64)) for salt in (0, 1)]
                 # The upper halves keep the order, and tell values apart well enough for an estimate.
                 small = (found[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes()
-                rows.append((len(found), *digest, small, found[:LISTED].astype(np.int64)))
+                rows.append((len(found), *digest, small, found[:COUNTED].astype(np.int64)))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
             arrays = [batch["doc_id"], *(pa.array(x, kind) for x, kind in zip(columns, types, strict=True))]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "size", "left", "right", "sketch", "listed"])
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "size", "left", "right", "sketch", "counted"])
 
-    schema = "doc_id long, size long, left long, right long, sketch binary, listed array<long>"
+    schema = "doc_id long, size long, left long, right long, sketch binary, counted array<long>"
     known = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     return known.mapInArrow(sketch, schema)
 
@@ -107,14 +112,24 @@ def _estimates(sketches: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarra
     # Up to the lower of two reaches, both sketches hold every value of their sets.
     counts = np.stack([np.searchsorted(x, np.minimum(reach, x[-1]), side="right") for x in sketches])
     union = np.maximum(counts + counts.T - common, 1)
-    error = np.where(whole[:, None] & whole[None], 0, 0.5 / np.sqrt(union))
-    return common / union, error
+    alike = common / union
+    # The sample is drawn without replacement from the united sets.
+    share = np.minimum(union * (1 + alike) / (sizes[:, None] + sizes[None]), 1)
+    error = np.where(whole[:, None] & whole[None], 0, 0.5 * np.sqrt((1 - share) / union) + 0.5 / union)
+    return alike, error
 
 
-def _links(ids: np.ndarray, sketches: list[np.ndarray], sizes: np.ndarray, least: float) -> Iterator[tuple[int, int, bool]]:
+def _links(group: pa.Table, least: float) -> Iterator[tuple[int, int, bool]]:
     """Pairs that may join documents of a list, and whether the sketches alone settle them."""
-    alike, error = _estimates(sketches, sizes)
+    ids, sizes, blocks = (group[x].to_numpy() for x in ("doc_id", "size", "block"))
+    listed = np.array([x + [x[-1]] * (LISTED - len(x)) for x in group["listed"].to_pylist()])
+    alike, error = _estimates([np.frombuffer(x, np.uint32) for x in group["sketch"].to_pylist()], sizes)
     first, second = np.nonzero(np.triu(alike >= least - SLACK * error - 1e-6, 1))
+    # A pair is judged in the list of the least value that both have, and where its blocks meet.
+    equal = listed[first][:, :, None] == listed[second][:, None]
+    common = np.where(equal.any(axis=2), listed[first], np.iinfo(np.int64).max).min(axis=1)
+    here = (common == group["value"][0].as_py()) & ((blocks[first] != blocks[second]) | (not group["apart"][0].as_py()))
+    first, second = first[here], second[here]
     root = np.arange(len(ids))
 
     def find(at: int) -> int:
@@ -133,18 +148,41 @@ def _links(ids: np.ndarray, sketches: list[np.ndarray], sizes: np.ndarray, least
             yield pair[0], pair[1], bool(doubt[at] == 0)
 
 
-def _candidates(classes: DataFrame, least: float) -> DataFrame:
-    """Possible links between classes: (a, b, settled)."""
-    entries = classes.select("doc_id", F.explode("listed").alias("value"))
-    lists = entries.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+def _candidates(sketched: DataFrame, leaders: DataFrame, least: float) -> DataFrame:
+    """Possible links between the leaders of equal sets: (a, b, settled)."""
+    values = (
+        sketched.select("doc_id", "size", "left", "right", "counted")
+        .join(leaders, ["size", "left", "right"])
+        .where("doc_id = leader")
+        .select("doc_id", F.posexplode("counted").alias("place", "value"))
+    )
+    lists = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    entries = values.join(lists, "value")
+    active = (
+        entries.groupBy("doc_id")
+        .agg(
+            F.count("*").alias("shared"),
+            F.collect_list(F.when(F.col("place") < LISTED, F.struct("value", "n"))).alias("lists"),
+        )
+        .join(sketched.select("doc_id", "size", "sketch"), "doc_id")
+        # Sets of few values are held to the same share of them.
+        .where(f"shared * {COUNTED} >= LEAST(size, {COUNTED}) * {SHARED}")
+        .dropDuplicates(["doc_id"])
+    )
     # A list of several blocks is met as every pair of its blocks.
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.xxhash64("value", F.least(x, own), F.greatest(x, own)))
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    meetings = F.transform(
+        F.sequence(F.lit(0), blocks - 1),
+        lambda x: F.struct(F.least(x, "block").alias("low"), F.greatest(x, "block").alias("high")),
+    )
     dealt = (
-        entries.join(lists, "value")
-        .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-        .select("doc_id", F.explode(pairs).alias("meeting"))
-        .join(classes.select("doc_id", "size", "sketch"), "doc_id")
+        active.select("doc_id", "size", "sketch", F.transform("lists", lambda x: x["value"]).alias("listed"), F.inline("lists"))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+        .select("*", F.inline(meetings))
+        .select(
+            "doc_id", "size", "sketch", "listed", "value", "block",
+            (F.col("low") != F.col("high")).alias("apart"), F.xxhash64("value", "low", "high").alias("meeting"),
+        )
         .repartition("meeting")
         .sortWithinPartitions("meeting")
     )
@@ -153,8 +191,7 @@ def _candidates(classes: DataFrame, least: float) -> DataFrame:
         found: list[tuple[int, int, bool]] = []
         for group in sorted_groups(batches, "meeting"):
             if group.num_rows > 1:
-                sketches = [np.frombuffer(x, np.uint32) for x in group["sketch"].to_pylist()]
-                found += _links(group["doc_id"].to_numpy(), sketches, group["size"].to_numpy(), least)
+                found += _links(group, least)
             if len(found) > 20_000:
                 yield _pairs(found)
                 found = []
@@ -200,13 +237,7 @@ def near_duplicates(documents: DataFrame, *, length: int = 5, least: float = 0.7
     require_checkpoint_dir(documents.sparkSession)
     sketched = _sketches(documents, length).checkpoint(eager=True)
     leaders = sketched.where("size > 0").groupBy("size", "left", "right").agg(F.min("doc_id").alias("leader"))
-    classes = (
-        sketched.join(leaders, ["size", "left", "right"])
-        .where("doc_id = leader")
-        .select("doc_id", "size", "sketch", "listed")
-        .dropDuplicates(["doc_id", "size"])
-    )
-    pairs = _candidates(classes, least).checkpoint(eager=True)
+    pairs = _candidates(sketched, leaders, least).checkpoint(eager=True)
     links = (
         pairs.where("settled").select("a", "b")
         .unionByName(_confirmed(pairs.where("NOT settled"), documents, length, least))
