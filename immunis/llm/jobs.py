@@ -16,7 +16,8 @@ from immunis.llm import decontaminate, mixture, near_duplicates, neighbours, qua
 from immunis.llm.labelled import fold, labelled_sample
 
 #: Labelled documents that each classifier is fitted on at most, and their length at most.
-TOXICITY_ROWS, QUALITY_ROWS, SAMPLE_CHARS = 6_000, 3_000, 20_000
+TOXICITY_ROWS, TOXICITY_CHARS = 6_000, 6_000
+QUALITY_ROWS, QUALITY_CHARS = 3_000, 20_000
 #: Scores from which a document counts as toxic, and as good.
 TOXIC, GOOD = 0.7, 0.3
 
@@ -55,7 +56,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, and where; a third of the labels is held out to test with."""
     documents = _table(spark, folder, "documents")
     sample = labelled_sample(
-        documents, _table(spark, folder, "labels"), "toxic", fold(3) != 1, most_rows=TOXICITY_ROWS, most_chars=SAMPLE_CHARS
+        documents, _table(spark, folder, "labels"), "toxic", fold(3) != 1, most_rows=TOXICITY_ROWS, most_chars=TOXICITY_CHARS
     )
     scored = toxicity.score_toxicity(documents, toxicity.SentenceModel.fit(*sample))
     return scored.select(
@@ -66,7 +67,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_model(spark: SparkSession, documents: DataFrame, folder: str) -> quality.ByteNetwork:
     """The quality network, fitted on labelled documents outside the held-out fifth."""
     labels = _table(spark, folder, "labels")
-    sample = labelled_sample(documents, labels, "quality", fold(5) != 0, most_rows=QUALITY_ROWS, most_chars=SAMPLE_CHARS)
+    sample = labelled_sample(documents, labels, "quality", fold(5) != 0, most_rows=QUALITY_ROWS, most_chars=QUALITY_CHARS)
     return quality.ByteNetwork.fit(*sample)
 
 
