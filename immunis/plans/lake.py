@@ -8,8 +8,14 @@ shared storage.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+#: Start of the name of the folder that holds one build of a table; later builds sort after earlier ones.
+BUILD = "build-"
+
 LAYERS = ("staging", "intermediate", "marts", "reference")
 
 RAW_TABLE = ("staging", "raw_vaccinations")
@@ -54,18 +60,35 @@ def _location(spark: SparkSession, layer: str, table: str) -> str:
 def replace_table(df: DataFrame, layer: str, table: str) -> DataFrame:
     """Replace ``layer.table`` with ``df`` and return the stored table.
 
-    The returned DataFrame reads the written files, so later steps start from
-    the stored table instead of recomputing its lineage.
+    Every build goes to a fresh folder of its own, and the catalog is pointed at
+    it once it is complete. A failed build leaves the table as it was, and
+    DataFrames that read an earlier build stay readable. Earlier builds are never
+    deleted here: drop them when no reader can still need them.
     """
     spark = df.sparkSession
     ensure_layer(spark, layer)
-    (
-        df.write.mode("overwrite")
-        .format("parquet")
-        .option("path", _location(spark, layer, table))
-        .saveAsTable(f"{layer}.{table}")
-    )
-    return spark.table(table_name(layer, table))
+    build = f"{_location(spark, layer, table)}/{BUILD}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("error").parquet(build)
+    _point(spark, layer, table, build)
+    return spark.read.schema(spark.table(table_name(layer, table)).schema).parquet(build)
+
+
+def _point(spark: SparkSession, layer: str, table: str, path: str) -> None:
+    """Make the catalog read ``layer.table`` from ``path``; the files of external tables stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {table_name(layer, table)}")
+    spark.catalog.createTable(f"{layer}.{table}", path=path, source="parquet")
+
+
+def _newest_build(spark: SparkSession, path: str) -> str | None:
+    """The last complete build under a table's folder."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    builds = [x.getPath() for x in fs.listStatus(root) if x.getPath().getName().startswith(BUILD)]
+    done = [x.toString() for x in builds if fs.exists(jvm.org.apache.hadoop.fs.Path(x, "_SUCCESS"))]
+    return max(done, default=None)
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
@@ -89,6 +112,9 @@ def register_existing(spark: SparkSession, layer: str, table: str, partitioned:
         return True
     ensure_layer(spark, layer)
     location = _location(spark, layer, table)
+    if not partitioned and (build := _newest_build(spark, location)):
+        _point(spark, layer, table, build)
+        return True
     if not _has_data(spark, location):
         return False
     spark.catalog.createTable(f"{layer}.{table}", path=location, source="parquet")
@@ -101,13 +127,10 @@ def append_table(df: DataFrame, layer: str, table: str) -> None:
     """Append ``df`` to ``layer.table``, creating the table on first use."""
     spark = df.sparkSession
     ensure_layer(spark, layer)
-    mode = "append" if register_existing(spark, layer, table) else "overwrite"
-    (
-        df.write.mode(mode)
-        .format("parquet")
-        .option("path", _location(spark, layer, table))
-        .saveAsTable(f"{layer}.{table}")
-    )
+    if register_existing(spark, layer, table):
+        df.write.mode("append").format("parquet").saveAsTable(f"{layer}.{table}")
+    else:
+        replace_table(df, layer, table)
 
 
 def read_table(spark: SparkSession, layer: str, table: str) -> DataFrame:

@@ -65,8 +65,3 @@ def publish(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
 def published_counts(spark) -> DataFrame:
     """Row counts of the nine published tables as they are stored now."""
     return row_counts([(layer, name, read_table(spark, layer, name)) for layer, name in MODEL_TABLES])
-
-
-def published_models(spark) -> dict[str, DataFrame]:
-    """The stored model tables by name."""
-    return {name: read_table(spark, layer, name) for layer, name in MODEL_TABLES}
