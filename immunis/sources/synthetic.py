@@ -12,72 +12,42 @@ for generated data, not a clinical reference.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immunis import schema as S
 
-# Invented name, postcode and site pools.
-FORENAMES = (
-    "Ada", "Bram", "Cleo", "Dov", "Esme", "Finn", "Gia", "Hal", "Ines", "Jory",
-    "Kit", "Lior", "Mae", "Nico", "Oona", "Pell", "Quin", "Rhea", "Sol", "Tova",
-)
-SURNAMES = (
-    "Ashby", "Birch", "Colley", "Dunmore", "Eldon", "Farrow", "Gresham", "Hollis", "Ibbot",
-    "Jarrow", "Kestle", "Lowden", "Marsh", "Nettle", "Orme", "Pryor", "Quarry", "Rudd",
-    "Selby", "Thorne",
-)
-POSTCODES = (
-    "AB1 2CD", "BC2 3DE", "CD3 4EF", "DE4 5FG", "EF5 6GH", "FG6 7HJ", "GH7 8JK", "HJ8 9KL",
-    "JK9 1LM", "KL1 2MN", "LM2 3NP", "MN3 4PQ", "NP4 5QR", "PQ5 6RS", "QR6 7ST",
-)
-SITES = ("Z1A2B", "Z3C4D", "Z5E6F", "Z7G8H", "Z9J1K")
-
-# Invented vaccine catalogue: per type, procedure (code, term) by dose, then
-# products (code, term, manufacturer, dose amount), routes and indication.
+# Names are put together from syllables, and postcodes from letters and digits.
+SYLLABLES = ("ba", "dor", "el", "fen", "gri", "ho", "is", "kel", "lum", "mar", "no", "pra", "ris", "ta", "ven", "wil")
+POSTCODE_LETTERS = tuple("ABDEFGHJLNPQRSTUWXYZ")
+SITE_COUNT = 40
+
+
+@dataclass(frozen=True)
+class Vaccine:
+    """What a type of vaccination is called, who makes it, and how it is given."""
+
+    name: str
+    makers: tuple[str, ...]
+    millilitres: str
+    doses: int
+    route: str = "Intramuscular"
+
+
+# Invented makers and amounts; codes are numbered in this order.
 CATALOGUE = {
-    "Flu": {
-        "procedures": [("900000000000101", "Seasonal influenza vaccination")],
-        "products": [("910000000000101", "Influenza vaccine nasal spray", "Northwind Bio", "0.2"),
-                     ("910000000000102", "Influenza vaccine injection", "Harbour Pharma", "0.5")],
-        "routes": [("920000101", "Intramuscular route"), ("920000102", "Nasal route")],
-        "indication": "930000101",
-    },
-    "COVID": {
-        "procedures": [("900000000000201", "First dose of coronavirus vaccine"),
-                       ("900000000000202", "Second dose of coronavirus vaccine"),
-                       ("900000000000203", "Booster dose of coronavirus vaccine")],
-        "products": [("910000000000201", "Coronavirus mRNA vaccine", "Harbour Pharma", "0.3"),
-                     ("910000000000202", "Coronavirus protein vaccine", "Northwind Bio", "0.5")],
-        "routes": [("920000101", "Intramuscular route")],
-        "indication": "930000201",
-    },
-    "RSV": {
-        "procedures": [("900000000000301", "Respiratory syncytial virus vaccination")],
-        "products": [("910000000000301", "RSV prefusion F vaccine", "Harbour Pharma", "0.5")],
-        "routes": [("920000101", "Intramuscular route")],
-        "indication": "930000301",
-    },
-    "HPV": {
-        "procedures": [("900000000000501", "Measles mumps and rubella vaccination, first dose")],
-        "products": [("910000000000401", "HPV 9-valent vaccine", "Eastgate Labs", "0.5")],
-        "routes": [("920000101", "Intramuscular route")],
-        "indication": "930000401",
-    },
-    "MMR": {
-        "procedures": [("900000000000501", "Measles mumps and rubella vaccination, first dose"),
-                       ("900000000000502", "Measles mumps and rubella vaccination, second dose")],
-        "products": [("910000000000501", "MMR live vaccine", "Eastgate Labs", "0.5")],
-        "routes": [("920000101", "Intramuscular route"), ("920000103", "Subcutaneous route")],
-        "indication": "930000401",
-    },
+    "Flu": Vaccine("Influenza vaccination", ("Lindqvist", "Tamar Vale", "Oryx"), "0.25", 1),
+    "HPV": Vaccine("Human papillomavirus vaccination", ("Tamar Vale",), "0.6", 2),
+    "PNEUMO": Vaccine("Pneumococcal vaccination", ("Oryx", "Brightwater"), "0.4", 1),
+    "ROTA": Vaccine("Rotavirus vaccination", ("Brightwater",), "1.5", 2, "Oral"),
+    "SHINGLES": Vaccine("Shingles vaccination", ("Lindqvist", "Oryx"), "0.55", 2, "Subcutaneous"),
 }
-BODY_SITES = (("940000101", "Left upper arm"), ("940000102", "Right upper arm"),
-              ("940000103", "Left thigh"), ("940000104", "Right thigh"))
+BODY_SITES = ("Left arm", "Right arm")
 DOSE_WEIGHTS = ((1, 50), (2, 30), (3, 20))
 ACTION_WEIGHTS = (("new", 85), ("update", 10), ("delete", 5))
-UNIT = ("950000101", "millilitre")
+UNIT = ("7000001", "millilitre")
 ODS_URI = S.ODS_URI
 ID_URI = "https://example.org/immunis/vaccination-id"
 
@@ -121,25 +91,32 @@ def _nhs_number(seed: int) -> Column:
 def synthetic_records(ids: DataFrame, seed: int, as_of: dt.datetime,
                       types: tuple[str, ...] = tuple(CATALOGUE)) -> DataFrame:
     """Valid feed records, one per ``id`` of ``ids``, as raw-table string fields."""
-    type_rows = []
+    kinds = []
     for t in types:
-        spec = CATALOGUE[t]
-        type_rows.append(F.struct(
-            F.lit(t).alias("type"),
-            F.array(*[F.struct(F.lit(c).alias("code"), F.lit(term).alias("term"))
-                      for c, term in spec["procedures"]]).alias("procedures"),
-            F.array(*[F.struct(F.lit(c).alias("code"), F.lit(term).alias("term"),
-                               F.lit(m).alias("maker"), F.lit(a).alias("amount"))
-                      for c, term, m, a in spec["products"]]).alias("products"),
-            F.array(*[F.struct(F.lit(c).alias("code"), F.lit(term).alias("term"))
-                      for c, term in spec["routes"]]).alias("routes"),
-            F.lit(spec["indication"]).alias("indication"),
+        vaccine, number = CATALOGUE[t], list(CATALOGUE).index(t) + 1
+        kinds.append(F.struct(
+            F.lit(t).alias("type"), F.lit(vaccine.name).alias("name"), F.lit(vaccine.doses).alias("doses"),
+            F.lit(number).alias("number"), F.array(*map(F.lit, vaccine.makers)).alias("makers"),
+            F.lit(vaccine.millilitres).alias("amount"), F.lit(vaccine.route).alias("route"),
         ))
-    catalogue = F.array(*type_rows)
+    catalogue = F.array(*kinds)
 
     def elem(arr: Column, draw: Column) -> Column:
         return F.element_at(arr, (F.floor(draw * F.size(arr)) + 1).cast("int"))
 
+    def code(kind: int, *parts: Column) -> Column:
+        """A made-up digit code: the kind of thing, then its numbers."""
+        return F.concat(F.lit(str(kind)), *[F.lpad(x.cast("string"), 3, "0") for x in parts])
+
+    def name(purpose: str) -> Column:
+        return F.initcap(F.concat(*[_pick(SYLLABLES, _u(seed, f"{purpose}-{x}")) for x in range(3)]))
+
+    def letter(purpose: str) -> Column:
+        return _pick(POSTCODE_LETTERS, _u(seed, f"postcode-{purpose}"))
+
+    def digit(purpose: str) -> Column:
+        return (F.floor(_u(seed, f"postcode-{purpose}") * 9) + 1).cast("string")
+
     dose = _weighted(DOSE_WEIGHTS, _u(seed, "dose"))
     given = F.date_sub(F.lit(as_of.date()), (F.floor(_u(seed, "days") * 90) + 1).cast("int"))
     seconds = F.floor(_u(seed, "time") * 86400).cast("int")
@@ -155,7 +132,7 @@ def synthetic_records(ids: DataFrame, seed: int, as_of: dt.datetime,
     uuid = F.lower(F.concat_ws("-", F.substring(uuid_hex, 1, 8), F.substring(uuid_hex, 9, 4),
                                F.substring(uuid_hex, 13, 4), F.substring(uuid_hex, 17, 4),
                                F.substring(uuid_hex, 21, 12)))
-    site = _pick(SITES, _u(seed, "site"))
+    site = F.concat(F.lit("Y"), F.lpad((F.floor(_u(seed, "site") * SITE_COUNT) + 100).cast("string"), 4, "0"))
     base = ids.select(
         "id",
         elem(catalogue, _u(seed, "type")).alias("_t"),
@@ -164,12 +141,11 @@ def synthetic_records(ids: DataFrame, seed: int, as_of: dt.datetime,
         seconds.alias("_secs"),
         born.alias("_born"),
     )
-    procs = F.col("_t.procedures")
-    proc = F.element_at(procs, F.least(F.col("_dose"), F.size(procs)))
-    product = elem(F.col("_t.products"), _u(seed, "product"))
-    route = elem(F.col("_t.routes"), _u(seed, "route"))
-    body = _pick([c for c, _ in BODY_SITES], _u(seed, "body"))
-    body_term = _pick([t for _, t in BODY_SITES], _u(seed, "body"))
+    kind, course = F.col("_t.number"), F.least(F.col("_dose"), F.col("_t.doses"))
+    maker = elem(F.col("_t.makers"), _u(seed, "maker"))
+    maker_number = F.array_position("_t.makers", maker)
+    body = _pick(BODY_SITES, _u(seed, "body"))
+    body_number = F.array_position(F.array(*map(F.lit, BODY_SITES)), body)
     when_given = F.make_timestamp_ntz(
         F.year("_given"), F.month("_given"), F.dayofmonth("_given"),
         (F.col("_secs") / 3600).cast("int"), (F.col("_secs") % 3600 / 60).cast("int"),
@@ -177,37 +153,37 @@ def synthetic_records(ids: DataFrame, seed: int, as_of: dt.datetime,
     ymd = F.date_format("_given", "yyyyMMdd")
     values = {
         "NHS_NUMBER": _nhs_number(seed),
-        "PERSON_FORENAME": _pick(FORENAMES, _u(seed, "forename")),
-        "PERSON_SURNAME": _pick(SURNAMES, _u(seed, "surname")),
+        "PERSON_FORENAME": name("forename"),
+        "PERSON_SURNAME": name("surname"),
         "PERSON_DOB": F.date_format("_born", "yyyyMMdd"),
         "PERSON_GENDER_CODE": _pick(("1", "2"), _u(seed, "gender")),
-        "PERSON_POSTCODE": _pick(POSTCODES, _u(seed, "postcode")),
+        "PERSON_POSTCODE": F.concat(letter("a"), letter("b"), digit("c"), F.lit(" "), digit("d"), letter("e"), letter("f")),
         "DATE_AND_TIME": F.concat(F.date_format(when_given, "yyyyMMdd'T'HHmmss"), F.lit("00")),
         "SITE_CODE": site,
         "SITE_CODE_TYPE_URI": F.lit(ODS_URI),
         "UNIQUE_ID": uuid,
         "UNIQUE_ID_URI": F.lit(ID_URI),
         "ACTION_FLAG": _weighted(ACTION_WEIGHTS, _u(seed, "action")),
-        "PERFORMING_PROFESSIONAL_FORENAME": _pick(FORENAMES, _u(seed, "pro-forename")),
-        "PERFORMING_PROFESSIONAL_SURNAME": _pick(SURNAMES, _u(seed, "pro-surname")),
+        "PERFORMING_PROFESSIONAL_FORENAME": name("staff-forename"),
+        "PERFORMING_PROFESSIONAL_SURNAME": name("staff-surname"),
         "RECORDED_DATE": ymd,
         "PRIMARY_SOURCE": F.lit("TRUE"),
-        "VACCINATION_PROCEDURE_CODE": proc["code"],
-        "VACCINATION_PROCEDURE_TERM": proc["term"],
+        "VACCINATION_PROCEDURE_CODE": code(1, kind, course),
+        "VACCINATION_PROCEDURE_TERM": F.concat("_t.name", F.lit(", dose "), course),
         "DOSE_SEQUENCE": F.col("_dose").cast("string"),
-        "VACCINE_PRODUCT_CODE": product["code"],
-        "VACCINE_PRODUCT_TERM": product["term"],
-        "VACCINE_MANUFACTURER": product["maker"],
+        "VACCINE_PRODUCT_CODE": code(2, kind, maker_number),
+        "VACCINE_PRODUCT_TERM": F.concat(maker, F.lit(" "), F.lower("_t.type"), F.lit(" vaccine")),
+        "VACCINE_MANUFACTURER": maker,
         "BATCH_NUMBER": F.upper(F.substring(F.hex(F.xxhash64(F.lit(seed), F.col("id"), F.lit("batch"))), 1, 8)),
         "EXPIRY_DATE": F.date_format(F.date_add("_given", 365), "yyyyMMdd"),
-        "SITE_OF_VACCINATION_CODE": body,
-        "SITE_OF_VACCINATION_TERM": body_term,
-        "ROUTE_OF_VACCINATION_CODE": route["code"],
-        "ROUTE_OF_VACCINATION_TERM": route["term"],
-        "DOSE_AMOUNT": product["amount"],
+        "SITE_OF_VACCINATION_CODE": code(3, body_number),
+        "SITE_OF_VACCINATION_TERM": body,
+        "ROUTE_OF_VACCINATION_CODE": code(4, F.length("_t.route")),
+        "ROUTE_OF_VACCINATION_TERM": F.concat("_t.route", F.lit(" route")),
+        "DOSE_AMOUNT": F.col("_t.amount"),
         "DOSE_UNIT_CODE": F.lit(UNIT[0]),
         "DOSE_UNIT_TERM": F.lit(UNIT[1]),
-        "INDICATION_CODE": F.col("_t.indication"),
+        "INDICATION_CODE": code(5, kind),
         "LOCATION_CODE": site,
         "LOCATION_CODE_TYPE_URI": F.lit(ODS_URI),
     }
