@@ -5,29 +5,19 @@ digits, not the all-zero placeholder) or a full demographic key (forename,
 surname, birth date, postcode). Clusters are the connected components of
 these links.
 
-The links are never expanded into pairs: each event id is a node (numbered
-1..N in id order), each shared key a hub, and the graph is the bipartite node-hub membership table (one row
-per node and key it holds). Components come from min-label propagation: every
-hub takes the least label of its members, every node the least label of its
-hubs, until nothing changes. Each round is two joins and two hash
-aggregations with map-side partial minimums, and the labels are checkpointed
-so lineage stays short however many rounds a long chain of links needs.
+The links are never expanded into pairs: each event id is a node, numbered
+1..N in id order, and each shared key joins all nodes that hold it.
 """
 
 from __future__ import annotations
 
-import logging
-import time
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immunis.functions import patterns as PT
+from immunis.operators.components import connected_components
 from immunis.operators.keys import with_dense_id
 from immunis.operators.records import VALID
-from immunis.plans.session import require_checkpoint_dir
-
-log = logging.getLogger(__name__)
 
 PLACEHOLDER_NHS = "0000000000"
 _SEP = "\u0001"
@@ -50,46 +40,6 @@ def link_keys(validated: DataFrame) -> DataFrame:
     return by_nhs.unionByName(by_person).distinct()
 
 
-def connected_labels(nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """Least node number of each node's component: (node, label), both bigint.
-
-    ``nodes`` holds ``node`` numbers, ``members`` (node, key) pairs. Labels
-    are numbers, so both aggregations of a round are hash aggregations with a
-    map-side partial minimum.
-    """
-    spark = nodes.sparkSession
-    require_checkpoint_dir(spark)
-    members = members.checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    rounds = 0
-    while True:
-        rounds += 1
-        started = time.time()
-        hub_label = (
-            members.join(labels, "node")
-            .groupBy("key").agg(F.min("label").alias("hub_label"))
-        )
-        offered = (
-            members.join(hub_label, "key")
-            .groupBy("node").agg(F.min("hub_label").alias("offer"))
-        )
-        updated = (
-            labels.join(offered, "node", "left")
-            .select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("_changed"),
-            )
-            .checkpoint(eager=True)
-        )
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        log.info("linkage round %d took %.1f s", rounds, time.time() - started)
-        if changed == 0:
-            log.info("linkage converged after %d rounds", rounds)
-            return labels
-
-
 def record_linkage(validated: DataFrame) -> DataFrame:
     """One row per event id of a valid record: its cluster's least id and size.
 
@@ -105,7 +55,7 @@ def record_linkage(validated: DataFrame) -> DataFrame:
     ids = valid.select("unique_id").filter(F.col("unique_id").isNotNull()).distinct()
     numbered = with_dense_id(ids, [F.col("unique_id").asc()], "node")
     members = link_keys(valid).join(numbered, "unique_id").select("node", "key")
-    labels = connected_labels(numbered.select("node"), members)
+    labels = connected_components(numbered.select("node"), members)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     names = numbered.select(F.col("node").alias("label"), F.col("unique_id").alias("cluster_id"))
     return (
