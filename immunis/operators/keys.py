@@ -58,18 +58,6 @@ def with_dense_id(df: DataFrame, order_by: list[Column], name: str) -> DataFrame
     )
 
 
-def with_small_dense_id(df: DataFrame, order_by: list[Column], name: str) -> DataFrame:
-    """Number a table of bounded size 1..N with one ordered window.
-
-    Only for tables whose row count does not grow with the data (site and
-    vaccine tuples); everything else uses ``with_dense_id``.
-    """
-    cols = df.columns
-    return df.select(
-        F.row_number().over(Window.orderBy(*order_by)).cast("bigint").alias(name), *cols
-    )
-
-
 def positions_within_groups(df: DataFrame, groups: list[str], order: list[str], carry: str,
                             position: str = "_position", previous: str = "_previous") -> DataFrame:
     """Add each row's 1-based position in its group and the previous row's ``carry`` value.
@@ -99,14 +87,16 @@ def positions_within_groups(df: DataFrame, groups: list[str], order: list[str],
     )
     split = pieces.groupBy(*groups).agg(F.count(F.lit(1)).alias("_pieces")).filter(F.col("_pieces") > 1)
     earlier = Window.partitionBy(*groups).orderBy("_part")
+    several = split.select(*[F.col(c).alias(f"_{c}") for c in groups])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in groups]
     stitched = (
-        pieces.join(split.select(*groups), groups, "left_semi")
+        pieces.join(several, same, "left_semi")
         .withColumn("_offset", F.coalesce(
             F.sum("_rows").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .withColumn("_carry_in", F.lag("_last").over(earlier))
-        .select("_part", *groups, "_offset", "_carry_in")
+        .select(F.col("_part").alias("_in"), *[F.col(c).alias(f"_{c}") for c in groups], "_offset", "_carry_in")
     )
-    joined = local.join(F.broadcast(stitched), ["_part", *groups], "left")
+    joined = local.join(F.broadcast(stitched), [F.col("_part") == F.col("_in"), *same], "left")
     return joined.select(
         *df.columns,
         (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint").alias(position),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from immunis.functions.time import stamp
-from immunis.operators.keys import with_dense_id, with_small_dense_id
+from immunis.operators.keys import with_dense_id
 from immunis.operators.records import load_order_desc
 
 PATIENT_DETAILS = (
@@ -53,12 +53,11 @@ def dim_patient(deduped: DataFrame, as_of: dt.datetime) -> DataFrame:
 def dim_site(deduped: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each distinct site and location tuple, ``site_id`` by the whole tuple.
 
-    One site code at two locations gives two rows. Site codes are a fixed
-    register, so the numbering window stays small.
+    One site code at two locations gives two rows.
     """
     tuples = deduped.select(*SITE_TUPLE).distinct()
     order = [F.col(c).asc_nulls_last() for c in SITE_TUPLE]
-    return _current(with_small_dense_id(tuples, order, "site_id"), as_of)
+    return _current(with_dense_id(tuples, order, "site_id"), as_of)
 
 
 def dim_vaccine(deduped: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -69,7 +68,7 @@ def dim_vaccine(deduped: DataFrame, as_of: dt.datetime) -> DataFrame:
         .distinct()
     )
     order = [F.col(c).asc_nulls_last() for c in VACCINE_TUPLE]
-    return _current(with_small_dense_id(tuples, order, "vaccine_id"), as_of)
+    return _current(with_dense_id(tuples, order, "vaccine_id"), as_of)
 
 
 SITE_DATE_GRAIN = (
