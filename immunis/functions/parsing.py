@@ -60,7 +60,7 @@ def lenient_int(c: Column) -> Column:
     sign = F.when(F.startswith(t, F.lit("-")), F.lit(-1)).otherwise(F.lit(1))
     whole = F.regexp_extract(t, r"([0-9]+)", 1).try_cast("bigint")
     bump = (F.regexp_extract(t, r"\.([5-9])", 1) != F.lit("")).cast("bigint")
-    return F.when(t.rlike(INTEGER_LIKE), (sign * (whole + bump)).try_cast("int"))
+    return F.when(t.rlike(INTEGER_LIKE), F.try_multiply(sign, F.try_add(whole, bump)).try_cast("int"))
 
 
 def lenient_double(c: Column) -> Column:

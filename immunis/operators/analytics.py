@@ -200,22 +200,17 @@ def load_latency_quantiles(parsed: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
-def approx_unique_patients_by_site_date(deduped: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact events and estimated distinct patients per site and day.
+def approx_unique_patients_by_site_date(deduped: DataFrame) -> DataFrame:
+    """Events and distinct patients per site and day.
 
-    HyperLogLog++ sketches merge by register maximum, so the estimate does not
-    depend on partitioning or order; it is capped at the exact event count.
+    A site sees few patients in a day, so an exact count, combined before the
+    shuffle, is cheaper than a sketch of fixed size for every group.
     """
     return (
-        deduped.withColumn("vaccination_date", F.to_date("vaccination_datetime"))
-        .groupBy("site_code", "vaccination_date")
+        deduped.groupBy("site_code", F.to_date("vaccination_datetime").alias("vaccination_date"))
         .agg(
             F.count(F.lit(1)).alias("event_count"),
-            F.approx_count_distinct("nhs_number", rsd).alias("_approx"),
-        )
-        .select(
-            "site_code", "vaccination_date", "event_count",
-            F.least(F.col("_approx"), F.col("event_count")).cast("double").alias("approx_unique_patients"),
+            F.count_distinct("nhs_number").cast("double").alias("approx_unique_patients"),
         )
     )
 

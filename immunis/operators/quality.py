@@ -317,6 +317,15 @@ def _named(df: DataFrame, check: str, model: str, column: str | None) -> DataFra
         F.lit(column).cast("string").alias("column_name"), "failure_count")
 
 
+def _with_passing(report: DataFrame, uses: tuple) -> DataFrame:
+    """Failures per registered column, with 0 for those that the report does not mention."""
+    registered = report.sparkSession.createDataFrame([(x[0], x[1], 0) for x in uses], "model string, column_name string, n bigint")
+    return (
+        report.select("model", "column_name", F.col("n").cast("bigint").alias("n")).unionByName(registered)
+        .groupBy("model", "column_name").agg(F.sum("n").alias("failure_count"))
+    )
+
+
 def quality_suite(models: dict[str, DataFrame], raw: DataFrame) -> DataFrame:
     """Every registered check with its failure count and pass or fail.
 
@@ -354,11 +363,9 @@ def quality_suite(models: dict[str, DataFrame], raw: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("column_name"), "failure_count"),
         not_null_report(models).select(
             F.lit("not_null").alias("check_name"), "model", "column_name", "failure_count"),
-        unique_report(models).groupBy("model", "column_name")
-        .agg(F.count(F.lit(1)).alias("failure_count"))
+        _with_passing(unique_report(models).withColumn("n", F.lit(1)), UNIQUE_USES)
         .select(F.lit("unique").alias("check_name"), "model", "column_name", "failure_count"),
-        accepted_values_report(models).groupBy("model", "column_name")
-        .agg(F.sum("occurrences").alias("failure_count"))
+        _with_passing(accepted_values_report(models).withColumn("n", F.col("occurrences")), ACCEPTED_USES)
         .select(F.lit("accepted_values").alias("check_name"), "model", "column_name", "failure_count"),
         _named(duplicate_keys(staged).agg(F.count(F.lit(1)).alias("failure_count")),
                "duplicate_keys", "stg_vaccinations", "unique_id, unique_id_uri"),

@@ -298,8 +298,12 @@ def table_row_counts(spark: SparkSession, data_dir: str, hide_empty: bool = True
 def table_page(spark: SparkSession, data_dir: str, layer: str = "marts", table: str = "dim_patient",
                order_by: tuple[str, ...] = ("patient_id",), limit: int = EX.DEFAULT_PAGE,
                offset: int = 0, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Publish, then return one page of a published table with its total."""
-    build_models(_raw(spark, data_dir), as_of)
+    """Publish, then return one page of the raw or a published table with its total."""
+    raw = _raw(spark, data_dir)
+    if (layer, table) == lake.RAW_TABLE:
+        lake.replace_table(raw, layer, table)
+    else:
+        build_models(raw, as_of)
     return EX.page(spark, layer, table, list(order_by), limit, offset)
 
 
@@ -363,10 +367,8 @@ DEFAULT_SEED = 20260501
 
 def synthetic_feed(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                    as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Seeded valid records, one per raw record, for sizing test feeds like the real one."""
-    ids = _raw(spark, data_dir).select(
-        F.xxhash64("_source_file", "_line_no", "_loaded_at").alias("id"))
-    return SYN.synthetic_records(ids, seed, as_of)
+    """Seeded valid records, as many as there are raw records, for sizing test feeds like the real one."""
+    return SYN.synthetic_feed(spark, _raw(spark, data_dir).count(), seed, as_of)
 
 
 def quality_suite(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

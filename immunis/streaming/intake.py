@@ -137,9 +137,13 @@ def audit_and_archive(archive_dir: str, raw_table: tuple[str, str] = lake.RAW_TA
 
     def handle(spark: SparkSession, paths: list[str], taken_at: dt.datetime) -> None:
         pending = _new_names(spark, paths, audit_table, "filename")
-        for p in set(paths) - set(pending):
-            if _exists(spark, p):
-                _move(spark, p, archive_dir)
+        replayed = sorted(set(paths) - set(pending))
+        if replayed:
+            named = spark.createDataFrame([(x.rstrip("/").rsplit("/", 1)[-1], x) for x in replayed], "filename string, path string")
+            audited = lake.read_table(spark, *audit_table).where("event = 'archive'")
+            for row in named.join(audited, "filename", "left_semi").collect():
+                if _exists(spark, row["path"]):
+                    _move(spark, row["path"], archive_dir)
         if not pending:
             return
         manifest = feed.file_manifest(spark, pending, taken_at).checkpoint(eager=True)
@@ -152,7 +156,7 @@ def audit_and_archive(archive_dir: str, raw_table: tuple[str, str] = lake.RAW_TA
                 try:
                     load_feed(spark, [p], taken_at, raw_table).count()
                 except Exception as err:
-                    failed[p.rstrip("/").rsplit("/", 1)[-1]] = f"{type(err).__name__}: {err}"[:500]
+                    failed[p.rstrip("/").rsplit("/", 1)[-1]] = f"{type(err).__name__}: {err}"
         errors = spark.createDataFrame(list(failed.items()) or [], "filename string, _error string")
         events = manifest.join(errors, "filename", "left").select(
             "filename",
