@@ -263,3 +263,40 @@ def nhs_check_digits(raw: DataFrame, column: str = "NHS_NUMBER") -> DataFrame:
             "record_count",
         )
     )
+
+
+def site_day_latency_sla(parsed: DataFrame, within_days: int = 14) -> DataFrame:
+    """Share of each site's records that were loaded in time, per vaccination day.
+
+    A record is a line of a file and counts by its first load, so loading a file
+    again makes nothing late. Exactly ``within_days`` times 24 hours is in time.
+    """
+    first = parsed.groupBy("_source_file", "_line_no").agg(
+        F.min(F.struct("_loaded_at", "vaccination_datetime", "site_code")).alias("first")).select("first.*")
+    late = F.timestamp_diff("MICROSECOND", F.col("vaccination_datetime"), F.col("_loaded_at")) > within_days * 86_400_000_000
+    counted = (
+        first.where("vaccination_datetime IS NOT NULL")
+        .groupBy("site_code", F.to_date("vaccination_datetime").alias("vaccination_date"))
+        .agg(F.count(F.lit(1)).alias("records"), F.count_if(~late).cast("bigint").alias("on_time_records"))
+    )
+    return counted.withColumn("on_time_share", F.col("on_time_records") / F.col("records"))
+
+
+def batch_recall_summary(fact: DataFrame) -> DataFrame:
+    """What a recall of each vaccine batch would reach: vaccinations, patients, sites and dates.
+
+    Spellings of a batch number that differ in case or outer spaces are one batch;
+    blank numbers are NULL, the doses that cannot be traced.
+    """
+    given = F.to_date("vaccination_datetime")
+    return (
+        fact.groupBy("vaccine_product_code", F.nullif(F.upper(F.trim("batch_number")), F.lit("")).alias("batch_number"))
+        .agg(
+            F.count(F.lit(1)).alias("vaccinations"),
+            F.count_distinct("nhs_number").alias("patients"),
+            F.count_distinct("site_code").alias("sites"),
+            F.min(given).alias("first_used"),
+            F.max(given).alias("last_used"),
+            F.count_if(given > F.col("expiry_date")).cast("bigint").alias("given_after_expiry"),
+        )
+    )

@@ -222,6 +222,24 @@ LATENCY_BY_SITE_SQL = (
     "FROM lat GROUP BY site_code"
 )
 
+ON_TIME_BY_SITE_DAY_SQL = (
+    f"WITH staged AS ({STAGED_RECORDS_SQL}), parsed AS ({_PARSED_BODY}), "
+    "firsts AS (SELECT site_code, vaccination_datetime, _loaded_at, row_number() OVER "
+    "(PARTITION BY _source_file, _line_no ORDER BY _loaded_at) AS turn FROM parsed) "
+    "SELECT site_code, CAST(vaccination_datetime AS DATE) AS vaccination_date, count(*) AS records, "
+    "count(*) FILTER (WHERE _loaded_at <= vaccination_datetime + INTERVAL 336 HOUR) AS on_time_records, "
+    "count(*) FILTER (WHERE _loaded_at <= vaccination_datetime + INTERVAL 336 HOUR) / count(*) AS on_time_share "
+    "FROM firsts WHERE turn = 1 AND vaccination_datetime IS NOT NULL GROUP BY 1, 2"
+)
+
+BATCH_RECALL_SQL = _LAYERS + (
+    "SELECT vaccine_product_code, nullif(upper(trim(batch_number)), '') AS batch_number, count(*) AS vaccinations, "
+    "count(DISTINCT nhs_number) AS patients, count(DISTINCT site_code) AS sites, "
+    "min(CAST(vaccination_datetime AS DATE)) AS first_used, max(CAST(vaccination_datetime AS DATE)) AS last_used, "
+    "count(*) FILTER (WHERE CAST(vaccination_datetime AS DATE) > expiry_date) AS given_after_expiry "
+    "FROM fact GROUP BY 1, 2"
+)
+
 STATUS_BY_FILE_SQL = _LAYERS + (
     "SELECT _source_file, validation_status, count(*) AS record_count, "
     "count(DISTINCT _line_no) AS distinct_lines FROM validated GROUP BY _source_file, validation_status"

@@ -257,6 +257,16 @@ def load_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.load_latency_quantiles(_parsed(spark, data_dir))
 
 
+def site_day_latency_sla(spark: SparkSession, data_dir: str, within_days: int = 14) -> DataFrame:
+    """Share of each site's records loaded within the agreed days, per vaccination day."""
+    return A.site_day_latency_sla(_parsed(spark, data_dir), within_days)
+
+
+def batch_recall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vaccinations, patients and sites that each vaccine batch reached."""
+    return A.batch_recall_summary(_fact(spark, data_dir, DEFAULT_AS_OF))
+
+
 def approx_unique_patients_by_site_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients per site and day."""
     return A.approx_unique_patients_by_site_date(_deduped(spark, data_dir))

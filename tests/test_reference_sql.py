@@ -27,6 +27,8 @@ CASES = [
     (jobs.patient_identity_conflicts, records_sql.IDENTITY_CONFLICTS_SQL),
     (jobs.patient_dose_history, records_sql.DOSE_HISTORY_SQL),
     (jobs.load_latency_by_site, records_sql.LATENCY_BY_SITE_SQL),
+    (jobs.site_day_latency_sla, records_sql.ON_TIME_BY_SITE_DAY_SQL),
+    (jobs.batch_recall_summary, records_sql.BATCH_RECALL_SQL),
     (jobs.validation_status_by_file, records_sql.STATUS_BY_FILE_SQL),
     (jobs.check_nhs_number, quality_sql.NHS_NUMBER_VIOLATIONS_SQL),
     (jobs.check_dob, quality_sql.DOB_VIOLATIONS_SQL),
