@@ -14,6 +14,7 @@ otherwise the query polls (default every 2 seconds) and is returned running.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,6 +128,20 @@ AUDIT_SCHEMA = (
 )
 
 
+def _manifest(spark: SparkSession, paths: list[str], taken_at: dt.datetime) -> tuple[DataFrame, dict[str, str]]:
+    """Manifest of the files, and the error of each one that cannot be read; those have no size or checksum."""
+    try:
+        return feed.file_manifest(spark, paths, taken_at).checkpoint(eager=True), {}
+    except Exception as err:
+        if len(paths) > 1:
+            parts = [_manifest(spark, [p], taken_at) for p in paths]
+            return reduce(DataFrame.unionByName, [x for x, _ in parts]), {k: v for _, x in parts for k, v in x.items()}
+        name = paths[0].rstrip("/").rsplit("/", 1)[-1]
+        schema = "filename string, size long, checksum string, received_at timestamp_ntz, message_id string"
+        row = (name, None, None, taken_at.replace(tzinfo=None), None)
+        return spark.createDataFrame([row], schema), {name: f"{type(err).__name__}: {err}"}
+
+
 def audit_and_archive(archive_dir: str, raw_table: tuple[str, str] = lake.RAW_TABLE,
                       audit_table: tuple[str, str] = AUDIT_TABLE) -> BatchHandler:
     """Batch handler: load each file, record its outcome, archive the successes.
@@ -146,13 +161,13 @@ def audit_and_archive(archive_dir: str, raw_table: tuple[str, str] = lake.RAW_TA
                     _move(spark, row["path"], archive_dir)
         if not pending:
             return
-        manifest = feed.file_manifest(spark, pending, taken_at).checkpoint(eager=True)
+        manifest, failed = _manifest(spark, pending, taken_at)
+        readable = [p for p in pending if p.rstrip("/").rsplit("/", 1)[-1] not in failed]
         try:
-            load_feed(spark, pending, taken_at, raw_table).count()
-            failed: dict[str, str] = {}
+            if readable:
+                load_feed(spark, readable, taken_at, raw_table).count()
         except Exception:
-            failed = {}
-            for p in pending:
+            for p in readable:
                 try:
                     load_feed(spark, [p], taken_at, raw_table).count()
                 except Exception as err:

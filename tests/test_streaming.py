@@ -88,6 +88,27 @@ def test_audit_records_and_archives(spark):
     assert not [n for n in os.listdir(inbox) if n.endswith(".csv")]
 
 
+def test_unreadable_file_neither_stops_the_others_nor_gets_archived(spark, monkeypatch):
+    table = ("staging", "raw_unreadable_test")
+    audit = ("reference", "unreadable_events_test")
+    lake.replace_table(spark.createDataFrame([], S.RAW_SCHEMA), *table)
+    whole = ST.feed.file_manifest
+
+    def manifest(spark, paths, taken_at):  # stands in for a file that cannot be read
+        if any(p.endswith("b.csv") for p in paths):
+            raise OSError("made-up read error")
+        return whole(spark, paths, taken_at)
+
+    monkeypatch.setattr(ST.feed, "file_manifest", manifest)
+    archive = os.path.join(tempfile.mkdtemp(prefix="archived-"), "archive")
+    handler = ST.audit_and_archive(archive, table, audit)
+    _, inbox = _run(spark, handler)
+    events = {r.filename: r.event for r in lake.read_table(spark, *audit).collect()}
+    assert events == {"a.csv": "archive", "b.csv": "error", "c.csv": "archive"}
+    handler(spark, [os.path.join(inbox, "b.csv")], dt.datetime(2026, 5, 1))  # the batch is replayed
+    assert {n for n in os.listdir(archive) if not n.startswith(".")} == {"a.csv", "c.csv"}
+
+
 def test_validation_counts(spark):
     counts = ("reference", "validation_counts_test")
     _run(spark, ST.count_validation(counts))
