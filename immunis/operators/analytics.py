@@ -8,7 +8,7 @@ site and the shared placeholder NHS number are pre-combined on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from immunis import schema as S
@@ -215,6 +215,29 @@ def approx_unique_patients_by_site_date(deduped: DataFrame) -> DataFrame:
     )
 
 
+def _traceable(fact: DataFrame) -> DataFrame:
+    """Vaccinations whose NHS number names one patient."""
+    return fact.filter(PT.matches(F.col("nhs_number"), PT.NHS) & (F.col("nhs_number") != PLACEHOLDER_NHS))
+
+
+def _courses(fact: DataFrame) -> DataFrame:
+    """Each vaccination with its position in its course, and the event and days before it."""
+    rows = _traceable(fact).select(
+        "vaccination_event_id", "nhs_number", "indication_code", "vaccination_datetime", "dose_sequence",
+        F.struct(F.to_date("vaccination_datetime").alias("day"), "vaccination_event_id").alias("_own"),
+    )
+    placed = positions_within_groups(
+        rows, ["nhs_number", "indication_code"], ["vaccination_datetime", "vaccination_event_id"],
+        carry="_own", position="course_position", previous="_previous",
+    )
+    return placed.select(
+        "vaccination_event_id", "nhs_number", "indication_code", "vaccination_datetime",
+        "dose_sequence", "course_position",
+        F.date_diff(F.col("_own.day"), F.col("_previous.day")).alias("days_since_previous"),
+        F.col("_previous.vaccination_event_id").alias("previous_event_id"),
+    )
+
+
 def patient_dose_history(fact: DataFrame) -> DataFrame:
     """Each vaccination's place in the patient's course for its indication.
 
@@ -223,20 +246,53 @@ def patient_dose_history(fact: DataFrame) -> DataFrame:
     vaccination of the course. Counting uses ``positions_within_groups``, so
     a number shared by very many records is split across tasks.
     """
-    usable = PT.matches(F.col("nhs_number"), PT.NHS) & (F.col("nhs_number") != PLACEHOLDER_NHS)
-    rows = fact.filter(usable).select(
-        "vaccination_event_id", "nhs_number", "indication_code", "vaccination_datetime",
-        "dose_sequence", F.to_date("vaccination_datetime").alias("_day"),
-    )
-    placed = positions_within_groups(
-        rows, ["nhs_number", "indication_code"], ["vaccination_datetime", "vaccination_event_id"],
-        carry="_day", position="course_position", previous="_previous_day",
+    return _courses(fact).drop("previous_event_id").withColumn(
+        "sequence_mismatch", F.col("dose_sequence") != F.col("course_position"))
+
+
+def dose_course_gaps(fact: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Vaccinations given sooner after the previous one than the minimum for their indication and dose.
+
+    The minimum is looked up by the recorded dose number. Vaccinations without a
+    minimum are not listed but still count as the previous one.
+    """
+    minimum = intervals.groupBy("indication_code", F.col("dose_number").alias("dose_sequence")).agg(
+        F.max("min_interval_days").alias("min_interval_days"))
+    early = F.col("min_interval_days") - F.col("days_since_previous")
+    return (
+        _courses(fact).filter("days_since_previous IS NOT NULL")
+        .join(minimum, ["indication_code", "dose_sequence"])
+        .filter(early > 0)
+        .select("vaccination_event_id", "nhs_number", "indication_code", "vaccination_datetime",
+                F.col("dose_sequence").cast("int").alias("dose_sequence"), "previous_event_id",
+                "days_since_previous", "min_interval_days", early.alias("days_early"))
     )
-    return placed.select(
-        "vaccination_event_id", "nhs_number", "indication_code", "vaccination_datetime",
-        "dose_sequence", "course_position",
-        F.date_diff(F.col("_day"), F.col("_previous_day")).alias("days_since_previous"),
-        (F.col("dose_sequence") != F.col("course_position")).alias("sequence_mismatch"),
+
+
+def _completed_years(born: F.Column, on: F.Column) -> F.Column:
+    """Age in completed years; who was born on 29 February completes one on 1 March in common years."""
+    before_birthday = F.struct(F.month(on), F.day(on)) < F.struct(F.month(born), F.day(born))
+    return F.year(on) - F.year(born) - before_birthday.cast("int")
+
+
+def weekly_uptake(fact: DataFrame) -> DataFrame:
+    """Patients newly reached each week, and in total so far, per indication and ten-year age band.
+
+    A patient is reached for an indication by the first vaccination of the
+    course. Weeks start on Monday; the band is NULL for a birth date after it.
+    """
+    first = _traceable(fact).groupBy("nhs_number", "indication_code").agg(
+        F.min(F.struct("vaccination_datetime", "vaccination_event_id", "person_dob")).alias("first"))
+    given, born = F.to_date("first.vaccination_datetime"), F.col("first.person_dob")
+    band = F.floor(_completed_years(born, given) / 10) * 10
+    so_far = Window.partitionBy("indication_code", "age_band").orderBy("week_start")
+    return (
+        first.groupBy(
+            "indication_code",
+            F.when(born <= given, band).cast("int").alias("age_band"),
+            F.trunc(given, "week").alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("new_patients"))
+        .withColumn("cumulative_patients", F.sum("new_patients").over(so_far))
     )
 
 

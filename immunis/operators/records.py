@@ -89,6 +89,11 @@ def validation_status(rules: list[tuple[Column, str]] | None = None) -> Column:
     return expr.otherwise(F.lit(VALID))
 
 
+def failed_rules() -> Column:
+    """Numbers, from 1 and ascending, of all rules that hold, each judged on its own."""
+    return F.array_compact(F.array(*[F.when(test, n) for n, (test, _) in enumerate(_rules(), 1)]))
+
+
 def validate(parsed: DataFrame) -> DataFrame:
     """Add ``validation_status``: the first of fifteen ordered rules that fails."""
     return parsed.withColumn("validation_status", validation_status())
@@ -105,6 +110,15 @@ def live(validated: DataFrame) -> DataFrame:
     )
 
 
+def first_loads(rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """One row per line of a feed file: ``columns`` as the line was first loaded.
+
+    Loading a file again repeats its lines; only the earliest load counts.
+    """
+    first = F.min_by(F.struct("_loaded_at", *columns), "_loaded_at").alias("_first")
+    return rows.groupBy("_source_file", "_line_no").agg(first).select("_source_file", "_line_no", "_first.*")
+
+
 def load_order_desc() -> list[Column]:
     """Latest load first: ``_loaded_at``, then ``_source_file``, then ``_line_no``."""
     return [F.col("_loaded_at").desc(), F.col("_source_file").desc(), F.col("_line_no").desc()]

@@ -74,25 +74,28 @@ def _blank(c: str) -> str:
     return f"({c} IS NULL OR trim({c}) = '')"
 
 
-_STATUS = (
-    "CASE "
-    f"WHEN {_blank('nhs_number')} THEN 'missing_mandatory' "
-    "WHEN length(nhs_number) <> 10 THEN 'invalid_nhs_number_length' "
-    f"WHEN {_blank('person_forename')} THEN 'missing_mandatory' "
-    f"WHEN {_blank('person_surname')} THEN 'missing_mandatory' "
-    "WHEN person_dob IS NULL THEN 'invalid_dob' "
-    "WHEN person_gender_code NOT IN ('0', '1', '2', '9') THEN 'invalid_gender_code' "
-    f"WHEN {_blank('person_postcode')} THEN 'missing_mandatory' "
-    "WHEN vaccination_datetime IS NULL THEN 'invalid_datetime' "
-    f"WHEN {_blank('site_code')} THEN 'missing_mandatory' "
-    f"WHEN {_blank('unique_id')} THEN 'missing_mandatory' "
-    "WHEN action_flag NOT IN ('new', 'update', 'delete') THEN 'invalid_action_flag' "
-    "WHEN primary_source IS NULL THEN 'invalid_primary_source' "
-    f"WHEN {_blank('vaccination_procedure_code')} THEN 'missing_mandatory' "
-    "WHEN dose_sequence IS NULL THEN 'invalid_dose_sequence' "
-    f"WHEN {_blank('location_code')} THEN 'missing_mandatory' "
-    "ELSE 'valid' END"
-)
+_RULES = (
+    (_blank("nhs_number"), "missing_mandatory"),
+    ("length(nhs_number) <> 10", "invalid_nhs_number_length"),
+    (_blank("person_forename"), "missing_mandatory"),
+    (_blank("person_surname"), "missing_mandatory"),
+    ("person_dob IS NULL", "invalid_dob"),
+    ("person_gender_code NOT IN ('0', '1', '2', '9')", "invalid_gender_code"),
+    (_blank("person_postcode"), "missing_mandatory"),
+    ("vaccination_datetime IS NULL", "invalid_datetime"),
+    (_blank("site_code"), "missing_mandatory"),
+    (_blank("unique_id"), "missing_mandatory"),
+    ("action_flag NOT IN ('new', 'update', 'delete')", "invalid_action_flag"),
+    ("primary_source IS NULL", "invalid_primary_source"),
+    (_blank("vaccination_procedure_code"), "missing_mandatory"),
+    ("dose_sequence IS NULL", "invalid_dose_sequence"),
+    (_blank("location_code"), "missing_mandatory"),
+)
+
+# The condition of each validation rule, in the order in which they are tried.
+RULE_TESTS = tuple(test for test, _ in _RULES)
+
+_STATUS = "CASE " + " ".join(f"WHEN {test} THEN '{status}'" for test, status in _RULES) + " ELSE 'valid' END"
 
 _LAYERS = (
     f"WITH staged AS ({STAGED_RECORDS_SQL}), "
@@ -213,6 +216,32 @@ DOSE_HISTORY_SQL = _LAYERS + (
     "vaccination_event_id))"
 )
 
+COURSE_GAPS_SQL = _LAYERS + (
+    ", courses AS (SELECT *, lag(vaccination_event_id) OVER w AS previous_event_id, "
+    "CAST(CAST(vaccination_datetime AS DATE) - CAST(lag(vaccination_datetime) OVER w AS DATE) AS INTEGER) "
+    "AS days_since_previous FROM fact "
+    "WHERE regexp_full_match(nhs_number, '[0-9]{10}') AND nhs_number <> '0000000000' "
+    "WINDOW w AS (PARTITION BY nhs_number, indication_code ORDER BY vaccination_datetime, vaccination_event_id)) "
+    "SELECT vaccination_event_id, nhs_number, c.indication_code, vaccination_datetime, dose_sequence, "
+    "previous_event_id, days_since_previous, min_interval_days, min_interval_days - days_since_previous AS days_early "
+    "FROM courses c JOIN (SELECT DISTINCT indication_code, dose_number, min_interval_days FROM dose_intervals) i "
+    "ON c.indication_code = i.indication_code AND dose_sequence = dose_number "
+    "WHERE days_since_previous < min_interval_days"
+)
+
+WEEKLY_UPTAKE_SQL = _LAYERS + (
+    ", reached AS (SELECT indication_code, CAST(vaccination_datetime AS DATE) AS given, person_dob FROM fact "
+    "WHERE regexp_full_match(nhs_number, '[0-9]{10}') AND nhs_number <> '0000000000' "
+    "QUALIFY row_number() OVER (PARTITION BY nhs_number, indication_code "
+    "ORDER BY vaccination_datetime, vaccination_event_id) = 1), "
+    "weeks AS (SELECT indication_code, CASE WHEN person_dob <= given THEN "
+    "CAST((CAST(strftime(given, '%Y%m%d') AS INTEGER) - CAST(strftime(person_dob, '%Y%m%d') AS INTEGER)) "
+    "// 100000 * 10 AS INTEGER) END AS age_band, CAST(date_trunc('week', given) AS DATE) AS week_start, "
+    "count(*) AS new_patients FROM reached GROUP BY 1, 2, 3) "
+    "SELECT *, CAST(sum(new_patients) OVER (PARTITION BY indication_code, age_band ORDER BY week_start) AS BIGINT) "
+    "AS cumulative_patients FROM weeks"
+)
+
 LATENCY_BY_SITE_SQL = (
     f"WITH staged AS ({STAGED_RECORDS_SQL}), parsed AS ({_PARSED_BODY}), "
     "lat AS (SELECT site_code, date_diff('microsecond', vaccination_datetime, _loaded_at) / 3600000000.0 AS h "

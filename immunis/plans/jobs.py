@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a data folder.
 
 Each job takes a ``SparkSession`` and a folder holding the input tables
-(``vacc_raw``, ``feed_lines``, ``file_log`` as Parquet), runs one report or
+(such as ``vacc_raw`` or ``feed_lines`` as Parquet), runs one report or
 build over the whole tables, and returns a DataFrame. Jobs that publish a
 model write it to its layer first and return the stored table. Jobs apply
 the recommended runtime settings (``session.RECOMMENDED_CONF``) to the
@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from immunis.operators import analytics as A
 from immunis.operators import audit as AU
+from immunis.operators import history as H
 from immunis.operators import keys as KEYS
 from immunis.operators import linkage as LK
 from immunis.operators import marts as M
 from immunis.operators import quality as Q
 from immunis.operators import records as R
 from immunis.operators import scorecards as SC
+from immunis.operators import suppliers as SU
 from immunis.plans import explore as EX
 from immunis.plans import incremental as INC
 from immunis.plans import lake
@@ -277,6 +279,36 @@ def patient_dose_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.patient_dose_history(_fact(spark, data_dir, DEFAULT_AS_OF))
 
 
+def dose_course_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vaccinations given sooner than the minimum interval after the previous one of their course."""
+    return A.dose_course_gaps(_fact(spark, data_dir, DEFAULT_AS_OF), tables.dose_intervals(spark, data_dir))
+
+
+def weekly_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients newly reached each week and in total, per indication and age band."""
+    return A.weekly_uptake(_fact(spark, data_dir, DEFAULT_AS_OF))
+
+
+def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published event that a load added or changed, with its new values."""
+    return H.fact_change_feed(_validated(spark, data_dir))
+
+
+def dim_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each NHS number's details with the period in which they were published."""
+    return H.dim_patient_history(_validated(spark, data_dir))
+
+
+def rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the rejected records, the rules they fail and when they were corrected."""
+    return lake.replace_table(SU.rejection_report(_validated(spark, data_dir)), "reference", "rejected_records")
+
+
+def delete_requests_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid deletes per supplier and month, by whether the event is still published."""
+    return SU.delete_requests_by_supplier(_validated(spark, data_dir), tables.supplier_orgs(spark, data_dir))
+
+
 # File audit ------------------------------------------------------------------
 
 def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

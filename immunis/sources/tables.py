@@ -22,3 +22,13 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """File-transfer event log: log_file and one JSON object per line."""
     return read(spark, data_dir, "file_log")
+
+
+def supplier_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register of supplying organisations: org_code, supplier_name, region."""
+    return read(spark, data_dir, "supplier_orgs")
+
+
+def dose_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum days before a dose: indication_code, dose_number, min_interval_days."""
+    return read(spark, data_dir, "dose_intervals")

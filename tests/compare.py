@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("vacc_raw", "feed_lines", "file_log")
+TABLES = ("vacc_raw", "feed_lines", "file_log", "supplier_orgs", "dose_intervals")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -37,6 +37,8 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
     if v is pd.NaT:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from immunis.operators import analytics_sql, audit_sql, quality_sql, records_sql
+from immunis.operators import analytics_sql, audit_sql, history_sql, quality_sql, records_sql, suppliers_sql
 from immunis.plans import jobs
 from tests.compare import assert_same, duck
 
@@ -29,6 +29,12 @@ CASES = [
     (jobs.load_latency_by_site, records_sql.LATENCY_BY_SITE_SQL),
     (jobs.site_day_latency_sla, records_sql.ON_TIME_BY_SITE_DAY_SQL),
     (jobs.batch_recall_summary, records_sql.BATCH_RECALL_SQL),
+    (jobs.dose_course_gaps, records_sql.COURSE_GAPS_SQL),
+    (jobs.weekly_uptake, records_sql.WEEKLY_UPTAKE_SQL),
+    (jobs.fact_change_feed, history_sql.FACT_CHANGE_FEED_SQL),
+    (jobs.dim_patient_history, history_sql.PATIENT_HISTORY_SQL),
+    (jobs.rejection_report, suppliers_sql.REJECTION_REPORT_SQL),
+    (jobs.delete_requests_by_supplier, suppliers_sql.DELETE_REQUESTS_SQL),
     (jobs.validation_status_by_file, records_sql.STATUS_BY_FILE_SQL),
     (jobs.check_nhs_number, quality_sql.NHS_NUMBER_VIOLATIONS_SQL),
     (jobs.check_dob, quality_sql.DOB_VIOLATIONS_SQL),
