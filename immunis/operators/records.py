@@ -133,23 +133,35 @@ def version_order() -> list[Column]:
     ]
 
 
-def deduplicate(validated: DataFrame, key: str = "unique_id") -> DataFrame:
-    """One winning row per event key among live records, with ``_row_rank = 1``.
+def strength() -> Column:
+    """What decides between two live versions of an event: the greater value wins, as in ``version_order``."""
+    return F.struct((F.col("action_flag") == "update").alias("update"), "vaccination_datetime",
+                    "_loaded_at", "_source_file", "_line_no")
+
+
+def winning(live_rows: DataFrame, key: str = "unique_id") -> DataFrame:
+    """The first row of each key in ``version_order``.
 
     ``row_number() = 1`` over the key is planned as a top-1 group limit, which
     Spark applies on the map side too, so a hot key is cut down to one row per
-    input partition before the exchange. Deletes do not retract (see ``live``).
+    input partition before the exchange.
     """
     w = Window.partitionBy(key).orderBy(*version_order())
     return (
-        live(validated)
-        .withColumn("_version_rank", F.row_number().over(w))
+        live_rows.withColumn("_version_rank", F.row_number().over(w))
         .filter(F.col("_version_rank") == 1)
         .drop("_version_rank")
-        .withColumn("_row_rank", F.lit(1).cast("bigint"))
     )
 
 
+def deduplicate(validated: DataFrame, key: str = "unique_id") -> DataFrame:
+    """One winning row per event key among live records, with ``_row_rank = 1``.
+
+    Deletes do not retract (see ``live``).
+    """
+    return winning(live(validated), key).withColumn("_row_rank", F.lit(1).cast("bigint"))
+
+
 def fact(deduped: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The fact table: one current row per resolved event, no dimension keys."""
     return deduped.select(

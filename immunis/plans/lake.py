@@ -57,7 +57,7 @@ def _location(spark: SparkSession, layer: str, table: str) -> str:
     return f"{db.locationUri.rstrip('/')}/{table}"
 
 
-def replace_table(df: DataFrame, layer: str, table: str) -> DataFrame:
+def replace_table(df: DataFrame, layer: str, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace ``layer.table`` with ``df`` and return the stored table.
 
     Every build goes to a fresh folder of its own, and the catalog is pointed at
@@ -68,17 +68,53 @@ def replace_table(df: DataFrame, layer: str, table: str) -> DataFrame:
     spark = df.sparkSession
     ensure_layer(spark, layer)
     build = f"{_location(spark, layer, table)}/{BUILD}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("error").parquet(build)
+    df.write.mode("error").partitionBy(*partition_by).parquet(build)
     _point(spark, layer, table, build)
+    if partition_by:
+        spark.sql(f"ALTER TABLE {table_name(layer, table)} RECOVER PARTITIONS")
     return spark.read.schema(spark.table(table_name(layer, table)).schema).parquet(build)
 
 
 def _point(spark: SparkSession, layer: str, table: str, path: str) -> None:
     """Make the catalog read ``layer.table`` from ``path``; the files of external tables stay."""
-    spark.sql(f"DROP TABLE IF EXISTS {table_name(layer, table)}")
+    _forget(spark, layer, table)
     spark.catalog.createTable(f"{layer}.{table}", path=path, source="parquet")
 
 
+def _forget(spark: SparkSession, layer: str, table: str) -> None:
+    """Take a table or view out of the catalog."""
+    if table_exists(spark, layer, table):
+        kind = "VIEW" if spark.catalog.getTable(f"{layer}.{table}").tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {table_name(layer, table)}")
+
+
+def replace_view(spark: SparkSession, layer: str, table: str, query: str) -> None:
+    """Make ``layer.table`` show the result of ``query`` from now on."""
+    ensure_layer(spark, layer)
+    _forget(spark, layer, table)
+    spark.sql(f"CREATE VIEW {table_name(layer, table)} AS {query}")
+
+
+def newest_build(spark: SparkSession, layer: str, table: str) -> str:
+    """Folder of the last complete build of ``layer.table``."""
+    ensure_layer(spark, layer)
+    build = _newest_build(spark, _location(spark, layer, table))
+    if build is None:
+        raise ValueError(f"{layer}.{table} has not been built")
+    return build
+
+
+def changes_folder(build: str) -> str:
+    """Folder beside a build for rows that changed since."""
+    parent, name = build.rsplit("/", 1)
+    return f"{parent}/changes-{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _newest_build(spark: SparkSession, path: str) -> str | None:
     """The last complete build under a table's folder."""
     jvm = spark.sparkContext._jvm

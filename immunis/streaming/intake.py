@@ -24,8 +24,7 @@ from immunis import schema as S
 from immunis.functions.time import wallclock
 from immunis.operators import marts as M
 from immunis.operators import records as R
-from immunis.plans import incremental as INC
-from immunis.plans import lake
+from immunis.plans import incremental, lake
 from immunis.plans.ingest import load_feed
 from immunis.plans.session import apply_recommended
 from immunis.sources import feed
@@ -207,10 +206,7 @@ def count_validation(counts_table: tuple[str, str] = COUNTS_TABLE) -> BatchHandl
 
 
 SITE_DAY_WINNERS = ("intermediate", "site_day_winners")
-_WINNER_COLUMNS = (
-    "unique_id", "site_code", "site_code_type_uri", "location_code", "location_code_type_uri",
-    "vaccination_procedure_code", "dose_sequence", "nhs_number",
-)
+_DAY = "vaccination_date"
 
 
 def _site_day(winners: DataFrame) -> DataFrame:
@@ -221,93 +217,57 @@ def _site_day(winners: DataFrame) -> DataFrame:
     )
 
 
-def _by_day(deduped: DataFrame) -> DataFrame:
-    return deduped.select(*_WINNER_COLUMNS, F.to_date("vaccination_datetime").alias("vaccination_date"))
+def _live_by_day(raw: DataFrame) -> DataFrame:
+    """Live versions with what the summary needs and what decides between versions."""
+    return R.live(R.validate(R.parse(R.stage(raw)))).select(
+        "unique_id", "action_flag", "vaccination_datetime", *S.LINEAGE, "nhs_number",
+        *[c for c in M.SITE_DATE_GRAIN if c != _DAY], F.to_date("vaccination_datetime").alias(_DAY))
 
 
-def _write_days(df: DataFrame, table: tuple[str, str], replace_all: bool) -> None:
-    """Write rows partitioned by day; a partial write replaces only the days it holds."""
-    spark = df.sparkSession
-    layer, name = table
-    lake.ensure_layer(spark, layer)
-    if replace_all:
-        (
-            df.repartition("vaccination_date").write.mode("overwrite").format("parquet")
-            .partitionBy("vaccination_date")
-            .option("path", lake.location(spark, layer, name))
-            .saveAsTable(f"{layer}.{name}")
-        )
-        return
-    lake.register_existing(spark, layer, name, partitioned=True)
+def _write_days(summary: DataFrame, table: tuple[str, str]) -> None:
+    """Replace the days that ``summary`` holds and leave the others."""
+    spark = summary.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        cols = lake.read_table(spark, layer, name).columns
-        df.select(*cols).repartition("vaccination_date").write.insertInto(f"{layer}.{name}", overwrite=True)
+        columns = lake.read_table(spark, *table).columns
+        summary.select(*columns).repartition(_DAY).write.insertInto(".".join(table), overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def start_site_day_summary(raw: DataFrame, as_of: dt.datetime,
-                           summary_table: tuple[str, str] = SITE_DAY_TABLE,
+def start_site_day_summary(raw: DataFrame, summary_table: tuple[str, str] = SITE_DAY_TABLE,
                            winners_table: tuple[str, str] = SITE_DAY_WINNERS) -> None:
-    """Initial state: stored winners, their narrow copy by day, and the site-day summary."""
-    spark = raw.sparkSession
-    INC.store_deduplicated(R.validate(R.parse(R.stage(raw))), as_of)
-    _write_days(_by_day(INC.stored_deduplicated(spark)), winners_table, replace_all=True)
-    _write_days(_site_day(lake.read_table(spark, *winners_table)), summary_table, replace_all=True)
-
-
-def _winners_in_buckets(spark: SparkSession, keys: DataFrame, buckets: list[int]) -> DataFrame:
-    """Stored winners of ``keys``, reading only the key buckets that hold them."""
-    stored = lake.read_table(spark, *INC.DEDUP_TABLE).filter(F.col(INC.BUCKET).isin(buckets))
-    return stored.join(keys, "unique_id", "left_semi").drop(INC.BUCKET)
+    """Initial state: the winners by day, with the few columns the summary needs, and the summary."""
+    winners = lake.replace_table(R.winning(_live_by_day(raw)).repartition(_DAY), *winners_table, partition_by=(_DAY,))
+    lake.replace_table(_site_day(winners).repartition(_DAY), *summary_table, partition_by=(_DAY,))
 
 
-def keep_site_day_summary(as_of: dt.datetime, raw_table: tuple[str, str] = lake.RAW_TABLE,
+def keep_site_day_summary(raw_table: tuple[str, str] = lake.RAW_TABLE,
                           summary_table: tuple[str, str] = SITE_DAY_TABLE,
                           winners_table: tuple[str, str] = SITE_DAY_WINNERS) -> BatchHandler:
     """Batch handler: append files, merge their versions, refresh the touched days.
 
-    Only the key buckets of the batch's events and the days of their old and
-    new winning versions are read or rewritten: a late version moves its event
-    from its old day's group to its new one, and no other day is touched. A day
-    left without events loses its partition in both tables.
+    A late version moves its event from its old day's group to its new one. The
+    days to refresh are those of every version that ever won for an event of
+    the batch; merges keep them all. So a batch that stopped after any step can
+    be replayed: its rows are found by file name, whether or not they were
+    loaded before, and the same days are counted again from the winners.
     """
 
     def handle(spark: SparkSession, paths: list[str], taken_at: dt.datetime) -> None:
-        report = load_feed(spark, paths, taken_at, raw_table)
-        loaded = report.filter(F.col("status") == "loaded").select(
-            F.col("file_name").alias("_source_file"))
-        new_rows = (
-            lake.read_table(spark, *raw_table)
-            .filter(F.col("_loaded_at") == wallclock(taken_at))
-            .join(loaded, "_source_file", "left_semi")
-        )
-        validated = R.validate(R.parse(R.stage(new_rows))).checkpoint(eager=True)
-        keys = R.live(validated).select("unique_id").distinct().checkpoint(eager=True)
-        count = INC.stored_bucket_count(spark, *INC.DEDUP_TABLE)
-        buckets = [r[0] for r in keys.select(INC.key_bucket("unique_id", count)).distinct().collect()]
-        if not buckets:
-            return
-        day = F.to_date("vaccination_datetime").alias("vaccination_date")
-        old_days = _winners_in_buckets(spark, keys, buckets).select(day)
-        old_days = [r[0] for r in old_days.distinct().collect()]
-        INC.merge_new_rows(spark, validated, as_of)
-        new_winners = _by_day(_winners_in_buckets(spark, keys, buckets)).checkpoint(eager=True)
-        days = sorted(set(old_days) | {r[0] for r in new_winners.select("vaccination_date").distinct().collect()})
-        kept = (
-            lake.read_table(spark, *winners_table)
-            .filter(F.col("vaccination_date").isin(days))
-            .join(keys, "unique_id", "left_anti")
-        )
-        rewritten = kept.unionByName(new_winners.select(*kept.columns)).checkpoint(eager=True)
-        _write_days(rewritten, winners_table, replace_all=False)
-        _write_days(_site_day(rewritten), summary_table, replace_all=False)
-        still = {r[0] for r in rewritten.select("vaccination_date").distinct().collect()}
-        for emptied in set(days) - still:
-            for layer, name in (winners_table, summary_table):
-                spark.sql(f"ALTER TABLE `{layer}`.`{name}` DROP IF EXISTS "
-                          f"PARTITION (vaccination_date = DATE'{emptied.isoformat()}')")
+        load_feed(spark, paths, taken_at, raw_table).count()
+        names = [p.rstrip("/").rsplit("/", 1)[-1] for p in paths]
+        arrived = lake.read_table(spark, *raw_table).filter(F.col("_source_file").isin(names))
+        versions = _live_by_day(arrived).checkpoint(eager=True)
+        incremental.add_winners(versions, winners_table)
+        touched = incremental.versions(spark, winners_table).join(versions.select("unique_id"), "unique_id", "left_semi")
+        days = [r[0] for r in touched.select(_DAY).distinct().collect()]
+        summary = _site_day(
+            incremental.current(spark, winners_table).filter(F.col(_DAY).isin(days))).checkpoint(eager=True)
+        _write_days(summary, summary_table)
+        for emptied in set(days) - {r[0] for r in summary.select(_DAY).distinct().collect()}:
+            spark.sql(f"ALTER TABLE {lake.table_name(*summary_table)} DROP IF EXISTS "
+                      f"PARTITION ({_DAY} = DATE'{emptied.isoformat()}')")
 
     return handle

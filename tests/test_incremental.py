@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from immunis.operators import records as R
 from immunis.plans import incremental as INC
+from immunis.plans import lake
 from immunis.sources import tables
 
 AS_OF = dt.datetime(2026, 5, 1)
@@ -26,7 +27,7 @@ def test_merge_equals_full_rebuild(spark, data_root, cutoff):
     full = R.deduplicate(R.validate(R.parse(R.stage(raw))))
     merged = INC.incremental_publish(raw, cutoff, AS_OF)
     assert _same(merged.select(*full.columns), full)
-    fact = INC.stored_fact(spark)
+    fact = lake.read_table(spark, "marts", "fct_vaccination_events")
     assert _same(fact.select(*R.fact(full, AS_OF).columns), R.fact(full, AS_OF))
 
 
@@ -34,6 +35,25 @@ def test_merging_again_changes_nothing(spark, sf0001):
     raw = tables.vacc_raw(spark, sf0001)
     validated = R.validate(R.parse(R.stage(raw)))
     INC.incremental_publish(raw, dt.datetime(2026, 1, 1), AS_OF)
-    before = INC.stored_deduplicated(spark).checkpoint(eager=True)
-    INC.merge_new_rows(spark, validated.filter(F.col("_loaded_at") > F.lit("2026-01-01").cast("timestamp_ntz")), AS_OF)
-    assert _same(INC.stored_deduplicated(spark), before)
+    before = INC.current(spark).checkpoint(eager=True)
+    INC.merge_new_rows(validated.filter(F.col("_loaded_at") > F.lit("2026-01-01").cast("timestamp_ntz")), AS_OF)
+    assert _same(INC.current(spark), before)
+
+
+def test_a_merge_writes_only_changed_events(spark, sf0001):
+    raw = tables.vacc_raw(spark, sf0001)
+    cutoff = raw.agg(F.sort_array(F.collect_set("_loaded_at"))[F.lit(80)]).first()[0]
+    INC.incremental_publish(raw, cutoff, AS_OF)
+    build = lake.newest_build(spark, *INC.EVENTS)
+    written = spark.read.parquet(lake.changes_folder(build))
+    assert 0 < written.count() <= raw.filter(F.col("_loaded_at") > cutoff).count()
+    assert written.filter(F.col("_loaded_at") <= cutoff).isEmpty()
+
+
+def test_a_full_build_replaces_merged_tables(spark, sf0001):
+    raw = tables.vacc_raw(spark, sf0001)
+    merged = INC.incremental_publish(raw, dt.datetime(2026, 1, 1), AS_OF)
+    full = R.deduplicate(R.validate(R.parse(R.stage(raw))))
+    lake.replace_table(R.fact(full, AS_OF), *INC.FACT)
+    lake.replace_table(full, *INC.EVENTS)
+    assert _same(lake.read_table(spark, *INC.EVENTS), merged)

@@ -11,6 +11,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from immunis import schema as S
@@ -121,15 +122,14 @@ def test_site_day_summary_moves_late_versions(spark):
     raw_table = ("staging", "raw_live_test")
     summary = ("marts", "site_day_test")
     lake.replace_table(spark.createDataFrame([], S.RAW_SCHEMA), *raw_table)
-    as_of = dt.datetime(2024, 4, 1)
-    ST.start_site_day_summary(lake.read_table(spark, *raw_table), as_of, summary)
+    ST.start_site_day_summary(lake.read_table(spark, *raw_table), summary)
     source = tempfile.mkdtemp(prefix="late-")
     _file(source, "first.csv", ["E1", "E2"])
     _file(source, "late.csv", ["E1"], action="update", DATE_AND_TIME="20240305T10000000")
     work = tempfile.mkdtemp(prefix="stream-")
     inbox, checkpoint = os.path.join(work, "inbox"), os.path.join(work, "checkpoint")
     os.makedirs(inbox)
-    handler = ST.keep_site_day_summary(as_of, raw_table, summary)
+    handler = ST.keep_site_day_summary(raw_table, summary)
     for name in ("first.csv", "late.csv"):
         shutil.copyfile(os.path.join(source, name), os.path.join(inbox, name))
         ST.run_stream(spark, inbox, checkpoint, handler, once=True)
@@ -143,17 +143,39 @@ def test_site_day_summary_drops_a_day_left_empty(spark):
     summary = ("marts", "site_day_empty_test")
     winners = ("intermediate", "site_day_winners_empty_test")
     lake.replace_table(spark.createDataFrame([], S.RAW_SCHEMA), *raw_table)
-    as_of = dt.datetime(2024, 4, 1)
-    ST.start_site_day_summary(lake.read_table(spark, *raw_table), as_of, summary, winners)
+    ST.start_site_day_summary(lake.read_table(spark, *raw_table), summary, winners)
     source = tempfile.mkdtemp(prefix="moved-")
     _file(source, "first.csv", ["E9"])
     _file(source, "moved.csv", ["E9"], action="update", DATE_AND_TIME="20240307T10000000")
     work = tempfile.mkdtemp(prefix="stream-")
     inbox, checkpoint = os.path.join(work, "inbox"), os.path.join(work, "checkpoint")
     os.makedirs(inbox)
-    handler = ST.keep_site_day_summary(as_of, raw_table, summary, winners)
+    handler = ST.keep_site_day_summary(raw_table, summary, winners)
     for name in ("first.csv", "moved.csv"):
         shutil.copyfile(os.path.join(source, name), os.path.join(inbox, name))
         ST.run_stream(spark, inbox, checkpoint, handler, once=True)
     rows = lake.read_table(spark, *summary).collect()
     assert [(str(r.vaccination_date), r.event_count) for r in rows] == [("2024-03-07", 1)]
+
+
+@pytest.mark.parametrize("step", ["add_winners", "versions", "current", "_write_days"])
+def test_site_day_summary_survives_a_stop_at_any_step(spark, monkeypatch, step):
+    raw_table = ("staging", f"raw_stopped_{step}")
+    tables = ("marts", f"site_day_stopped_{step}"), ("intermediate", f"winners_stopped_{step}")
+    lake.replace_table(spark.createDataFrame([], S.RAW_SCHEMA), *raw_table)
+    ST.start_site_day_summary(lake.read_table(spark, *raw_table), *tables)
+    source = tempfile.mkdtemp(prefix="stopped-")
+    _file(source, "first.csv", ["E1", "E2"])
+    _file(source, "late.csv", ["E1", "E2"], action="update", DATE_AND_TIME="20240305T10000000")
+    handler = ST.keep_site_day_summary(raw_table, *tables)
+    handler(spark, [os.path.join(source, "first.csv")], dt.datetime(2024, 4, 1))
+    place = ST if step == "_write_days" else ST.incremental
+    with monkeypatch.context() as stopped:
+        def stop(*args):  # stands in for a job that dies here
+            raise RuntimeError("made-up stop")
+        stopped.setattr(place, step, stop)
+        with pytest.raises(RuntimeError):
+            handler(spark, [os.path.join(source, "late.csv")], dt.datetime(2024, 4, 2))
+    handler(spark, [os.path.join(source, "late.csv")], dt.datetime(2024, 4, 3))
+    rows = lake.read_table(spark, *tables[0]).collect()
+    assert [(str(r.vaccination_date), r.event_count) for r in rows] == [("2024-03-05", 2)]
