@@ -69,9 +69,15 @@ def replace_table(df: DataFrame, layer: str, table: str, partition_by: tuple[str
     ensure_layer(spark, layer)
     build = f"{_location(spark, layer, table)}/{BUILD}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("error").partitionBy(*partition_by).parquet(build)
-    _point(spark, layer, table, build)
     if partition_by:
+        # Without rows there is no file to take the columns from, so they are stated.
+        _forget(spark, layer, table)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        spark.sql(f"CREATE TABLE {table_name(layer, table)} ({columns}) USING parquet "
+                  f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{build}'")
         spark.sql(f"ALTER TABLE {table_name(layer, table)} RECOVER PARTITIONS")
+    else:
+        _point(spark, layer, table, build)
     return spark.read.schema(spark.table(table_name(layer, table)).schema).parquet(build)
 
 
