@@ -34,11 +34,12 @@ def _as_raw(records: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     )
 
 
-def _listing(spark: SparkSession, source: str | list[str], glob: str) -> list[str]:
-    """Names of the files a load considers (metadata only: one name per file)."""
+def _files(spark: SparkSession, source: str | list[str], glob: str) -> DataFrame:
+    """Names of the files a load considers, one row each."""
     if isinstance(source, list):
-        return sorted({p.rstrip("/").rsplit("/", 1)[-1] for p in source})
-    return sorted({r.file_name for r in feed.list_files(spark, source, glob).collect()})
+        return spark.createDataFrame(
+            [(p.rstrip("/").rsplit("/", 1)[-1],) for p in source], "file_name string").distinct()
+    return feed.list_files(spark, source, glob).select("file_name").distinct()
 
 
 def load_feed(spark: SparkSession, source: str | list[str], loaded_at: dt.datetime,
@@ -52,16 +53,14 @@ def load_feed(spark: SparkSession, source: str | list[str], loaded_at: dt.dateti
     """
     require_checkpoint_dir(spark)
     layer, table = raw_table
-    names = _listing(spark, source, glob)
-    files = spark.createDataFrame([(n,) for n in names], "file_name string")
-    if names and lake.register_existing(spark, layer, table) and not reload:
-        # The filter on the listed names reaches the Parquet scan, which can
-        # skip row groups holding none of them instead of reading every name.
+    files = _files(spark, source, glob)
+    if lake.register_existing(spark, layer, table) and not reload:
+        # Only the names are read, and each scan task passes on every name once.
         known = (
             lake.read_table(spark, layer, table)
-            .filter(F.col("_source_file").isin(names))
             .select(F.col("_source_file").alias("file_name"))
             .distinct()
+            .join(files, "file_name", "left_semi")
             .checkpoint(eager=True)
         )
     else:
@@ -144,13 +143,12 @@ def load_report(spark: SparkSession, source: str | list[str],
     A file with no records in the raw table is reported as ``skipped``.
     ``total_records`` (the sum over the listed files) repeats on every row.
     """
-    listed = _listing(spark, source, glob)
-    files = spark.createDataFrame([(n,) for n in listed], "file_name string")
+    files = _files(spark, source, glob)
     counts = (
         lake.read_table(spark, *raw_table)
-        .filter(F.col("_source_file").isin(listed))
         .groupBy(F.col("_source_file").alias("file_name"))
         .agg(F.count(F.lit(1)).alias("records"))
+        .join(files, "file_name", "left_semi")
         .checkpoint(eager=True)
     )
     total = counts.agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]

@@ -59,6 +59,38 @@ def glob_escape(path: str) -> str:
     return "".join("\\" + ch if ch in "[]{}*?\\" else ch for ch in path)
 
 
+#: Up to this many files or blocks, facts about them (under 1 KB each) are sent to every task
+#: instead of shuffling the lines to them.
+BROADCAST_ENTRIES = 100_000
+
+
+def _with_facts(facts: DataFrame, entries: int) -> DataFrame:
+    """``facts`` about at most ``entries`` files or blocks, marked for broadcasting if they are few."""
+    return F.broadcast(facts) if 0 < entries <= BROADCAST_ENTRIES else facts
+
+
+def _file_count(df: DataFrame) -> int:
+    return len(df._jdf.inputFiles())
+
+
+def _block_bound(text: DataFrame) -> int:
+    """At least as many as the blocks that a scan of ``text`` splits its files into."""
+    conf = text.sparkSession._jsparkSession.sessionState().conf()
+    smallest = min(conf.filesMaxPartitionBytes(), conf.filesOpenCostInBytes())
+    size = int(str(text._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _file_count(text) + size // max(smallest, 1)
+
+
+def _split_alike(spark: SparkSession) -> None:
+    """Make every scan split a file at the same places, also while executors come and go.
+
+    Otherwise Spark derives the places from the number of cores it has at that moment.
+    """
+    name = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(spark.sparkContext.defaultParallelism))
+
+
 def lines(spark: SparkSession, source: str | list[str], glob: str = "*.csv") -> DataFrame:
     """Every physical line of the matching files: ``_path``, file name, line number, text.
 
@@ -66,17 +98,14 @@ def lines(spark: SparkSession, source: str | list[str], glob: str = "*.csv") ->
     paths are taken literally).
     """
     paths = [glob_escape(p) for p in source] if isinstance(source, list) else source
-    scanned = (
-        spark.read.format("text")
-        .option("pathGlobFilter", glob)
-        .load(paths)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_name").alias("_name"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_mid"),
-        )
+    _split_alike(spark)
+    text = spark.read.format("text").option("pathGlobFilter", glob).load(paths)
+    scanned = text.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
     )
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
@@ -85,7 +114,7 @@ def lines(spark: SparkSession, source: str | list[str], glob: str = "*.csv") ->
         .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
         .select("_path", "_block", "_first", "_before")
     )
-    return scanned.join(splits, ["_path", "_block"]).select(
+    return scanned.join(_with_facts(splits, _block_bound(text)), ["_path", "_block"]).select(
         "_path",
         decode_name(F.col("_name")).alias("file_name"),
         (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("bigint").alias("line_no"),
@@ -118,7 +147,8 @@ def bind(numbered: DataFrame, fields: tuple[str, ...] = S.FIELD_NAMES) -> DataFr
         "_path", "_header_no",
         *[F.array_position("_header", F.lit(f)).alias(f"_pos_{i}") for i, f in enumerate(fields)],
     )
-    data = numbered.filter(~F.col("line").rlike(BLANK_LINE)).join(hdr, "_path")
+    data = numbered.filter(~F.col("line").rlike(BLANK_LINE)).join(
+        _with_facts(hdr, _file_count(numbered)), "_path")
     data = data.filter(F.col("line_no") > F.col("_header_no"))
     values = quoted_values(F.col("line"))
     return data.select(

@@ -29,6 +29,9 @@ from immunis.plans.ingest import load_feed
 from immunis.plans.session import apply_recommended
 from immunis.sources import feed
 
+#: Most files that one micro-batch takes, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
 BatchHandler = Callable[[SparkSession, list[str], dt.datetime], None]
 
 AUDIT_TABLE = ("reference", "file_events")
@@ -37,21 +40,20 @@ SITE_DAY_TABLE = ("marts", "site_day_summary")
 
 
 def arrivals(spark: SparkSession, inbox: str, glob: str = "*.csv",
-             max_files_per_trigger: int | None = None) -> DataFrame:
+             max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of arriving file paths; file contents are not read here."""
     reader = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .option("pathGlobFilter", glob)
+        .option("maxFilesPerTrigger", str(max_files_per_trigger))
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(inbox).select("path")
 
 
 def run_stream(spark: SparkSession, inbox: str, checkpoint: str, handler: BatchHandler,
                once: bool = True, poll: str = "2 seconds", glob: str = "*.csv",
-               max_files_per_trigger: int | None = None):
+               max_files_per_trigger: int = FILES_PER_BATCH):
     """Run ``handler(spark, paths, taken_at)`` for every micro-batch of arrivals.
 
     The recommended runtime settings are applied to the session first.
