@@ -86,6 +86,11 @@ SUMMARY_COLUMNS = (
 )
 
 
+#: What the summary reads of the resolved events.
+SUMMARY_INPUTS = tuple(dict.fromkeys(
+    c for c in (*SITE_DATE_GRAIN, *VACCINE_GRAIN, "vaccination_datetime", "nhs_number") if c != "vaccination_date"))
+
+
 def with_vaccination_date(deduped: DataFrame) -> DataFrame:
     return deduped.withColumn("vaccination_date", F.to_date("vaccination_datetime"))
 

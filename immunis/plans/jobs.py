@@ -29,7 +29,7 @@ from immunis.plans import explore as EX
 from immunis.plans import incremental as INC
 from immunis.plans import lake
 from immunis.plans.publish import build_models, publish
-from immunis.plans.session import apply_recommended, scratch_dir
+from immunis.plans.session import apply_recommended, require_checkpoint_dir, scratch_dir
 from immunis.sources import export as EXP
 from immunis.sources import synthetic as SYN
 from immunis.sources import tables
@@ -108,8 +108,13 @@ def dim_vaccine(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT
 
 def mart_vaccination_summary(spark: SparkSession, data_dir: str,
                              as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Publish the two-grain daily summary to the marts layer and return it."""
-    summary = M.vaccination_summary(_deduped(spark, data_dir), as_of)
+    """Publish the two-grain daily summary to the marts layer and return it.
+
+    Versions are resolved once; both grains read the checkpointed columns.
+    """
+    require_checkpoint_dir(spark)
+    resolved = _deduped(spark, data_dir).select(*M.SUMMARY_INPUTS).checkpoint()
+    summary = M.vaccination_summary(resolved, as_of)
     return lake.replace_table(summary, "marts", "mart_vaccination_summary")
 
 
@@ -169,24 +174,25 @@ def check_no_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.no_delimiter(_raw(spark, data_dir))
 
 
-def _published(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> dict[str, DataFrame]:
-    return build_models(_raw(spark, data_dir), as_of)
+def _published(spark: SparkSession, data_dir: str, as_of: dt.datetime, uses: tuple) -> dict[str, DataFrame]:
+    """The models that the registered column tests in ``uses`` read, freshly published."""
+    return build_models(_raw(spark, data_dir), as_of, {model for model, *_ in uses})
 
 
 def check_not_null(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Publish, then count NULLs in every registered not-null column."""
-    return Q.not_null_report(_published(spark, data_dir, as_of))
+    return Q.not_null_report(_published(spark, data_dir, as_of, Q.NOT_NULL_USES))
 
 
 def check_unique(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Publish, then list repeated values of every registered unique column."""
-    return Q.unique_report(_published(spark, data_dir, as_of))
+    return Q.unique_report(_published(spark, data_dir, as_of, Q.UNIQUE_USES))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str,
                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Publish, then list values outside every registered accepted list."""
-    return Q.accepted_values_report(_published(spark, data_dir, as_of))
+    return Q.accepted_values_report(_published(spark, data_dir, as_of, Q.ACCEPTED_USES))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,12 +346,12 @@ def table_row_counts(spark: SparkSession, data_dir: str, hide_empty: bool = True
 def table_page(spark: SparkSession, data_dir: str, layer: str = "marts", table: str = "dim_patient",
                order_by: tuple[str, ...] = ("patient_id",), limit: int = EX.DEFAULT_PAGE,
                offset: int = 0, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Publish, then return one page of the raw or a published table with its total."""
+    """Publish the raw table or one model, then return one page of it with its total."""
     raw = _raw(spark, data_dir)
     if (layer, table) == lake.RAW_TABLE:
         lake.replace_table(raw, layer, table)
-    else:
-        build_models(raw, as_of)
+    elif (layer, table) in lake.MODEL_TABLES:
+        build_models(raw, as_of, [table])
     return EX.page(spark, layer, table, list(order_by), limit, offset)
 
 
@@ -353,8 +359,9 @@ def table_preview(spark: SparkSession, data_dir: str, layer: str = "marts",
                   table: str = "fct_vaccination_events",
                   order_by: tuple[str, ...] = ("vaccination_event_id",),
                   as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Publish, then preview five rows of a published table."""
-    build_models(_raw(spark, data_dir), as_of)
+    """Publish one model, then preview five rows of it."""
+    if (layer, table) in lake.MODEL_TABLES:
+        build_models(_raw(spark, data_dir), as_of, [table])
     return EX.preview(spark, layer, table, list(order_by))
 
 
@@ -366,8 +373,9 @@ SAMPLE_QUERY = (
 
 def adhoc_sql(spark: SparkSession, data_dir: str, query: str = SAMPLE_QUERY,
               as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Publish, then run a SQL query over the published layers."""
-    build_models(_raw(spark, data_dir), as_of)
+    """Publish the models that a SQL query names (all, if it names none), then run it."""
+    named = [table for _, table in lake.MODEL_TABLES if table in (query or "").lower()]
+    build_models(_raw(spark, data_dir), as_of, named or None)
     return EX.adhoc_sql(spark, query)
 
 

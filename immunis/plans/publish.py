@@ -8,6 +8,7 @@ Checks never gate the build: they read the stored tables afterwards.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,31 +16,42 @@ from pyspark.sql import functions as F
 
 from immunis.operators import marts as M
 from immunis.operators import records as R
-from immunis.plans.lake import MODEL_TABLES, ensure_layer, read_table, replace_table
-
-
-def build_models(raw: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
-    """Write the nine model tables from ``raw``; return them read back, by name."""
-    spark = raw.sparkSession
-    for layer in ("staging", "intermediate", "marts"):
-        ensure_layer(spark, layer)
-    out: dict[str, DataFrame] = {}
-    out["stg_vaccinations"] = replace_table(R.stage(raw), "staging", "stg_vaccinations")
-    out["int_vaccinations_parsed"] = replace_table(
-        R.parse(out["stg_vaccinations"]), "intermediate", "int_vaccinations_parsed")
-    out["int_vaccinations_validated"] = replace_table(
-        R.validate(out["int_vaccinations_parsed"]), "intermediate", "int_vaccinations_validated")
-    deduped = replace_table(
-        R.deduplicate(out["int_vaccinations_validated"]), "intermediate",
-        "int_vaccinations_deduplicated")
-    out["int_vaccinations_deduplicated"] = deduped
-    out["fct_vaccination_events"] = replace_table(R.fact(deduped, as_of), "marts", "fct_vaccination_events")
-    out["dim_patient"] = replace_table(M.dim_patient(deduped, as_of), "marts", "dim_patient")
-    out["dim_site"] = replace_table(M.dim_site(deduped, as_of), "marts", "dim_site")
-    out["dim_vaccine"] = replace_table(M.dim_vaccine(deduped, as_of), "marts", "dim_vaccine")
-    out["mart_vaccination_summary"] = replace_table(
-        M.vaccination_summary(deduped, as_of), "marts", "mart_vaccination_summary")
-    return out
+from immunis.plans.lake import MODEL_TABLES, read_table, replace_table
+
+EVENTS = "int_vaccinations_deduplicated"
+SUMMARY = "mart_vaccination_summary"
+
+
+#: Every model in build order: its layer, its input (None: the raw table) and how it is made.
+_MODELS = {
+    "stg_vaccinations": ("staging", None, lambda df, as_of: R.stage(df)),
+    "int_vaccinations_parsed": ("intermediate", "stg_vaccinations", lambda df, as_of: R.parse(df)),
+    "int_vaccinations_validated": ("intermediate", "int_vaccinations_parsed", lambda df, as_of: R.validate(df)),
+    EVENTS: ("intermediate", "int_vaccinations_validated", lambda df, as_of: R.deduplicate(df)),
+    "fct_vaccination_events": ("marts", EVENTS, R.fact),
+    "dim_patient": ("marts", EVENTS, M.dim_patient),
+    "dim_site": ("marts", EVENTS, M.dim_site),
+    "dim_vaccine": ("marts", EVENTS, M.dim_vaccine),
+    SUMMARY: ("marts", EVENTS, M.vaccination_summary),
+}
+
+
+def build_models(raw: DataFrame, as_of: dt.datetime, wanted: Collection[str] | None = None) -> dict[str, DataFrame]:
+    """Write the model tables from ``raw``; return them read back, by name.
+
+    With ``wanted``, only those models are written and returned. Inputs that are
+    not wanted themselves are computed on the way, and other tables stay as they
+    are. Resolved events are also written when the summary or several models need
+    them, so that versions are resolved once.
+    """
+    names = set(_MODELS) if wanted is None else set(wanted)
+    if SUMMARY in names or sum(_MODELS[n][1] == EVENTS for n in names) > 1:
+        names.add(EVENTS)
+    models: dict[str, DataFrame] = {}
+    for name, (layer, source, make) in _MODELS.items():
+        df = make(models[source] if source else raw, as_of)
+        models[name] = replace_table(df, layer, name) if name in names else df
+    return {name: df for name, df in models.items() if name in names}
 
 
 def row_counts(tables: list[tuple[str, str, DataFrame]]) -> DataFrame:
