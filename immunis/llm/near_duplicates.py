@@ -6,7 +6,8 @@ common together. Within a list, the union of two sketches estimates their
 similarity, and pairs near or above the threshold are confirmed on the full sets.
 A set no larger than a sketch is its own sketch, so there the estimate is exact.
 
-Equal sets are folded into one class first. A document enters the lists only if enough
+Equal sets are folded into one class first, which goes by the least of its documents: by
+id, then by a hash of the text, as an id may come with several texts. A document enters the lists only if enough
 of its smallest values occur elsewhere at all, which keeps out those that merely share
 a common passage. Long lists are dealt out as pairs of blocks, so no task holds more than
 two blocks of a list. Each pair is judged in one list only, and from each list come only
@@ -36,6 +37,8 @@ COUNTED, SHARED = 16, 5
 BLOCK = 512
 #: Standard errors by which an estimate may miss the threshold and still be confirmed.
 SLACK = 4.0
+#: A document by its id and the hash of its text.
+_NODE = "struct<doc_id: long, mark: long>"
 
 
 def shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -65,11 +68,11 @@ def _sketches(documents: DataFrame, length: int) -> DataFrame:
                 rows.append((len(found), *digest, small, found[:COUNTED].astype(np.int64)))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
-            arrays = [batch["doc_id"], *(pa.array(x, kind) for x, kind in zip(columns, types, strict=True))]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "size", "left", "right", "sketch", "counted"])
+            arrays = [batch["doc_id"], batch["mark"], *(pa.array(x, kind) for x, kind in zip(columns, types, strict=True))]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "mark", "size", "left", "right", "sketch", "counted"])
 
-    schema = "doc_id long, size long, left long, right long, sketch binary, counted array<long>"
-    known = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    schema = "doc_id long, mark long, size long, left long, right long, sketch binary, counted array<long>"
+    known = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"), "text")
     return known.mapInArrow(sketch, schema)
 
 
@@ -119,9 +122,9 @@ def _estimates(sketches: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarra
     return alike, error
 
 
-def _links(group: pa.Table, least: float) -> Iterator[tuple[int, int, bool]]:
+def _links(group: pa.Table, least: float) -> Iterator[tuple[tuple[int, int], tuple[int, int], bool]]:
     """Pairs that may join documents of a list, and whether the sketches alone settle them."""
-    ids, sizes, blocks = (group[x].to_numpy() for x in ("doc_id", "size", "block"))
+    ids, marks, sizes, blocks = (group[x].to_numpy() for x in ("doc_id", "mark", "size", "block"))
     listed = np.array([x + [x[-1]] * (LISTED - len(x)) for x in group["listed"].to_pylist()])
     alike, error = _estimates([np.frombuffer(x, np.uint32) for x in group["sketch"].to_pylist()], sizes)
     first, second = np.nonzero(np.triu(alike >= least - SLACK * error - 1e-6, 1))
@@ -144,30 +147,25 @@ def _links(group: pa.Table, least: float) -> Iterator[tuple[int, int, bool]]:
         if a != b:
             if sure[at]:
                 root[max(a, b)] = min(a, b)
-            pair = sorted((int(ids[first[at]]), int(ids[second[at]])))
+            pair = sorted((int(ids[x]), int(marks[x])) for x in (first[at], second[at]))
             yield pair[0], pair[1], bool(doubt[at] == 0)
 
 
-def _candidates(sketched: DataFrame, leaders: DataFrame, least: float) -> DataFrame:
+def _candidates(sketched: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     """Possible links between the leaders of equal sets: (a, b, settled)."""
-    values = (
-        sketched.select("doc_id", "size", "left", "right", "counted")
-        .join(leaders, ["size", "left", "right"])
-        .where("doc_id = leader")
-        .select("doc_id", F.posexplode("counted").alias("place", "value"))
-    )
-    lists = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    values = classes.select("leader.*", F.posexplode("counted").alias("place", "value"))
+    lists = values.groupBy("value").agg(F.count("doc_id").alias("n")).where("n > 1")
     entries = values.join(lists, "value")
     active = (
-        entries.groupBy("doc_id")
+        entries.groupBy("doc_id", "mark")
         .agg(
             F.count("*").alias("shared"),
             F.collect_list(F.when(F.col("place") < LISTED, F.struct("value", "n"))).alias("lists"),
         )
-        .join(sketched.select("doc_id", "size", "sketch"), "doc_id")
+        .join(sketched.select("doc_id", "mark", "size", "sketch"), ["doc_id", "mark"])
         # Sets of few values are held to the same share of them.
         .where(f"shared * {COUNTED} >= LEAST(size, {COUNTED}) * {SHARED}")
-        .dropDuplicates(["doc_id"])
+        .dropDuplicates(["doc_id", "mark"])
     )
     # A list of several blocks is met as every pair of its blocks.
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
@@ -176,11 +174,11 @@ def _candidates(sketched: DataFrame, leaders: DataFrame, least: float) -> DataFr
         lambda x: F.struct(F.least(x, "block").alias("low"), F.greatest(x, "block").alias("high")),
     )
     dealt = (
-        active.select("doc_id", "size", "sketch", F.transform("lists", lambda x: x["value"]).alias("listed"), F.inline("lists"))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+        active.select("doc_id", "mark", "size", "sketch", F.transform("lists", lambda x: x["value"]).alias("listed"), F.inline("lists"))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id", "mark"), blocks).cast("int"))
         .select("*", F.inline(meetings))
         .select(
-            "doc_id", "size", "sketch", "listed", "value", "block",
+            "doc_id", "mark", "size", "sketch", "listed", "value", "block",
             (F.col("low") != F.col("high")).alias("apart"), F.xxhash64("value", "low", "high").alias("meeting"),
         )
         .repartition("meeting")
@@ -188,7 +186,7 @@ def _candidates(sketched: DataFrame, leaders: DataFrame, least: float) -> DataFr
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[int, int, bool]] = []
+        found: list[tuple[tuple[int, int], tuple[int, int], bool]] = []
         for group in sorted_groups(batches, "meeting"):
             if group.num_rows > 1:
                 found += _links(group, least)
@@ -197,12 +195,13 @@ def _candidates(sketched: DataFrame, leaders: DataFrame, least: float) -> DataFr
                 found = []
         yield _pairs(found)
 
-    return dealt.mapInArrow(compare, "a long, b long, settled boolean").distinct()
+    return dealt.mapInArrow(compare, f"a {_NODE}, b {_NODE}, settled boolean").distinct()
 
 
-def _pairs(rows: list[tuple[int, int, bool]]) -> pa.RecordBatch:
+def _pairs(rows: list[tuple[tuple[int, int], tuple[int, int], bool]]) -> pa.RecordBatch:
     columns = list(zip(*rows, strict=True)) or [[], [], []]
-    arrays = [pa.array(x, kind) for x, kind in zip(columns, (pa.int64(), pa.int64(), pa.bool_()), strict=True)]
+    node = pa.struct([("doc_id", pa.int64()), ("mark", pa.int64())])
+    arrays = [pa.array(x, kind) for x, kind in zip(columns, (node, node, pa.bool_()), strict=True)]
     return pa.RecordBatch.from_arrays(arrays, ["a", "b", "settled"])
 
 
@@ -217,27 +216,27 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, length: int, least: float
                 keep.append(common > 0 and common >= least * (len(one) + len(other) - common) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(asked, "doc_id", "left_semi").checkpoint(eager=True)
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    node = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"))
+    texts = (
+        documents.select(node.alias("node"), "text")
+        .join(asked, "node", "left_semi")
+        .dropDuplicates(["node"])
+        .checkpoint(eager=True)
+    )
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, f"a {_NODE}, b {_NODE}")
 
 
-def near_duplicates(documents: DataFrame, *, length: int = 5, least: float = 0.75) -> DataFrame:
-    """Groups of documents linked by a Jaccard similarity of ``least`` or more of their shingles.
-
-    ``documents`` has ``doc_id`` and ``text``; other columns are not read. Returns
-    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach)
-    and ``kept``, which holds for one document of each group.
-
-    Null, empty and blank texts have no shingles and are linked with nothing. A text
-    of fewer than ``length`` words is one shingle. Rows without an id are left out.
-    Rows that repeat an id are judged each by its own text.
-    """
+def _grouped(documents: DataFrame, length: int, least: float) -> DataFrame:
+    """What ``near_duplicates`` returns, with the hash of each row's text as ``mark``."""
     require_checkpoint_dir(documents.sparkSession)
     sketched = _sketches(documents, length).checkpoint(eager=True)
-    leaders = sketched.where("size > 0").groupBy("size", "left", "right").agg(F.min("doc_id").alias("leader"))
-    pairs = _candidates(sketched, leaders, least).checkpoint(eager=True)
+    classes = (
+        sketched.where("size > 0").groupBy("size", "left", "right")
+        .agg(F.min(F.struct("doc_id", "mark")).alias("leader"), F.first("counted").alias("counted"))
+    )
+    pairs = _candidates(sketched, classes, least).checkpoint(eager=True)
     links = (
         pairs.where("settled").select("a", "b")
         .unionByName(_confirmed(pairs.where("NOT settled"), documents, length, least))
@@ -248,20 +247,39 @@ def near_duplicates(documents: DataFrame, *, length: int = 5, least: float = 0.7
         F.struct(F.col("b").alias("node"), F.col("a").alias("key")),
     ))).distinct()
     joined = connected_components(members.select("node").distinct(), members)
+    own = F.struct("doc_id", "mark")
     return (
-        sketched.select("doc_id", "size", "left", "right")
-        .join(leaders, ["size", "left", "right"], "left")
+        sketched.select("doc_id", "mark", "size", "left", "right")
+        .join(classes.select("size", "left", "right", "leader"), ["size", "left", "right"], "left")
         .join(joined.toDF("leader", "component"), "leader", "left")
+        .withColumn("first", F.coalesce("component", "leader", own))
         .select(
             "doc_id",
+            "mark",
             F.col("size").alias("n_shingles"),
-            F.coalesce("component", "leader", "doc_id").alias("component_id"),
+            F.col("first.doc_id").alias("component_id"),
+            (F.col("first") == own).alias("kept"),
         )
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
 
 
-def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
+def near_duplicates(documents: DataFrame, *, length: int = 5, least: float = 0.75) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of ``least`` or more of their shingles.
+
+    ``documents`` has ``doc_id`` and ``text``; other columns are not read. Returns
+    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach)
+    and ``kept``, which holds for one document of each group.
+
+    Null, empty and blank texts have no shingles and are linked with nothing. A text
+    of fewer than ``length`` words is one shingle. Rows without an id are left out.
+    Rows that repeat an id are judged each by its own text; rows that repeat both are
+    one document.
+    """
+    return _grouped(documents, length, least).drop("mark")
+
+
+def drop_near_duplicates(documents: DataFrame, *, length: int = 5, least: float = 0.75) -> DataFrame:
     """One document of each group of near duplicates, with all its columns; documents without an id stay."""
-    extra = near_duplicates(documents, **options).where("NOT kept").select("doc_id")
-    return documents.join(extra, "doc_id", "left_anti").select(documents.columns)
+    extra = _grouped(documents, length, least).where("NOT kept").select(F.struct("doc_id", "mark").alias("extra"))
+    own = F.struct(documents["doc_id"].cast("long").alias("doc_id"), F.xxhash64(documents["text"]).alias("mark"))
+    return documents.join(extra, own == extra["extra"], "left_anti")

@@ -75,6 +75,21 @@ def test_long_list_of_near_copies(spark, monkeypatch):
     assert _found(found, "n_shingles", "component_id", "kept") == brute_force.duplicate_groups(texts)
 
 
+@pytest.mark.parametrize("n_words", [80, 3_000])
+def test_near_copies_of_repeated_rows_and_ids(spark, n_words):
+    one, other = (" ".join(random.Random(x).choices(WORDS, k=n_words)) for x in (11, 12))
+    rows = [(1, one), (1, one), (2, f"{one} end"), (5, f"{one} stop"), (5, other), (5, other), (7, f"{other} end"), (8, f"{other} end")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = near_duplicates.near_duplicates(documents).collect()
+    size = n_words - 4
+    assert sorted(map(tuple, found)) == [
+        (1, size, 1, True), (1, size, 1, True), (2, size + 1, 1, False),
+        (5, size, 5, True), (5, size, 5, True), (5, size + 1, 1, False), (7, size + 1, 5, False), (8, size + 1, 5, False),
+    ]
+    kept = near_duplicates.drop_near_duplicates(documents)
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, one), (1, one), (5, other), (5, other)])
+
+
 def test_benchmark_overlaps(spark, documents, known):
     items = [("b", " ".join(PASSAGE.split()[5:25])), ("a", "Two"), ("a", "Two"), ("c", None), ("d", ""), (None, PASSAGE)]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
