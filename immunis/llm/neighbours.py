@@ -76,13 +76,17 @@ def _matrices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _nearest(ids: np.ndarray, vectors: np.ndarray, queries: tuple[np.ndarray, np.ndarray], count: int, **forest) -> Iterator[tuple]:
     """Each query's best ``count`` rows of one part."""
-    # Of equal vectors only the first by id can be among the nearest, and one may be the query itself.
     order = np.lexsort((ids, *vectors.T))
-    fresh = np.ones(len(order), dtype=bool)
-    fresh[1:] = (vectors[order][1:] != vectors[order][:-1]).any(axis=1)
-    at = np.arange(len(order))
-    order = order[at - np.maximum.accumulate(np.where(fresh, at, 0)) <= count]
     ids, vectors = ids[order], vectors[order]
+    fresh = np.ones(len(ids), dtype=bool)
+    fresh[1:] = (vectors[1:] != vectors[:-1]).any(axis=1)
+    # Repeated rows go first, so that they take no other row's place.
+    single = fresh | np.r_[True, ids[1:] != ids[:-1]]
+    ids, vectors, fresh = ids[single], vectors[single], fresh[single]
+    # Of equal vectors only the first by id can be among the nearest, and one may be the query itself.
+    at = np.arange(len(ids))
+    use = at - np.maximum.accumulate(np.where(fresh, at, 0)) <= count
+    ids, vectors = ids[use], vectors[use]
     reach = forest.pop("reach")
     index = PrefixForest(vectors, **forest)
     enough = max(int(reach * len(ids)), 3 * forest["trees"] * count)

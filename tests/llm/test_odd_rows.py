@@ -164,6 +164,13 @@ def test_neighbours(spark):
     assert neighbours.nearest_neighbours(vectors, vectors.limit(0)).count() == 0
 
 
+def test_neighbours_behind_repeated_rows(spark):
+    rows = [(1, [1.0, 0.0]), *[(2, [1.0, 1.0])] * 6, (3, [1.0, 1.0]), *[(4, [1.0, 2.0])] * 6, (5, [1.0, 3.0]), (6, [1.0, 9.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 1"), count=4)
+    assert [tuple(x) for x in found.orderBy("rank").collect()] == [(1, 1, 2, 1.0), (1, 2, 3, 1.0), (1, 3, 4, 2.0), (1, 4, 5, 3.0)]
+
+
 def test_url_lists(spark):
     day = lambda n: dt.datetime(2025, 1, n)
     changes = spark.createDataFrame(
