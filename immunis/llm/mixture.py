@@ -113,7 +113,8 @@ def mix_sources(
             "source AS of", "block AS dealt", "mix_pass", f"CAST(ROW_NUMBER() {turn} - 1 AS INT) AS mix_block",
             f"(mix_pass - 1) * whole + SUM(tokens) {turn} - tokens / 2 AS spent", "passes * whole AS budget", "whole",
         )
-        .where("whole = 0 OR spent <= budget")
+        # Without a budget of tokens every source is passed at least once, however its passes are rounded.
+        .where(F.expr("whole = 0 OR spent <= budget") | (F.lit(tokens is None) & (F.col("mix_pass") == 1)))
         .select("of", "dealt", "mix_pass", "mix_block")
     )
     return packed.join(

@@ -154,6 +154,13 @@ def test_mixture(spark, documents):
     assert even["big"] == pytest.approx(2000, rel=0.05) and even["small"] == pytest.approx(2000, rel=0.05)
 
 
+@pytest.mark.parametrize("n_words", [22, 31, 48])
+def test_mixture_keeps_blocks_without_words(spark, n_words):
+    rows = [(0, "big", "a " * n_words), (1, "small", "a b c"), *((x, "big", None) for x in range(2, 60))]
+    mixed = mixture.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert mixed.where("mix_pass = 1").count() == len(rows)
+
+
 def test_neighbours(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 2.0]), (4, None), (5, [0.0, 0.0]), (6, [float("nan"), 1.0]),
             (7, [None, 1.0]), (8, [1.0, 2.0, 3.0]), (3, [0.0, 2.0]), (9, []), (None, [1.0, 1.0])]
