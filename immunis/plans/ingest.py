@@ -1,10 +1,9 @@
 """Loading feed files into the raw table, and the daily load-and-publish cycle.
 
-A load reads every ``.csv`` file of a folder, skips files whose name is
-already a ``_source_file`` of the raw table (unless ``reload``), and appends
-the rest in one distributed write. The names already loaded are a small,
-file-level table; it is checkpointed before the append so the per-file
-report sees the table as it was before this load.
+A load reads every ``.csv`` file of a folder, skips files that the record of
+loaded files names (unless ``reload``), and appends the rest in one distributed
+write. A load that was stopped can simply be run again: lines that it had
+appended are left out, and a failed first load leaves an empty table.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from immunis import schema as S
 from immunis.functions.time import wallclock
-from immunis.plans import lake
+from immunis.plans import lake, loads
 from immunis.plans.publish import build_models, published_counts
 from immunis.plans.session import apply_recommended, require_checkpoint_dir
 from immunis.sources import feed
@@ -54,34 +53,30 @@ def load_feed(spark: SparkSession, source: str | list[str], loaded_at: dt.dateti
     require_checkpoint_dir(spark)
     layer, table = raw_table
     files = _files(spark, source, glob)
+    nothing = spark.createDataFrame([], "file_name string, records long")
+    known, stopped = nothing.select("file_name"), None
     if lake.register_existing(spark, layer, table) and not reload:
-        # Only the names are read, and each scan task passes on every name once.
-        known = (
-            lake.read_table(spark, layer, table)
-            .select(F.col("_source_file").alias("file_name"))
-            .distinct()
-            .join(files, "file_name", "left_semi")
-            .checkpoint(eager=True)
-        )
-    else:
-        known = spark.createDataFrame([], "file_name string")
+        held = loads.loaded_files(spark, raw_table).join(files, "file_name", "left_semi").checkpoint(eager=True)
+        known = held.filter(F.size("interrupted") == 0).select("file_name")
+        stopped = held.filter(F.size("interrupted") > 0)
     new_files = files.join(known, "file_name", "left_anti")
     if new_files.isEmpty():
-        appended_counts = spark.createDataFrame([], "file_name string, records long")
+        appended_counts = nothing
     else:
-        records = feed.read_feed(spark, source, glob).join(
-            new_files.withColumnRenamed("file_name", "_source_file"), "_source_file", "left_semi"
-        )
-        rows = _as_raw(records, loaded_at)
-        lake.append_table(rows, layer, table)
         appended_counts = (
-            lake.read_table(spark, layer, table)
-            .filter(F.col("_loaded_at") == wallclock(loaded_at))
-            .join(new_files.withColumnRenamed("file_name", "_source_file"), "_source_file", "left_semi")
-            .groupBy(F.col("_source_file").alias("file_name"))
-            .agg(F.count(F.lit(1)).alias("records"))
-            .checkpoint(eager=True)
+            feed.record_counts(spark, source, glob).join(new_files, "file_name", "left_semi")
+            .filter("records > 0").checkpoint(eager=True)
         )
+        rows = _as_raw(feed.read_feed(spark, source, glob).join(
+            new_files.withColumnRenamed("file_name", "_source_file"), "_source_file", "left_semi"), loaded_at)
+        if not lake.table_exists(spark, layer, table):
+            lake.replace_table(spark.createDataFrame([], S.RAW_SCHEMA), layer, table)
+        there = None if stopped is None else loads.rows_already_there(stopped, raw_table)
+        if there is not None:
+            rows = rows.join(there, ["_source_file", "_line_no"], "left_anti").select(rows.columns)
+        load = loads.start(appended_counts, loaded_at, raw_table)
+        lake.append_table(rows, layer, table)
+        loads.finish(load, appended_counts, loaded_at, raw_table)
         log.info("appended %d records to %s.%s",
                  total_records(appended_counts).first()[0], layer, table)
     status = (

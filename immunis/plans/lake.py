@@ -117,6 +117,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to this folder has ended well."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def location(spark: SparkSession, layer: str, table: str) -> str:
+    """Folder that ``layer.table`` is read from and appended to."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table_name(layer, table)}")
+    return described.where("col_name = 'Location'").first()["data_type"]
+
+
 def _newest_build(spark: SparkSession, path: str) -> str | None:
     """The last complete build under a table's folder."""
     jvm = spark.sparkContext._jvm
@@ -130,13 +141,14 @@ def _newest_build(spark: SparkSession, path: str) -> str | None:
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table's folder itself holds files or partitions; folders of builds do not count."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return False
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return any("=" in n or not n.startswith(("_", ".")) for n in names)
+    found = [(s.isFile(), s.getPath().getName()) for s in fs.listStatus(p)]
+    return any("=" in name or is_file and not name.startswith(("_", ".")) for is_file, name in found)
 
 
 def register_existing(spark: SparkSession, layer: str, table: str, partitioned: bool = False) -> bool:

@@ -171,6 +171,17 @@ def read_feed(spark: SparkSession, folder: str | list[str], glob: str = "*.csv")
     return bind(lines(spark, folder, glob))
 
 
+def record_counts(spark: SparkSession, source: str | list[str], glob: str = "*.csv") -> DataFrame:
+    """How many records ``read_feed`` gives for each file with any line: its lines that are not blank, less the header."""
+    paths = [glob_escape(p) for p in source] if isinstance(source, list) else source
+    filled = F.count_if(~F.col("value").rlike(BLANK_LINE))
+    return (
+        spark.read.format("text").option("pathGlobFilter", glob).load(paths)
+        .groupBy(decode_name(F.col("_metadata.file_name")).alias("file_name"))
+        .agg(F.greatest(filled - 1, F.lit(0)).cast("bigint").alias("records"))
+    )
+
+
 def file_manifest(spark: SparkSession, folder: str | list[str], received_at) -> DataFrame:
     """Name, byte size, SHA-256 of the bytes and message id of every file.
 

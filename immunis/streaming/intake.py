@@ -24,7 +24,7 @@ from immunis import schema as S
 from immunis.functions.time import wallclock
 from immunis.operators import marts as M
 from immunis.operators import records as R
-from immunis.plans import incremental, lake
+from immunis.plans import incremental, lake, loads
 from immunis.plans.ingest import load_feed
 from immunis.plans.session import apply_recommended
 from immunis.sources import feed
@@ -103,20 +103,30 @@ def _new_names(spark: SparkSession, paths: list[str], table: tuple[str, str], co
     return [p for n, p in names.items() if n not in seen]
 
 
-def _move(spark: SparkSession, path: str, target_dir: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(path)
-    fs = src.getFileSystem(conf)
-    dst_dir = jvm.org.apache.hadoop.fs.Path(target_dir)
-    fs.mkdirs(dst_dir)
-    fs.rename(src, jvm.org.apache.hadoop.fs.Path(dst_dir, src.getName()))
+def _place(spark: SparkSession, path: str, archive_dir: str) -> str:
+    """Where an arrived file is now: a replayed batch may find it in the archive already."""
+    archived = f"{archive_dir.rstrip('/')}/{path.rstrip('/').rsplit('/', 1)[-1]}"
+    return archived if not lake.path_exists(spark, path) and lake.path_exists(spark, archived) else path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _archive(spark: SparkSession, path: str, archive_dir: str) -> str | None:
+    """Move a file into the archive folder; return what went wrong, or None."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    source = jvm.org.apache.hadoop.fs.Path(path)
+    folder = jvm.org.apache.hadoop.fs.Path(archive_dir)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    target = jvm.org.apache.hadoop.fs.Path(folder, source.getName())
+    if fs.makeQualified(source).equals(fs.makeQualified(target)):
+        return None
+    try:
+        fs.mkdirs(folder)
+        if fs.exists(target):
+            return f"{target} exists already; the file stays in {path}"
+        if not fs.rename(source, target):
+            return f"the file could not be moved from {path} to {target}"
+    except Exception as err:
+        return f"the file could not be moved from {path} to {target}: {err}"
+    return None
 
 
 COUNTS_SCHEMA = (
@@ -145,21 +155,17 @@ def _manifest(spark: SparkSession, paths: list[str], taken_at: dt.datetime) -> t
 
 def audit_and_archive(archive_dir: str, raw_table: tuple[str, str] = lake.RAW_TABLE,
                       audit_table: tuple[str, str] = AUDIT_TABLE) -> BatchHandler:
-    """Batch handler: load each file, record its outcome, archive the successes.
+    """Batch handler: load each file, move it to the archive, record its outcome.
 
     The batch is loaded in one job; if that fails, files are retried one by
-    one so a bad file is recorded as an error and the others still load.
+    one so a bad file is recorded as an error and the others still load. A file
+    that cannot be moved is recorded as an error too; its records stay loaded.
+    A batch that stopped before its outcomes were recorded is worked through
+    again; files that it had moved are then read from the archive.
     """
 
     def handle(spark: SparkSession, paths: list[str], taken_at: dt.datetime) -> None:
-        pending = _new_names(spark, paths, audit_table, "filename")
-        replayed = sorted(set(paths) - set(pending))
-        if replayed:
-            named = spark.createDataFrame([(x.rstrip("/").rsplit("/", 1)[-1], x) for x in replayed], "filename string, path string")
-            audited = lake.read_table(spark, *audit_table).where("event = 'archive'")
-            for row in named.join(audited, "filename", "left_semi").collect():
-                if _exists(spark, row["path"]):
-                    _move(spark, row["path"], archive_dir)
+        pending = [_place(spark, p, archive_dir) for p in _new_names(spark, paths, audit_table, "filename")]
         if not pending:
             return
         manifest, failed = _manifest(spark, pending, taken_at)
@@ -173,6 +179,10 @@ def audit_and_archive(archive_dir: str, raw_table: tuple[str, str] = lake.RAW_TA
                     load_feed(spark, [p], taken_at, raw_table).count()
                 except Exception as err:
                     failed[p.rstrip("/").rsplit("/", 1)[-1]] = f"{type(err).__name__}: {err}"
+        for p in pending:
+            name = p.rstrip("/").rsplit("/", 1)[-1]
+            if name not in failed and (problem := _archive(spark, p, archive_dir)):
+                failed[name] = problem
         errors = spark.createDataFrame(list(failed.items()) or [], "filename string, _error string")
         events = manifest.join(errors, "filename", "left").select(
             "filename",
@@ -181,9 +191,6 @@ def audit_and_archive(archive_dir: str, raw_table: tuple[str, str] = lake.RAW_TA
             F.col("_error").alias("error"),
         )
         lake.append_table(events, *audit_table)
-        for p in pending:
-            if p.rstrip("/").rsplit("/", 1)[-1] not in failed:
-                _move(spark, p, archive_dir)
 
     return handle
 
@@ -226,6 +233,11 @@ def _live_by_day(raw: DataFrame) -> DataFrame:
         *[c for c in M.SITE_DATE_GRAIN if c != _DAY], F.to_date("vaccination_datetime").alias(_DAY))
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Few files for each day, while a day with very many rows is still written by several tasks."""
+    return rows.hint("rebalance", _DAY)
+
+
 def _write_days(summary: DataFrame, table: tuple[str, str]) -> None:
     """Replace the days that ``summary`` holds and leave the others."""
     spark = summary.sparkSession
@@ -233,7 +245,7 @@ def _write_days(summary: DataFrame, table: tuple[str, str]) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         columns = lake.read_table(spark, *table).columns
-        summary.select(*columns).repartition(_DAY).write.insertInto(".".join(table), overwrite=True)
+        _by_day(summary.select(*columns)).write.insertInto(".".join(table), overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -241,8 +253,8 @@ def _write_days(summary: DataFrame, table: tuple[str, str]) -> None:
 def start_site_day_summary(raw: DataFrame, summary_table: tuple[str, str] = SITE_DAY_TABLE,
                            winners_table: tuple[str, str] = SITE_DAY_WINNERS) -> None:
     """Initial state: the winners by day, with the few columns the summary needs, and the summary."""
-    winners = lake.replace_table(R.winning(_live_by_day(raw)).repartition(_DAY), *winners_table, partition_by=(_DAY,))
-    lake.replace_table(_site_day(winners).repartition(_DAY), *summary_table, partition_by=(_DAY,))
+    winners = lake.replace_table(_by_day(R.winning(_live_by_day(raw))), *winners_table, partition_by=(_DAY,))
+    lake.replace_table(_by_day(_site_day(winners)), *summary_table, partition_by=(_DAY,))
 
 
 def keep_site_day_summary(raw_table: tuple[str, str] = lake.RAW_TABLE,
@@ -253,14 +265,16 @@ def keep_site_day_summary(raw_table: tuple[str, str] = lake.RAW_TABLE,
     A late version moves its event from its old day's group to its new one. The
     days to refresh are those of every version that ever won for an event of
     the batch; merges keep them all. So a batch that stopped after any step can
-    be replayed: its rows are found by file name, whether or not they were
-    loaded before, and the same days are counted again from the winners.
+    be replayed: its rows are found by file name and load time, whether or not
+    they were loaded before, and the same days are counted again from the winners.
     """
 
     def handle(spark: SparkSession, paths: list[str], taken_at: dt.datetime) -> None:
         load_feed(spark, paths, taken_at, raw_table).count()
         names = [p.rstrip("/").rsplit("/", 1)[-1] for p in paths]
-        arrived = lake.read_table(spark, *raw_table).filter(F.col("_source_file").isin(names))
+        times = [wallclock(t) for t in loads.load_times(spark, names, raw_table)]
+        arrived = lake.read_table(spark, *raw_table).filter(
+            F.col("_source_file").isin(names) & F.col("_loaded_at").isin(times))
         versions = _live_by_day(arrived).checkpoint(eager=True)
         incremental.add_winners(versions, winners_table)
         touched = incremental.versions(spark, winners_table).join(versions.select("unique_id"), "unique_id", "left_semi")
