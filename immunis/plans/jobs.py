@@ -373,9 +373,17 @@ SAMPLE_QUERY = (
 
 def adhoc_sql(spark: SparkSession, data_dir: str, query: str = SAMPLE_QUERY,
               as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Publish the models that a SQL query names (all, if it names none), then run it."""
-    named = [table for _, table in lake.MODEL_TABLES if table in (query or "").lower()]
-    build_models(_raw(spark, data_dir), as_of, named or None)
+    """Publish the raw and model tables that a SQL query names (all models, if it names none), then run it.
+
+    An empty query is refused before anything is built.
+    """
+    text = EX.require_query(query).lower()
+    raw = _raw(spark, data_dir)
+    if lake.RAW_TABLE[1] in text:
+        lake.replace_table(raw, *lake.RAW_TABLE)
+    named = [table for _, table in lake.MODEL_TABLES if table in text]
+    if named or lake.RAW_TABLE[1] not in text:
+        build_models(raw, as_of, named or None)
     return EX.adhoc_sql(spark, query)
 
 

@@ -13,8 +13,11 @@ gathered into one task, and nothing but file names passes through the driver.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -182,13 +185,74 @@ def record_counts(spark: SparkSession, source: str | list[str], glob: str = "*.c
     )
 
 
-def file_manifest(spark: SparkSession, folder: str | list[str], received_at) -> DataFrame:
-    """Name, byte size, SHA-256 of the bytes and message id of every file.
+#: Files of more bytes are hashed line by line instead of being held in memory whole.
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
+
+#: File name endings that make Spark unpack a file while reading it as text, so its own bytes are not seen.
+_PACKED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
+
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
+
+def _hash_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each file from its lines, which arrive file by file and in order.
+
+    Readers drop a leading byte-order mark, and lines do not tell whether the last
+    one was ended. The file's size settles both, once all lines have been seen.
+    """
+    name, size, seen, plain, marked = None, 0, 0, None, None
+
+    def result() -> pa.RecordBatch:
+        missing = size - seen
+        if missing not in (0, 1, 3, 4):
+            raise OSError(f"{name} has {size} bytes, but {seen} were read; did it change meanwhile?")
+        chosen = marked if missing >= 3 else plain
+        if missing in (1, 4):
+            chosen.update(b"\n")
+        return pa.RecordBatch.from_pydict({"file_name": [name], "size": [size], "checksum": [chosen.hexdigest()]})
+
+    for batch in batches:
+        for next_name, next_size, line in zip(*(batch.column(c).to_pylist() for c in ("file_name", "size", "line"))):
+            if next_name != name:
+                if name is not None:
+                    yield result()
+                name, size, seen = next_name, next_size, 0
+                plain, marked = hashlib.sha256(), hashlib.sha256(_BYTE_ORDER_MARK)
+            else:
+                line = b"\n" + line
+            seen += len(line)
+            plain.update(line)
+            marked.update(line)
+    if name is not None:
+        yield result()
+
+
+def _large_checksums(spark: SparkSession, source: str | list[str], above: int) -> DataFrame:
+    """Size and SHA-256 of files with more than ``above`` bytes: one task a file, holding a few lines at a time."""
+    size = F.col("_metadata.file_size")
+    lines = (
+        spark.read.format("text").option("lineSep", "\n").load(source)
+        .where((size > above) & ~F.col("_metadata.file_name").rlike(_PACKED))
+        .select(decode_name(F.col("_metadata.file_name")).alias("file_name"), size.alias("size"),
+                F.col("value").cast("binary").alias("line"), F.col("_metadata.file_block_start").alias("_block"),
+                F.monotonically_increasing_id().alias("_place"))
+    )
+    return (
+        lines.repartition("file_name").sortWithinPartitions("file_name", "_block", "_place")
+        .select("file_name", "size", "line")
+        .mapInArrow(_hash_in_order, "file_name string, size long, checksum string")
+    )
+
+
+def file_manifest(spark: SparkSession, folder: str | list[str], received_at,
+                  whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Name, byte size, SHA-256 of the bytes and message id of every file, whatever its size.
 
     The message id is the first 16 hex digits of SHA-256 over the name
     followed by the receipt time in ISO form (``YYYY-MM-DDThh:mm:ss`` plus
     ``.ffffff`` when there are microseconds). Zero-byte files, which scans
     skip, come back from the listing with size 0 and the empty checksum.
+    Packed files (such as ``.gz``) must stay below 2 GB.
     """
     if isinstance(folder, list):
         names = sorted({p.rstrip("/").rsplit("/", 1)[-1] for p in folder})
@@ -197,13 +261,16 @@ def file_manifest(spark: SparkSession, folder: str | list[str], received_at) ->
     else:
         listing = list_files(spark, folder, glob=None)
         source = folder
-    content = spark.read.format("binaryFile").load(source).select(
+    files = spark.read.format("binaryFile")
+    small = files.load(source).where(F.col("length") <= whole_file_bytes)
+    packed = files.load(source).where((F.col("length") > whole_file_bytes) & F.col("path").rlike(_PACKED))
+    content = small.unionByName(packed).select(
         F.regexp_extract("path", r"([^/]*)\z", 1).alias("file_name"),
         F.col("length").alias("size"),
         F.sha2("content", 256).alias("checksum"),
     )
     empty_sha = F.sha2(F.lit("").cast("binary"), 256)
-    joined = listing.join(content, "file_name", "left")
+    joined = listing.join(content.unionByName(_large_checksums(spark, source, whole_file_bytes)), "file_name", "left")
     return joined.select(
         F.col("file_name").alias("filename"),
         F.coalesce("size", F.lit(0).cast("bigint")).alias("size"),

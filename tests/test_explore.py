@@ -53,3 +53,17 @@ def test_row_counts_hide_empty_tables(published):
     assert shown == [("staging", "raw_vaccinations")]
     every = [(r.layer, r.table_name, r.row_count) for r in EX.table_row_counts(listed, False).collect()]
     assert every[0] == ("marts", "empty_one", 0)
+
+
+def test_an_empty_query_builds_nothing(spark, sf0001, monkeypatch):
+    def build(*args):
+        raise AssertionError("nothing may be built")
+
+    monkeypatch.setattr(jobs, "build_models", build)
+    with pytest.raises(ValueError, match="empty query"):
+        jobs.adhoc_sql(spark, sf0001, "  ")
+
+
+def test_sql_over_the_raw_table(spark, sf0001):
+    rows = jobs.adhoc_sql(spark, sf0001, "SELECT count(*) AS n FROM staging.raw_vaccinations").first().n
+    assert rows == jobs.stage_records(spark, sf0001).count()

@@ -177,3 +177,53 @@ def test_export_round_trip(spark, sf0001):
 
     assert text(clean).exceptAll(text(back)).count() == 0
     assert sum(r.records for r in report.collect()) == fact.count()
+
+
+def test_many_tasks_write_one_file_in_order(spark, sf0001):
+    from immunis.sources import tables
+    fact = R.fact(R.deduplicate(R.validate(R.parse(R.stage(tables.vacc_raw(spark, sf0001))))),
+                  dt.datetime(2024, 5, 1))
+    top = tempfile.mkdtemp(prefix="export-")
+    pieces = {}
+
+    def join(parts, target):
+        pieces[os.path.basename(target)] = len(parts)
+        with open(target.removeprefix("file:"), "wb") as out:
+            for part in parts:
+                with open(part.removeprefix("file:"), "rb") as fh:
+                    out.write(fh.read())
+
+    when = dt.datetime(2024, 5, 1)
+    export.write_feed(fact, os.path.join(top, "one"), "ORG1", when)
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        export.write_feed(fact, os.path.join(top, "many"), "ORG1", when, join=join)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    assert sum(pieces.values()) > len(pieces)
+    for name in pieces:
+        with open(os.path.join(top, "one", name), "rb") as a, open(os.path.join(top, "many", name), "rb") as b:
+            assert a.read() == b.read()
+
+
+def test_large_files_are_hashed_without_being_held_whole(spark, folder):
+    bodies = {
+        "ended.csv": b"a|b\r\n" + b"1|2\r\n" * 5000,
+        "open.csv": b"x\n" * 5000 + b"last",
+        "marked +1.csv": b"\xef\xbb\xbfa\n\n\n" + b"\xff\xfe|\n" * 5000,
+        "marked_open.csv": b"\xef\xbb\xbf" + b"y\n" * 5000 + b"z",
+        "small.csv": b"s",
+        "none.csv": b"",
+    }
+    for name, body in bodies.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(body)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = feed.file_manifest(spark, folder, dt.datetime(2024, 1, 1), whole_file_bytes=1000).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert {r.filename: (r.size, r.checksum) for r in rows} == {
+        name: (len(body), hashlib.sha256(body).hexdigest()) for name, body in bodies.items()}
