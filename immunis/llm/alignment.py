@@ -104,7 +104,8 @@ class Aligner:
         counts = [np.fromiter(map(len, x), np.int64, len(x)) for x in (a, b)]
         ends = [np.cumsum(lengths[x]) for lengths, x in zip(self.lengths, tokens, strict=True)]
         starts = [end - lengths[x] for end, lengths, x in zip(ends, self.lengths, tokens, strict=True)]
-        cuts = np.intersect1d(*ends)
+        at = np.searchsorted(ends[1], ends[0])
+        cuts = ends[0][np.r_[ends[1], -1][at] == ends[0]]
         group = [np.searchsorted(cuts, x) for x in ends]
 
         low, high = np.searchsorted(ends[1], starts[0], "right"), np.searchsorted(starts[1], ends[0])

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immunis.llm import decontaminate, mixture, near_duplicates, neighbours, quality, repeats, shards, tokens, toxicity
+from immunis.llm import (
+    alignment, decontaminate, hard_negatives, mixture, near_duplicates, neighbours, quality, repeats, secrets, shards, tokens, toxicity,
+)
 from immunis.llm.labelled import fold, labelled_sample
 
 #: Labelled documents that each classifier is fitted on at most, and their length at most.
@@ -93,3 +95,32 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors to every hundredth one."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document: how many of each kind patterns find, and all spans, those found by format included."""
+    documents = _table(spark, folder, "documents")
+    scanned = secrets.scan_secrets(documents, secrets.Formats.fit(secrets.labelled_credentials(documents)))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("spans", lambda x: x["score"].isNull())
+    return scanned.select("doc_id", *map(number, secrets.KINDS), F.sha2(listed(known), 256).alias("base_sha256"),
+                          listed(F.col("spans")).alias("spans"))
+
+
+def hard_negative_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh vector counts under the next of the ten labels."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies in the folder that TOKENIZER_DIR names lie on each other in each document."""
+    vocabulary, model = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align_tokens(_table(spark, folder, "documents"), vocabulary, model)
