@@ -4,7 +4,8 @@ One hash function orders all shingles; a document's sketch is its k smallest
 values. Inverted lists of the very smallest values bring documents with much in
 common together. Within a list, the union of two sketches estimates their
 similarity, and pairs near or above the threshold are confirmed on the full sets.
-A set no larger than a sketch is its own sketch, so there the estimate is exact.
+A set no larger than a sketch is its own sketch. There the estimate settles the link,
+unless the threshold is so near that a few values mistaken for equal would decide.
 
 Equal sets are folded into one class first, which goes by the least of its documents: by
 id, then by a hash of the text, as an id may come with several texts. A document enters the lists only if enough
@@ -31,12 +32,15 @@ from immunis.plans.session import require_checkpoint_dir
 #: similarity s share none of the latter with a chance of about (1 - s) ** LISTED.
 SKETCH, LISTED = 512, 8
 #: Of a document's so many smallest values, this many must occur elsewhere. Of sets that are
-#: three quarters alike, about one in 25,000 falls short.
-COUNTED, SHARED = 16, 5
+#: three quarters alike, fewer than one in a million falls short.
+COUNTED, SHARED = 16, 3
 #: Documents of one list that are compared with one another at a time.
 BLOCK = 512
 #: Standard errors by which an estimate may miss the threshold and still be confirmed.
 SLACK = 4.0
+#: Sketches hold half of each hash, so different values may look equal. A link is settled without the full sets
+#: only if it would still hold with this many fewer common values; more are as unlikely as two equal whole hashes.
+FALSELY_COMMON = 3
 #: A document by its id and the hash of its text.
 _NODE = "struct<doc_id: long, mark: long>"
 
@@ -95,8 +99,9 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         yield pa.Table.from_batches(pending)
 
 
-def _estimates(sketches: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Similarity of all pairs as their united sketches tell it, and its standard error at most."""
+def _estimates(sketches: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Similarity of all pairs as their united sketches tell it, its standard error at most, and what it is at the least
+    if some values only look equal."""
     count = len(sketches)
     values, at = np.unique(np.concatenate(sketches), return_inverse=True)
     owners = np.repeat(np.arange(count), [len(x) for x in sketches])
@@ -116,17 +121,19 @@ def _estimates(sketches: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarra
     counts = np.stack([np.searchsorted(x, np.minimum(reach, x[-1]), side="right") for x in sketches])
     union = np.maximum(counts + counts.T - common, 1)
     alike = common / union
+    fewer = np.maximum(common - FALSELY_COMMON, 0)
+    certain = fewer / (union + common - fewer)
     # The sample is drawn without replacement from the united sets.
     share = np.minimum(union * (1 + alike) / (sizes[:, None] + sizes[None]), 1)
     error = np.where(whole[:, None] & whole[None], 0, 0.5 * np.sqrt((1 - share) / union) + 0.5 / union)
-    return alike, error
+    return alike, error, certain
 
 
 def _links(group: pa.Table, least: float) -> Iterator[tuple[tuple[int, int], tuple[int, int], bool]]:
     """Pairs that may join documents of a list, and whether the sketches alone settle them."""
     ids, marks, sizes, blocks = (group[x].to_numpy() for x in ("doc_id", "mark", "size", "block"))
     listed = np.array([x + [x[-1]] * (LISTED - len(x)) for x in group["listed"].to_pylist()])
-    alike, error = _estimates([np.frombuffer(x, np.uint32) for x in group["sketch"].to_pylist()], sizes)
+    alike, error, certain = _estimates([np.frombuffer(x, np.uint32) for x in group["sketch"].to_pylist()], sizes)
     first, second = np.nonzero(np.triu(alike >= least - SLACK * error - 1e-6, 1))
     # A pair is judged in the list of the least value that both have, and where its blocks meet.
     equal = listed[first][:, :, None] == listed[second][:, None]
@@ -141,14 +148,14 @@ def _links(group: pa.Table, least: float) -> Iterator[tuple[tuple[int, int], tup
         return at
 
     value, doubt = alike[first, second], error[first, second]
-    sure = value >= least + SLACK * doubt - 1e-6
+    sure = certain[first, second] >= least + SLACK * doubt
     for at in np.lexsort((-value, ~sure)).tolist():  # likeliest links first
         a, b = find(first[at]), find(second[at])
         if a != b:
             if sure[at]:
                 root[max(a, b)] = min(a, b)
             pair = sorted((int(ids[x]), int(marks[x])) for x in (first[at], second[at]))
-            yield pair[0], pair[1], bool(doubt[at] == 0)
+            yield pair[0], pair[1], bool(sure[at] and doubt[at] == 0)
 
 
 def _candidates(sketched: DataFrame, classes: DataFrame, least: float) -> DataFrame:
