@@ -170,9 +170,11 @@ def benchmark_overlaps(
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, *, least_share: float = 0.0, **options) -> DataFrame:
     """Documents without those in which more than ``least_share`` of the words lie in benchmark windows.
 
-    All columns of ``documents`` are kept, and documents without an id stay.
+    All columns of ``documents`` are kept. Each row is judged by its own text, also
+    where several rows share an id or have none.
     """
-    leaks = benchmark_overlaps(documents, benchmark, **options).where(
+    row = F.xxhash64(documents["doc_id"], documents["text"])
+    leaks = benchmark_overlaps(documents.select(row.alias("doc_id"), "text"), benchmark, **options).where(
         (F.col("n_hit") > 0) & (F.col("n_hit") > least_share * F.col("n_words"))
-    )
-    return documents.join(leaks.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    ).select(F.col("doc_id").alias("leak"))
+    return documents.join(leaks, row == leaks["leak"], "left_anti").select(documents.columns)

@@ -118,5 +118,5 @@ def mix_sources(
         .select("of", "dealt", "mix_pass", "mix_block")
     )
     return packed.join(
-        schedule, F.col("source").eqNullSafe(F.col("of")) & (block == F.col("dealt"))
-    ).select(*(packed[x] for x in packed.columns), "mix_pass", "mix_block")
+        schedule, packed["source"].eqNullSafe(schedule["of"]) & (block == schedule["dealt"])
+    ).select(*(packed[x] for x in packed.columns), schedule["mix_pass"], schedule["mix_block"])
