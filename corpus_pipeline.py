@@ -7,6 +7,7 @@ documents with their columns unchanged; the last returns their places in shards.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from immunis.llm import jobs
 from immunis.llm.decontaminate import remove_contaminated
@@ -18,9 +19,11 @@ from immunis.plans.session import scratch_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality network does not reject."""
-    rejected = score_quality(docs, jobs.quality_model(spark, docs, sf_dir)).where(f"score < {jobs.GOOD}")
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents that the quality network does not reject; rows that share an id are judged each by its own text."""
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    scored = score_quality(docs.select(row.alias("doc_id"), "text"), jobs.quality_model(spark, docs, sf_dir))
+    rejected = scored.where(f"score < {jobs.GOOD}").select(F.col("doc_id").alias("rejected"))
+    return docs.join(rejected, row == rejected["rejected"], "left_anti").select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
