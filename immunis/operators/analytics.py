@@ -269,6 +269,66 @@ def dose_course_gaps(fact: DataFrame, intervals: DataFrame) -> DataFrame:
     )
 
 
+def double_vaccinations(fact: DataFrame, within_days: int = 14) -> DataFrame:
+    """Vaccinations whose patient had the same product at most ``within_days`` days before, under another event id.
+
+    They are double entries or doses given twice. Vaccinations are placed in
+    order per patient and product; for the few that follow closely, the earlier
+    ones are those before their place less the ones of days too long ago, which
+    come from counts per day. So no two records are ever compared as a pair.
+    """
+    key = ["nhs_number", "vaccine_product_code"]
+    rows = _traceable(fact).filter(~is_blank(F.col("vaccine_product_code"))).select(
+        "vaccination_event_id", *key, "site_code", "vaccination_datetime",
+        F.struct(F.to_date("vaccination_datetime").alias("day"), "vaccination_event_id", "site_code").alias("_own"))
+    placed = positions_within_groups(rows, key, ["vaccination_datetime", "vaccination_event_id"], carry="_own")
+    gap = F.date_diff(F.col("_own.day"), F.col("_previous.day"))
+    close = placed.filter(gap <= within_days).select(
+        "vaccination_event_id", *key, "site_code", "_position", F.col("_own.day").alias("_day"), "_previous",
+        gap.alias("days_since_previous"))
+    before = Window.partitionBy(*key).orderBy(F.unix_date("_day")).rangeBetween(Window.unboundedPreceding, -within_days - 1)
+    long_ago = (
+        rows.select(*key, F.col("_own.day").alias("_day")).groupBy(*key, "_day").agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_long_ago", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
+    )
+    return close.join(long_ago, [*key, "_day"]).select(
+        "vaccination_event_id", *key, "site_code", F.col("_previous.vaccination_event_id").alias("previous_event_id"),
+        F.col("_previous.site_code").alias("previous_site_code"), "days_since_previous",
+        (F.col("_position") - 1 - F.col("_long_ago")).alias("earlier_count"))
+
+
+def second_dose_waiting_curve(fact: DataFrame) -> DataFrame:
+    """How many patients still wait for the second vaccination of a course after so many days.
+
+    A wait lasts from the first to the second vaccination. One without a second is
+    cut off on the last day of the data: it counts as waiting up to then, so courses
+    that began lately do not look like refusals. Each day's share of waits that end
+    is taken among those known to have lasted that long, and the shares are multiplied
+    (the Kaplan-Meier estimate).
+    """
+    places = _courses(fact).select(
+        "nhs_number", "indication_code", "course_position", "days_since_previous",
+        F.to_date("vaccination_datetime").alias("_day"))
+    last_day = places.agg(F.max("_day")).first()[0]
+    waits = (
+        places.filter("course_position <= 2").groupBy("nhs_number", "indication_code")
+        .agg(F.min("_day").alias("_start"),
+             F.max(F.when(F.col("course_position") == 2, F.col("days_since_previous"))).alias("_waited"))
+        .select("indication_code", F.col("_waited").isNotNull().alias("_ended"),
+                F.coalesce("_waited", F.date_diff(F.lit(last_day), "_start")).alias("days"))
+    )
+    longer = Window.partitionBy("indication_code").orderBy(F.col("days").desc())
+    so_far = Window.partitionBy("indication_code").orderBy("days")
+    return (
+        waits.groupBy("indication_code", "days")
+        .agg(F.count(F.lit(1)).alias("_waits"), F.count_if("_ended").cast("bigint").alias("second_doses"))
+        .withColumn("at_risk", F.sum("_waits").over(longer))
+        .filter("second_doses > 0")
+        .withColumn("still_waiting_share", F.product(1 - F.col("second_doses") / F.col("at_risk")).over(so_far))
+        .select("indication_code", "days", "at_risk", "second_doses", "still_waiting_share")
+    )
+
+
 def _completed_years(born: F.Column, on: F.Column) -> F.Column:
     """Age in completed years; who was born on 29 February completes one on 1 March in common years."""
     before_birthday = F.struct(F.month(on), F.day(on)) < F.struct(F.month(born), F.day(born))

@@ -38,3 +38,16 @@ UNPROCESSED_FILES_SQL = _EVENTS + (
     "LEFT JOIN facts c ON c.filename = f.file_name "
     "WHERE f.file_name NOT IN (SELECT _source_file FROM vacc_raw WHERE _source_file IS NOT NULL)"
 )
+
+OVERDUE_FEEDS_SQL = _EVENTS + (
+    ", names AS (SELECT split_part(filename, '_Vaccinations_v5_', 1) AS vaccine_type, "
+    "substr(filename, strpos(filename, '_Vaccinations_v5_') + 17) AS rest, TRY_CAST(received_at AS TIMESTAMP) AS received_at "
+    "FROM events WHERE contains(filename, '_Vaccinations_v5_')), "
+    "arrivals AS (SELECT DISTINCT vaccine_type, split_part(rest, '_', 1) AS org_code, received_at FROM names "
+    "WHERE contains(rest, '_') AND received_at IS NOT NULL), "
+    "gaps AS (SELECT *, received_at + INTERVAL 240 HOUR AS overdue_since, "
+    "lead(received_at) OVER (PARTITION BY vaccine_type, org_code ORDER BY received_at) AS resumed_at FROM arrivals) "
+    "SELECT g.org_code, vaccine_type, received_at AS last_received_at, overdue_since, resumed_at, supplier_name "
+    "FROM gaps g LEFT JOIN supplier_orgs s ON g.org_code = s.org_code "
+    "WHERE (resumed_at IS NULL OR resumed_at > overdue_since) AND overdue_since < (SELECT max(received_at) FROM arrivals)"
+)

@@ -22,9 +22,12 @@ from immunis.operators import keys as KEYS
 from immunis.operators import linkage as LK
 from immunis.operators import marts as M
 from immunis.operators import quality as Q
+from immunis.operators import reach as RE
 from immunis.operators import records as R
 from immunis.operators import scorecards as SC
+from immunis.operators import shifts as SH
 from immunis.operators import suppliers as SU
+from immunis.plans import compare_builds as CB
 from immunis.plans import explore as EX
 from immunis.plans import incremental as INC
 from immunis.plans import lake
@@ -290,6 +293,27 @@ def dose_course_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.dose_course_gaps(_fact(spark, data_dir, DEFAULT_AS_OF), tables.dose_intervals(spark, data_dir))
 
 
+def double_vaccinations(spark: SparkSession, data_dir: str, within_days: int = 14) -> DataFrame:
+    """Vaccinations whose patient had the same product a few days before, under another event id."""
+    return A.double_vaccinations(_fact(spark, data_dir, DEFAULT_AS_OF), within_days)
+
+
+def second_dose_waiting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of patients still waiting for their second dose, by days since the first, per indication."""
+    return A.second_dose_waiting_curve(_fact(spark, data_dir, DEFAULT_AS_OF))
+
+
+def distinct_patients_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of the patients of each site and day, and count distinct patients from the summaries."""
+    summaries = lake.replace_table(RE.site_day_patients(_deduped(spark, data_dir)), "marts", "site_day_patients")
+    return RE.patients_by_site_and_month(summaries)
+
+
+def site_volume_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a site's share of all vaccinations shifted for good."""
+    return SH.site_volume_changes(_fact(spark, data_dir, DEFAULT_AS_OF))
+
+
 def weekly_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients newly reached each week and in total, per indication and age band."""
     return A.weekly_uptake(_fact(spark, data_dir, DEFAULT_AS_OF))
@@ -403,6 +427,18 @@ def patient_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     return LK.record_linkage(_validated(spark, data_dir))
 
 
+def patient_fuzzy_matches(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """NHS numbers with one birth date and names that are equal or differ only by typing errors."""
+    return LK.patient_fuzzy_matches(M.dim_patient(_deduped(spark, data_dir), DEFAULT_AS_OF), max_distance)
+
+
+def build_diff(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None = None,
+               as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How the published tables differ from those before ``cutoff``, by default before the last load."""
+    raw = _raw(spark, data_dir)
+    return CB.build_diff(raw, cutoff or CB.before_last_load(raw), as_of)
+
+
 # Export and generation -------------------------------------------------------
 
 DEFAULT_ORG = "RX1"

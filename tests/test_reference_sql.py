@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from immunis.operators import analytics_sql, audit_sql, history_sql, quality_sql, records_sql, suppliers_sql
+from immunis.operators import analytics_sql, audit_sql, history_sql, patients_sql, quality_sql, records_sql, suppliers_sql
 from immunis.plans import jobs
 from tests.compare import assert_same, duck
 
@@ -75,6 +75,9 @@ CASES = [
     (jobs.compact_datetimes, records_sql.COMPACT_DATETIMES_SQL),
     (jobs.lenient_numbers, records_sql.LENIENT_NUMBERS_SQL),
     (jobs.normalise_flags, records_sql.NORMALISED_FLAGS_SQL),
+    (jobs.double_vaccinations, patients_sql.DOUBLE_VACCINATIONS_SQL),
+    (jobs.second_dose_waiting_curve, patients_sql.WAITING_CURVE_SQL),
+    (jobs.distinct_patients_any_period, patients_sql.DISTINCT_PATIENTS_SQL),
     (jobs.check_no_delimiter, quality_sql.DELIMITER_ROWS_SQL),
 ]
 
