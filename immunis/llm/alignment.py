@@ -21,16 +21,21 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from immunis.llm.tokens import byte_letters
+from immunis.llm.tokens import PIECES, byte_letters
 from immunis.llm.words import slices
 from immunis.plans.session import scratch_dir
 
 #: Words remembered by a task; beyond it the memory starts afresh.
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
+#: New words given to the tokenizers at a time, as their answers take much memory.
+_AT_ONCE = 10_000
+#: Up to this many characters a word goes to a library that gives the same tokens faster, but takes long for long words.
+_SHORT = 500
 #: Bits of a pair that hold the second token; the first one plus 1 stands above them.
 _LOW = 32
 
@@ -81,6 +86,8 @@ class Aligner:
         by_bytes = {piece: number for number, piece in reversed(list(enumerate(self.b_bytes)))}
         #: For each token of the first kind the one of the second kind with the same bytes, or -1.
         self.same = np.array([by_bytes.get(piece, -1) if piece else -1 for piece in self.a_bytes])
+        ranks = {piece: number for number, piece in enumerate(self.a_bytes) if piece}
+        self.quick = tiktoken.Encoding("words", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
         self.lengths = [np.array(list(map(len, pieces))) for pieces in (self.a_bytes, self.b_bytes)]
         numbers = list(map(str, range(max(len(self.a_bytes), len(self.b_bytes)))))
         self.numbers = np.array([[number + sign for number in numbers] for sign in ",|;\n"], dtype=object)
@@ -94,7 +101,8 @@ class Aligner:
 
     def learn(self, words: list[str]) -> None:
         """Remember words that are new: their numbers of tokens, groups and links, the links, and the groups as text."""
-        a = [x.ids for x in self.first.encode_batch([f" {word}" for word in words], add_special_tokens=False)]
+        a = [self.quick.encode_ordinary(f" {word}") if len(word) <= _SHORT else self.first.encode(f" {word}", add_special_tokens=False).ids
+             for word in words]
         b = self.second.encode(words, num_threads=1)
         for at, word in enumerate(words):
             whole = f" {word}".encode()
@@ -140,8 +148,9 @@ class Aligner:
         if len(self.known) > _REMEMBERED:
             self.forget()
         split = [_words(text) if text else [] for text in texts]
-        if new := list(set(chain.from_iterable(split)) - self.known.keys()):
-            self.learn(new)
+        new = list(set(chain.from_iterable(split)) - self.known.keys())
+        for begin in range(0, len(new), _AT_ONCE):
+            self.learn(new[begin : begin + _AT_ONCE])
         for words in split:
             at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
             sizes = self.sizes[at]
@@ -180,7 +189,7 @@ def align_tokens(documents: DataFrame, vocabulary: str, model: str) -> DataFrame
         kinds = [pa.int64()] * 4 + [pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int32())]
         names = [part.split()[0] for part in _ALIGNED.split(", ")]
         for batch in batches:
-            for begin, count in slices(batch["text"], 2 << 20):
+            for begin, count in slices(batch["text"], 1 << 20):
                 rows = aligner.rows(batch["text"].slice(begin, count).to_pylist())
                 columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(begin, count), *columns], names)
@@ -213,8 +222,9 @@ def align_tokens(documents: DataFrame, vocabulary: str, model: str) -> DataFrame
 
     known = aligned.select(*plain, "same", "same_times").mapInArrow(
         look_up, "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long")
+    # Joined by sorting at every size, so that a table of pairs that grows never has to fit into a task.
     others = (
-        _pairs(aligned, "row").join(pairs.select("pair", "count", "best"), "pair")
+        _pairs(aligned, "row").join(pairs.select("pair", "count", "best").hint("merge"), "pair")
         .groupBy("row").agg(F.sum(F.col("times") * F.col("best")).alias("more_best"), F.sum(F.col("times") * F.col("count")).alias("more"))
     )
     return known.join(others, "row", "left").select(
