@@ -8,12 +8,12 @@ file shows that its time is up. Lines that are read twice change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from immunis.operators.audit import parse_log
 from immunis.plans import lake
-from immunis.plans.session import apply_recommended
+from immunis.plans.session import apply_recommended, scratch_dir
 
 ARRIVALS_TABLE = ("reference", "feed_arrivals")
 OVERDUE_TABLE = ("reference", "overdue_feeds")
@@ -65,18 +65,20 @@ def watch_feeds(log: DataFrame, suppliers: DataFrame, checkpoint: str, max_silen
     spark = log.sparkSession
     apply_recommended(spark)
 
-    def held(spark: SparkSession) -> DataFrame:
+    def held() -> DataFrame:
         if lake.register_existing(spark, *arrivals_table):
             return lake.read_table(spark, *arrivals_table)
         return spark.createDataFrame([], ARRIVALS_SCHEMA)
 
     def batch(lines: DataFrame, batch_id: int) -> None:
-        spark = lines.sparkSession
-        new = feed_arrivals(lines).exceptAll(held(spark).distinct()).checkpoint(eager=True)
+        # A batch has a session of its own. The tables are kept through the caller's, which would else read outdated lists of files.
+        arrived = scratch_dir(spark, "arrivals")
+        feed_arrivals(lines).write.parquet(arrived)
+        new = spark.read.parquet(arrived).exceptAll(held().distinct()).checkpoint(eager=True)
         if not new.isEmpty():
             lake.append_table(new, *arrivals_table)
         # Judged even without new arrivals: an earlier try may have stopped in between.
-        lake.replace_table(overdue_feeds(held(spark), suppliers, max_silence_days), *overdue_table)
+        lake.replace_table(overdue_feeds(held(), suppliers, max_silence_days), *overdue_table)
 
     writer = log.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     if once:
