@@ -41,3 +41,12 @@ def test_no_link_rests_on_half_a_hash(spark):
     # Two different runs of these texts have hashes with equal upper halves; 5 of 7 runs are common.
     docs = spark.createDataFrame([(1, f"{start} t139840"), (2, f"{start} t62255")], "doc_id long, text string")
     assert {x["component_id"] for x in near_duplicates.near_duplicates(docs).collect()} == {1, 2}
+
+
+def test_pipeline_places_documents_without_gaps(spark, sf0001):
+    placed = corpus_pipeline.run(spark, sf0001)
+    documents = spark.read.parquet(f"{sf0001}/documents.parquet")
+    assert documents.count() // 2 < placed.select("doc_id").distinct().count() <= documents.count()
+    assert placed.join(documents, "doc_id", "left_anti").count() == 0
+    shards = placed.groupBy("shard").agg({"slot": "max", "*": "count"}).collect()
+    assert all(x["max(slot)"] == x["count(1)"] - 1 for x in shards)
