@@ -8,6 +8,8 @@ site and the shared placeholder NHS number are pre-combined on the map side.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -329,6 +331,30 @@ def second_dose_waiting_curve(fact: DataFrame) -> DataFrame:
     )
 
 
+def next_dose_call_list(fact: DataFrame, patients: DataFrame, intervals: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Patients whose next dose of a course is due by ``as_of``, with the details needed to invite them.
+
+    A dose is due once its minimum interval after the course's latest vaccination has
+    passed. Courses whose next dose has no interval are complete. By default the list
+    is drawn up for the last day of the data; later vaccinations are ignored.
+    """
+    given = _traceable(fact).select("nhs_number", "indication_code", "dose_sequence", F.to_date("vaccination_datetime").alias("_day"))
+    today = F.lit(as_of or given.agg(F.max("_day")).first()[0]).cast("date")
+    courses = given.filter(F.col("_day") <= today).groupBy("nhs_number", "indication_code").agg(
+        F.max("_day").alias("last_vaccinated"), (F.max("dose_sequence") + 1).cast("bigint").alias("next_dose"))
+    minimum = intervals.groupBy("indication_code", F.col("dose_number").alias("next_dose")).agg(
+        F.max("min_interval_days").cast("int").alias("_wait"))
+    return (
+        courses.join(minimum, ["indication_code", "next_dose"])
+        .withColumn("due_from", F.date_add("last_vaccinated", F.col("_wait")))
+        .filter(F.col("due_from") <= today)
+        .join(patients.select("nhs_number", "person_forename", "person_surname", "person_dob", "person_postcode"), "nhs_number")
+        .select("nhs_number", "indication_code", "next_dose", "last_vaccinated", "due_from",
+                F.date_diff(today, "due_from").alias("days_waiting"),
+                "person_forename", "person_surname", "person_dob", "person_postcode")
+    )
+
+
 def _completed_years(born: F.Column, on: F.Column) -> F.Column:
     """Age in completed years; who was born on 29 February completes one on 1 March in common years."""
     before_birthday = F.struct(F.month(on), F.day(on)) < F.struct(F.month(born), F.day(born))

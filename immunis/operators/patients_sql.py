@@ -1,8 +1,10 @@
-"""DuckDB SQL stating the reports on repeated vaccinations, waits for a second dose and distinct patients."""
+"""DuckDB SQL stating the reports on repeated vaccinations, waits for a second dose, doses due and distinct patients."""
 
 from __future__ import annotations
 
-from immunis.operators.records_sql import DEDUPLICATED_EVENTS_SQL, DOSE_HISTORY_SQL, VACCINATION_FACT_SQL
+from immunis.operators.records_sql import (
+    DEDUPLICATED_EVENTS_SQL, DOSE_HISTORY_SQL, PATIENT_DIMENSION_SQL, VACCINATION_FACT_SQL,
+)
 
 DOUBLE_VACCINATIONS_SQL = (
     f"WITH given AS (SELECT *, CAST(vaccination_datetime AS DATE) AS day FROM ({VACCINATION_FACT_SQL}) "
@@ -37,3 +39,15 @@ DISTINCT_PATIENTS_SQL = (
     "SELECT site_code, month, count(*) AS event_count, CAST(count(DISTINCT nhs_number) AS DOUBLE) AS approx_patients "
     "FROM events GROUP BY GROUPING SETS ((site_code, month), (site_code), (month), ())"
 )
+
+NEXT_DOSE_CALL_LIST_SQL = (
+    f"WITH given AS (SELECT *, CAST(vaccination_datetime AS DATE) AS day FROM ({DOSE_HISTORY_SQL})), "
+    "today AS (SELECT max(day) AS today FROM given), "
+    "courses AS (SELECT nhs_number, indication_code, max(day) AS last_vaccinated, "
+    "CAST(max(dose_sequence) + 1 AS BIGINT) AS next_dose FROM given GROUP BY ALL), "
+    "due AS (SELECT c.*, last_vaccinated + CAST(min_interval_days AS INTEGER) AS due_from FROM courses c "
+    "JOIN dose_intervals i ON c.indication_code = i.indication_code AND next_dose = dose_number) "
+    "SELECT nhs_number, indication_code, next_dose, last_vaccinated, due_from, CAST(today - due_from AS INTEGER) AS days_waiting, "
+    "person_forename, person_surname, person_dob, person_postcode "
+    f"FROM due JOIN today ON due_from <= today JOIN ({PATIENT_DIMENSION_SQL}) USING (nhs_number)"
+)

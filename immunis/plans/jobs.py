@@ -303,6 +303,14 @@ def second_dose_waiting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.second_dose_waiting_curve(_fact(spark, data_dir, DEFAULT_AS_OF))
 
 
+def next_dose_call_list(spark: SparkSession, data_dir: str, as_of_date: dt.date | None = None) -> DataFrame:
+    """Patients who may now have the next dose of a course but have not had it."""
+    require_checkpoint_dir(spark)
+    resolved = _deduped(spark, data_dir).checkpoint()  # read by the courses and by the patients' details
+    return A.next_dose_call_list(R.fact(resolved, DEFAULT_AS_OF), M.dim_patient(resolved, DEFAULT_AS_OF),
+                                 tables.dose_intervals(spark, data_dir), as_of_date)
+
+
 def distinct_patients_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary of the patients of each site and day, and count distinct patients from the summaries."""
     summaries = lake.replace_table(RE.site_day_patients(_deduped(spark, data_dir)), "marts", "site_day_patients")

@@ -48,6 +48,17 @@ def test_waiting_curve_counts_those_still_waiting(spark):
     assert [x["still_waiting_share"] for x in found] == pytest.approx([4 / 6, 4 / 6 * 2 / 3])
 
 
+def test_next_dose_is_due_on_the_day_its_interval_ends(spark):
+    rows = [_given(1, "20240101", NHS_NUMBER="1000000001"), _given(2, "20240102", NHS_NUMBER="1000000002"),
+            _given(3, "20240101", NHS_NUMBER="1000000003", DOSE_SEQUENCE="2"), _given(4, "20240122", NHS_NUMBER="1000000004")]
+    intervals = spark.createDataFrame([("930000101", 2, 21)], "indication_code string, dose_number long, min_interval_days long")
+    fact = _fact(spark, rows)
+    found = analytics.next_dose_call_list(fact, fact, intervals).collect()
+    assert [(x["nhs_number"], x["next_dose"], x["due_from"], x["days_waiting"]) for x in found] == [("1000000001", 2, dt.date(2024, 1, 22), 0)]
+    later = analytics.next_dose_call_list(fact, fact, intervals, dt.date(2024, 1, 23)).collect()
+    assert {x["nhs_number"]: x["days_waiting"] for x in later} == {"1000000001": 1, "1000000002": 0}
+
+
 def _edits(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for i, a in enumerate(one, 1):

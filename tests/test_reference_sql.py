@@ -77,6 +77,7 @@ CASES = [
     (jobs.normalise_flags, records_sql.NORMALISED_FLAGS_SQL),
     (jobs.double_vaccinations, patients_sql.DOUBLE_VACCINATIONS_SQL),
     (jobs.second_dose_waiting_curve, patients_sql.WAITING_CURVE_SQL),
+    (jobs.next_dose_call_list, patients_sql.NEXT_DOSE_CALL_LIST_SQL),
     (jobs.distinct_patients_any_period, patients_sql.DISTINCT_PATIENTS_SQL),
     (jobs.check_no_delimiter, quality_sql.DELIMITER_ROWS_SQL),
 ]
