@@ -17,9 +17,9 @@ from immunis.llm import (
 )
 from immunis.llm.labelled import fold, labelled_sample
 
-#: Labelled documents that each classifier is fitted on at most, and their length at most.
-TOXICITY_ROWS, TOXICITY_CHARS = 6_000, 6_000
-QUALITY_ROWS, QUALITY_CHARS = 3_000, 20_000
+#: Labelled documents that each classifier is fitted on at most, and the characters they have together at most.
+TOXICITY_ROWS, TOXICITY_CHARS = 6_000, 24_000_000
+QUALITY_ROWS, QUALITY_CHARS = 3_000, 12_000_000
 #: Scores from which a document counts as toxic, and as good.
 TOXIC, GOOD = 0.7, 0.3
 

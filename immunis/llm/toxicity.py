@@ -42,6 +42,25 @@ def _features(texts: Texts, words: Words, sentences: np.ndarray) -> tuple[np.nda
     return np.r_[words.hashes, stems ^ np.uint64(1)], np.r_[sentences, sentences]
 
 
+def _sentence_features(texts: list[str], step: int = 256) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each feature of each sentence once, with the sentence's number; and the text that each sentence is in."""
+    found, places, owners, held = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
+    for begin in range(0, len(texts), step):
+        batch = Texts.of(pa.array(texts[begin : begin + step], pa.string()))
+        words = batch.words(ALPHANUMERIC)
+        if not len(words.hashes):
+            continue
+        sentences = _sentences(batch, words)
+        features, at = _features(batch, words, sentences)
+        known, number = np.unique(features, return_inverse=True)
+        place, number = np.divmod(np.unique(at * len(known) + number), len(known))
+        found.append(known[number])
+        places.append(place + held)
+        owners.append(begin + words.documents(np.flatnonzero(np.r_[True, sentences[1:] != sentences[:-1]])))
+        held += len(owners[-1])
+    return np.concatenate(found), np.concatenate(places), np.concatenate(owners)
+
+
 @dataclass
 class SentenceModel:
     """Weights of the words and stems that matter, by hash, and the score of a sentence without any."""
@@ -67,21 +86,14 @@ class SentenceModel:
         """Weights under an absolute penalty, so that only words with real evidence keep one."""
         if not texts:
             return cls(np.empty(0, np.uint64), np.empty(0), -4.0)
-        batch = Texts.of(pa.array(texts, pa.string()))
-        words = batch.words(ALPHANUMERIC)
-        sentences = _sentences(batch, words)
-        features, places = _features(batch, words, sentences)
+        features, sentence, owner = _sentence_features(texts)
         vocabulary, at = np.unique(features, return_inverse=True)
-        rows = words.documents(np.arange(len(sentences)))
-        rows = np.r_[rows, rows]
-        seen = np.bincount(np.unique(rows * len(vocabulary) + at) % len(vocabulary), minlength=len(vocabulary))
+        seen = np.bincount(np.unique(at * len(texts) + owner[sentence]) // len(texts), minlength=len(vocabulary))
         common = seen >= least_documents
-        column = np.cumsum(common) - 1
         use = common[at]
         size = int(common.sum())
-        sentence, word = np.divmod(np.unique(places[use] * max(size, 1) + column[at[use]]), max(size, 1))
-        first = np.flatnonzero(np.r_[True, sentences[1:] != sentences[:-1]]) if len(sentences) else np.empty(0, np.int64)
-        owner = rows[first]
+        sentence, word = sentence[use], (np.cumsum(common) - 1)[at[use]]
+        del features, at, use
         truth = np.array(labels, dtype=np.float64)
         weights, bias = np.zeros(size), -5.0
         pace, bias_pace = np.full(size, 1e-8), 1e-8
