@@ -13,9 +13,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from immunis.functions.time import wallclock
 from immunis.operators import analytics, linkage, reach, records, shifts
-from immunis.plans import compare_builds, lake
-from tests.rows import raw, record
+from immunis.plans import compare_builds, lake, publish
+from immunis.plans.publish import build_models
+from tests.rows import LOADED, raw, record
 
 AS_OF = dt.datetime(2026, 5, 1)
 
@@ -141,3 +143,28 @@ def test_build_diff(spark):
     assert found["stg_vaccinations"] == (2, 0, 1) and found["fct_vaccination_events"] == (1, 1, 1) and found["dim_site"] == (1, 0, 0)
     changed = lake.read_table(spark, "reference", "diff_fct_vaccination_events").collect()
     assert {(x["_build"], x["batch_number"]) for x in changed} == {("old", "AB12CD34"), ("new", "new")}
+
+
+@pytest.mark.parametrize("cutoff", [LOADED, None])
+def test_earlier_build_is_that_of_the_earlier_rows(spark, cutoff):
+    later = LOADED + dt.timedelta(days=7)
+    table = raw(spark, [
+        record(2, UNIQUE_ID="E1"), record(2, UNIQUE_ID="E1"), record(3, UNIQUE_ID="E2", SITE_CODE="Y9Z8X"),
+        record(4, UNIQUE_ID="E3", ACTION_FLAG="update"), record(5, UNIQUE_ID="E4", PERSON_DOB="none"),
+        record(2, "later.csv", later, UNIQUE_ID="E1", ACTION_FLAG="update", PERSON_FORENAME="Bea"),
+        record(3, "later.csv", later, UNIQUE_ID="E2", ACTION_FLAG="delete"), record(4, "later.csv", later, UNIQUE_ID="E3"),
+        record(5, "later.csv", later, UNIQUE_ID="E5", NHS_NUMBER="9434765870", VACCINE_PRODUCT_CODE="910000000000199")])
+    expected = build_models(table.filter(F.lit(False) if cutoff is None else F.col("_loaded_at") <= wallclock(cutoff)), AS_OF)
+    found = compare_builds.build_until(build_models(table, AS_OF), cutoff, AS_OF)
+    assert found.keys() == expected.keys()
+    for name, rows in expected.items():
+        assert found[name].count() == rows.count()
+        assert compare_builds.differing_rows(found[name], rows).count() == 0, name
+
+
+def test_build_diff_stores_each_table_once(spark, monkeypatch):
+    written = []
+    keep = lake.replace_table
+    monkeypatch.setattr(publish, "replace_table", lambda df, layer, name: written.append((layer, name)) or keep(df, layer, name))
+    compare_builds.build_diff(raw(spark, [record(2)]), LOADED, AS_OF)
+    assert sorted(written) == sorted(lake.MODEL_TABLES)
