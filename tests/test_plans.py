@@ -33,8 +33,10 @@ def test_no_python_in_plan(spark, sf0001, name):
 
 
 def test_version_resolution_limits_before_the_exchange(spark, sf0001):
-    plan = _plan(jobs.deduplicate_events(spark, sf0001))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    """One limit, on rows that are dealt by event already: whole records are not sorted to limit them before that."""
+    resolved, read = _plan(jobs.deduplicate_events(spark, sf0001)).split("Exchange")
+    assert "WindowGroupLimit" in resolved and "Final" in resolved
+    assert "Sort" not in read and "WindowGroupLimit" not in read
 
 
 def test_patient_top_one_limits_before_the_exchange(spark, sf0001):
@@ -49,3 +51,9 @@ def test_checks_read_only_their_columns(spark, sf0001):
     plan = _plan(jobs.check_postcode(spark, sf0001))
     schema = plan.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
     assert schema.count(":") == 2 and "PERSON_POSTCODE" in schema and "_source_file" in schema
+
+
+@pytest.mark.parametrize("name", ["deduplicate_events"])
+def test_whole_records_are_sorted_only_after_the_exchange(spark, sf0001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
