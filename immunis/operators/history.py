@@ -6,8 +6,8 @@ event's state changes only when a version arrives that beats all earlier ones,
 so each event's successive winners hold every state it ever had.
 
 An event has at most one candidate per load time once the best version of each
-load is picked (pre-limited before the shuffle), so the windows below see at
-most one row per load and key, however often a key repeats.
+load is picked, so later windows see at most one row per load and key, however
+often a key repeats. One exchange by event id serves all of these windows.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def winners_by_load(validated: DataFrame, columns: list[str]) -> DataFrame:
     strength = F.struct((F.col("action_flag") == "update").alias("update"), "vaccination_datetime")
     earlier = Window.partitionBy("unique_id").orderBy("_loaded_at").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        live(validated).select(*keep)
+        live(validated).select(*keep).repartition("unique_id")
         .withColumn("_best", F.row_number().over(best)).filter("_best = 1").drop("_best")
         .withColumn("_strength", strength)
         .withColumn("_to_beat", F.max("_strength").over(earlier))

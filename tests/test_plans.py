@@ -53,7 +53,7 @@ def test_checks_read_only_their_columns(spark, sf0001):
     assert schema.count(":") == 2 and "PERSON_POSTCODE" in schema and "_source_file" in schema
 
 
-@pytest.mark.parametrize("name", ["deduplicate_events"])
+@pytest.mark.parametrize("name", ["deduplicate_events", "fact_change_feed"])
 def test_whole_records_are_sorted_only_after_the_exchange(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
     assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
