@@ -93,3 +93,7 @@ def test_long_chain_settles_in_few_rounds(spark, caplog):
 def test_synthetic_event_ids_are_distinct(spark, data_root):
     feed = jobs.synthetic_feed(spark, os.path.join(data_root, "sf0.01"))
     assert feed.count() == feed.select("UNIQUE_ID").distinct().count()
+
+
+def test_tables_are_stored_well_compressed(spark):
+    assert all(name.endswith(".zstd.parquet") for name in lake.replace_table(spark.range(3), "staging", "packed").inputFiles())
