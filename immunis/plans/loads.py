@@ -95,7 +95,7 @@ def rows_already_there(interrupted: DataFrame, raw_table: tuple[str, str]) -> Da
         "_source_file", "_line_no").distinct().checkpoint(eager=True)
 
 
-def load_times(spark: SparkSession, names: list[str], raw_table: tuple[str, str]) -> list[dt.datetime]:
-    """When the files of these names were loaded; filtering by these times spares reading the table's other loads."""
-    entries = _entries(spark, raw_table).filter(F.col("file_name").isin(names))
+def load_times(files: DataFrame, raw_table: tuple[str, str]) -> list[dt.datetime]:
+    """When ``files`` (``_source_file``) were loaded; filtering by these times spares reading the table's other loads."""
+    entries = _entries(files.sparkSession, raw_table).join(files, F.col("file_name") == files["_source_file"], "left_semi")
     return [r[0] for r in entries.select("loaded_at").distinct().collect()]

@@ -14,7 +14,7 @@ otherwise the query polls (default every 2 seconds) and is returned running.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +29,12 @@ from immunis.plans.ingest import load_feed
 from immunis.plans.session import apply_recommended
 from immunis.sources import feed
 
-#: Most files that one micro-batch takes, so that a backlog is worked off in steps.
-FILES_PER_BATCH = 1000
+#: Bytes of files that one micro-batch takes, so that a backlog is worked off in steps. A batch costs
+#: some seconds and a look at the stored tables, however little it loads, so many small files share one.
+BYTES_PER_BATCH = 4 * 1024**3
+
+#: Calls to the file system that wait for an answer at the same time.
+FILE_CALLS = 16
 
 BatchHandler = Callable[[SparkSession, list[str], dt.datetime], None]
 
@@ -40,20 +44,25 @@ SITE_DAY_TABLE = ("marts", "site_day_summary")
 
 
 def arrivals(spark: SparkSession, inbox: str, glob: str = "*.csv",
-             max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of arriving file paths; file contents are not read here."""
+             max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of arriving file paths; file contents are not read here.
+
+    A micro-batch is limited by the size of its files, or by their number if that is given.
+    """
+    limit = (("maxBytesPerTrigger", BYTES_PER_BATCH) if max_files_per_trigger is None
+             else ("maxFilesPerTrigger", max_files_per_trigger))
     reader = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .option(*limit)
     )
     return reader.load(inbox).select("path")
 
 
 def run_stream(spark: SparkSession, inbox: str, checkpoint: str, handler: BatchHandler,
                once: bool = True, poll: str = "2 seconds", glob: str = "*.csv",
-               max_files_per_trigger: int = FILES_PER_BATCH):
+               max_files_per_trigger: int | None = None):
     """Run ``handler(spark, paths, taken_at)`` for every micro-batch of arrivals.
 
     The recommended runtime settings are applied to the session first.
@@ -97,36 +106,64 @@ def _new_names(spark: SparkSession, paths: list[str], table: tuple[str, str], co
     """Paths whose file name is not yet in ``table.column``."""
     if not lake.table_exists(spark, *table):
         return paths
-    names = {p.rstrip("/").rsplit("/", 1)[-1]: p for p in paths}
+    names = {_name(p): p for p in paths}
     wanted = spark.createDataFrame([(n,) for n in names], f"{column} string")
     seen = {r[0] for r in wanted.join(lake.read_table(spark, *table), column, "left_semi").collect()}
     return [p for n, p in names.items() if n not in seen]
 
 
-def _place(spark: SparkSession, path: str, archive_dir: str) -> str:
-    """Where an arrived file is now: a replayed batch may find it in the archive already."""
-    archived = f"{archive_dir.rstrip('/')}/{path.rstrip('/').rsplit('/', 1)[-1]}"
-    return archived if not lake.path_exists(spark, path) and lake.path_exists(spark, archived) else path
+def _name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def _for_each(action: Callable[[str], str | None], paths: list[str]) -> list[str | None]:
+    """What ``action`` returns for each path, with several calls under way at a time."""
+    with ThreadPoolExecutor(FILE_CALLS) as pool:
+        return list(pool.map(action, paths))
+
+
+def _places(spark: SparkSession, paths: list[str], archive_dir: str) -> list[str]:
+    """Where arrived files are now: a replayed batch may find them in the archive already."""
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def exists(path: str) -> bool:
+        place = Path(path)
+        return place.getFileSystem(conf).exists(place)
+
+    def find(path: str) -> str:
+        archived = f"{archive_dir.rstrip('/')}/{_name(path)}"
+        return archived if not exists(path) and exists(archived) else path
+
+    return _for_each(find, paths)
+
 
+def _archive(spark: SparkSession, paths: list[str], archive_dir: str) -> dict[str, str]:
+    """Move files into the archive folder; return what went wrong, by file name."""
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folder = Path(archive_dir)
 
-def _archive(spark: SparkSession, path: str, archive_dir: str) -> str | None:
-    """Move a file into the archive folder; return what went wrong, or None."""
-    jvm = spark.sparkContext._jvm
-    source = jvm.org.apache.hadoop.fs.Path(path)
-    folder = jvm.org.apache.hadoop.fs.Path(archive_dir)
-    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    target = jvm.org.apache.hadoop.fs.Path(folder, source.getName())
-    if fs.makeQualified(source).equals(fs.makeQualified(target)):
+    def move(path: str) -> str | None:
+        source = Path(path)
+        target = Path(folder, source.getName())
+        try:
+            fs = source.getFileSystem(conf)
+            if fs.makeQualified(source).equals(fs.makeQualified(target)):
+                return None
+            if fs.exists(target):
+                return f"{target} exists already; the file stays in {path}"
+            if not fs.rename(source, target):
+                return f"the file could not be moved from {path} to {target}"
+        except Exception as err:
+            return f"the file could not be moved from {path} to {target}: {err}"
         return None
+
     try:
-        fs.mkdirs(folder)
-        if fs.exists(target):
-            return f"{target} exists already; the file stays in {path}"
-        if not fs.rename(source, target):
-            return f"the file could not be moved from {path} to {target}"
+        folder.getFileSystem(conf).mkdirs(folder)
     except Exception as err:
-        return f"the file could not be moved from {path} to {target}: {err}"
-    return None
+        return {_name(p): f"the file could not be moved from {p} to {archive_dir}: {err}" for p in paths}
+    return {_name(p): problem for p, problem in zip(paths, _for_each(move, paths)) if problem}
 
 
 COUNTS_SCHEMA = (
@@ -139,50 +176,54 @@ AUDIT_SCHEMA = (
 )
 
 
+def _halves(paths: list[str]) -> tuple[list[str], list[str]]:
+    return paths[:len(paths) // 2], paths[len(paths) // 2:]
+
+
 def _manifest(spark: SparkSession, paths: list[str], taken_at: dt.datetime) -> tuple[DataFrame, dict[str, str]]:
     """Manifest of the files, and the error of each one that cannot be read; those have no size or checksum."""
     try:
         return feed.file_manifest(spark, paths, taken_at).checkpoint(eager=True), {}
     except Exception as err:
         if len(paths) > 1:
-            parts = [_manifest(spark, [p], taken_at) for p in paths]
-            return reduce(DataFrame.unionByName, [x for x, _ in parts]), {k: v for _, x in parts for k, v in x.items()}
-        name = paths[0].rstrip("/").rsplit("/", 1)[-1]
+            (one, failed), (other, more) = (_manifest(spark, half, taken_at) for half in _halves(paths))
+            return one.unionByName(other), failed | more
         schema = "filename string, size long, checksum string, received_at timestamp_ntz, message_id string"
-        row = (name, None, None, taken_at.replace(tzinfo=None), None)
-        return spark.createDataFrame([row], schema), {name: f"{type(err).__name__}: {err}"}
+        row = (_name(paths[0]), None, None, taken_at.replace(tzinfo=None), None)
+        return spark.createDataFrame([row], schema), {_name(paths[0]): f"{type(err).__name__}: {err}"}
+
+
+def _load(spark: SparkSession, paths: list[str], taken_at: dt.datetime, raw_table: tuple[str, str]) -> dict[str, str]:
+    """Load the files; return the error of each one that cannot be loaded."""
+    try:
+        load_feed(spark, paths, taken_at, raw_table).count()
+        return {}
+    except Exception as err:
+        if len(paths) == 1:
+            return {_name(paths[0]): f"{type(err).__name__}: {err}"}
+        one, other = (_load(spark, half, taken_at, raw_table) for half in _halves(paths))
+        return one | other
 
 
 def audit_and_archive(archive_dir: str, raw_table: tuple[str, str] = lake.RAW_TABLE,
                       audit_table: tuple[str, str] = AUDIT_TABLE) -> BatchHandler:
     """Batch handler: load each file, move it to the archive, record its outcome.
 
-    The batch is loaded in one job; if that fails, files are retried one by
-    one so a bad file is recorded as an error and the others still load. A file
+    The batch is loaded in one job; if that fails, its halves are retried, down to
+    single files, so a bad file is recorded as an error and the others still load. A file
     that cannot be moved is recorded as an error too; its records stay loaded.
     A batch that stopped before its outcomes were recorded is worked through
     again; files that it had moved are then read from the archive.
     """
 
     def handle(spark: SparkSession, paths: list[str], taken_at: dt.datetime) -> None:
-        pending = [_place(spark, p, archive_dir) for p in _new_names(spark, paths, audit_table, "filename")]
+        pending = _places(spark, _new_names(spark, paths, audit_table, "filename"), archive_dir)
         if not pending:
             return
         manifest, failed = _manifest(spark, pending, taken_at)
-        readable = [p for p in pending if p.rstrip("/").rsplit("/", 1)[-1] not in failed]
-        try:
-            if readable:
-                load_feed(spark, readable, taken_at, raw_table).count()
-        except Exception:
-            for p in readable:
-                try:
-                    load_feed(spark, [p], taken_at, raw_table).count()
-                except Exception as err:
-                    failed[p.rstrip("/").rsplit("/", 1)[-1]] = f"{type(err).__name__}: {err}"
-        for p in pending:
-            name = p.rstrip("/").rsplit("/", 1)[-1]
-            if name not in failed and (problem := _archive(spark, p, archive_dir)):
-                failed[name] = problem
+        if readable := [p for p in pending if _name(p) not in failed]:
+            failed |= _load(spark, readable, taken_at, raw_table)
+        failed |= _archive(spark, [p for p in pending if _name(p) not in failed], archive_dir)
         errors = spark.createDataFrame(list(failed.items()) or [], "filename string, _error string")
         events = manifest.join(errors, "filename", "left").select(
             "filename",
@@ -271,10 +312,10 @@ def keep_site_day_summary(raw_table: tuple[str, str] = lake.RAW_TABLE,
 
     def handle(spark: SparkSession, paths: list[str], taken_at: dt.datetime) -> None:
         load_feed(spark, paths, taken_at, raw_table).count()
-        names = [p.rstrip("/").rsplit("/", 1)[-1] for p in paths]
-        times = [wallclock(t) for t in loads.load_times(spark, names, raw_table)]
-        arrived = lake.read_table(spark, *raw_table).filter(
-            F.col("_source_file").isin(names) & F.col("_loaded_at").isin(times))
+        names = spark.createDataFrame([(_name(p),) for p in paths], "_source_file string").distinct()
+        times = [wallclock(t) for t in loads.load_times(names, raw_table)]
+        arrived = lake.read_table(spark, *raw_table).filter(F.col("_loaded_at").isin(times)).join(
+            names, "_source_file", "left_semi")
         versions = _live_by_day(arrived).checkpoint(eager=True)
         incremental.add_winners(versions, winners_table)
         touched = incremental.versions(spark, winners_table).join(versions.select("unique_id"), "unique_id", "left_semi")

@@ -110,6 +110,21 @@ def test_unreadable_file_neither_stops_the_others_nor_gets_archived(spark, monke
     assert {n for n in os.listdir(archive) if not n.startswith(".")} == {"a.csv", "c.csv"}
 
 
+def test_small_files_share_a_batch_up_to_its_size(spark, monkeypatch):
+    inbox = tempfile.mkdtemp(prefix="many-")
+    for number in range(1100):
+        with open(os.path.join(inbox, f"{number}.csv"), "w") as fh:
+            fh.write("made-up")
+    batches = []
+    work = tempfile.mkdtemp(prefix="stream-")
+    ST.run_stream(spark, inbox, os.path.join(work, "all"), lambda spark, paths, at: batches.append(len(paths)))
+    assert batches == [1100]
+    monkeypatch.setattr(ST, "BYTES_PER_BATCH", 7 * 600)
+    batches.clear()
+    ST.run_stream(spark, inbox, os.path.join(work, "some"), lambda spark, paths, at: batches.append(len(paths)))
+    assert batches == [600, 500]
+
+
 def test_validation_counts(spark):
     counts = ("reference", "validation_counts_test")
     _run(spark, ST.count_validation(counts))
