@@ -207,6 +207,31 @@ def test_many_tasks_write_one_file_in_order(spark, sf0001):
             assert a.read() == b.read()
 
 
+def test_a_large_file_is_written_by_several_tasks(spark, sf0001, monkeypatch):
+    from immunis.sources import tables
+    fact = R.fact(R.deduplicate(R.validate(R.parse(R.stage(tables.vacc_raw(spark, sf0001))))), dt.datetime(2024, 5, 1))
+    collect, parts = export._collect_parts, {}
+
+    def counted(spark, written, *rest):
+        for folder in os.listdir(written.removeprefix("file:")):
+            if folder.startswith("_file="):
+                inside = os.listdir(os.path.join(written.removeprefix("file:"), folder))
+                parts[folder] = len([x for x in inside if x.startswith("part-")])
+        collect(spark, written, *rest)
+
+    monkeypatch.setattr(export, "_collect_parts", counted)
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    out = tempfile.mkdtemp(prefix="export-")
+    try:
+        export.write_feed(fact, out, "ORG1", dt.datetime(2024, 5, 1))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    assert max(parts.values()) > 1
+    bodies = [open(os.path.join(out, x), "rb").read() for x in os.listdir(out) if x.endswith(".csv")]
+    assert sum(x.count(b"\r\n") for x in bodies) == fact.count() + len(parts)
+
+
 def test_large_files_are_hashed_without_being_held_whole(spark, folder):
     bodies = {
         "ended.csv": b"a|b\r\n" + b"1|2\r\n" * 5000,
