@@ -46,3 +46,16 @@ def test_a_preview_builds_only_its_table(spark, sf0001):
     jobs.table_preview(spark, sf0001)
     changed = {t for t in lake.MODEL_TABLES if lake.newest_build(spark, *t) != before[t]}
     assert changed == {("marts", "fct_vaccination_events")}
+
+
+def test_many_paths_are_listed_by_few_tasks(spark, tmp_path):
+    paths = [str(tmp_path / f"{n}.csv") for n in range(200)]
+    for path in paths:
+        with open(path, "w") as fh:
+            fh.write("made-up")
+    spark.sparkContext.setJobGroup("many paths", "")
+    spark.read.text(paths)
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("many paths") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks <= 64 for s in stages)
