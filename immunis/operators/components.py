@@ -1,6 +1,11 @@
 """Connected components of a graph given as shared keys.
 
-Every node starts as its own parent. In each round a node learns the least
+First every key is replaced by its least node, and every node is hung below the
+least node that it shares a key with. Only nodes that hold a key together with
+several such least nodes still link groups, so what follows works on those least
+nodes alone, and on numbers instead of keys.
+
+There every node starts as its own parent. In each round a node learns the least
 grandparent among all nodes it shares a key with, and its parent, its parent's
 parent and the node itself are hooked to it; then parents are replaced by
 grandparents. Hooking whole trees makes the number of rounds grow with the
@@ -26,10 +31,26 @@ def connected_components(nodes: DataFrame, members: DataFrame) -> DataFrame:
     """Least node of each node's component: (node, label), both bigint.
 
     ``nodes`` holds distinct ``node`` numbers, ``members`` (node, key) pairs;
-    nodes with a common key are linked.
+    nodes with a common key are linked. All nodes of ``members`` are among ``nodes``.
     """
     require_checkpoint_dir(nodes.sparkSession)
     members = members.select("node", "key").checkpoint(eager=True)
+    least = members.groupBy("key").agg(F.min("node").alias("hub"))
+    held = members.join(least, "key").select("node", "hub").distinct().checkpoint(eager=True)
+    below = held.groupBy("node").agg(F.min("hub").alias("above")).checkpoint(eager=True)
+    open_links = held.join(below, "node").where("hub != above").select("hub", "above").distinct()
+    links = open_links.select(F.inline(F.array(
+        F.struct(F.col("hub").alias("node"), F.col("above").alias("key")),
+        F.struct(F.col("above").alias("node"), F.col("above").alias("key"))))).distinct()
+    settled = _settle(links).toDF("above", "label")
+    return nodes.select("node").join(below, "node", "left").join(settled, "above", "left").select(
+        "node", F.coalesce("label", "above", "node").alias("label"))
+
+
+def _settle(members: DataFrame) -> DataFrame:
+    """Least node of the component of every node in ``members``."""
+    members = members.checkpoint(eager=True)
+    nodes = members.select("node").distinct()
     trees = nodes.select("node", F.col("node").alias("parent"), F.col("node").alias("top")).checkpoint(eager=True)
     rounds = 0
     while True:

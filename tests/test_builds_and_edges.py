@@ -81,6 +81,15 @@ def test_wall_clock_ignores_clock_changes(spark):
     assert tuple(texts) == ('"20240331T01300000"', "2024-03-31 01:30:00")
 
 
+def test_groups_with_the_same_keys_need_no_rounds_of_their_own(spark, caplog):
+    caplog.set_level("INFO")
+    nodes = spark.range(60).toDF("node")
+    links = nodes.where("node > 9").select("node", F.explode(F.array(F.col("node") % 5, F.col("node") % 5 + 100)).alias("key"))
+    labels = {x["node"]: x["label"] for x in connected_components(nodes, links).collect()}
+    assert labels == {n: n if n < 10 else 10 + n % 5 for n in range(60)}
+    assert [x.args[0] for x in caplog.records if "rounds" in x.message] == [1]
+
+
 def test_long_chain_settles_in_few_rounds(spark, caplog):
     caplog.set_level("INFO")
     nodes = spark.range(1001).toDF("node")
