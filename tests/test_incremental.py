@@ -57,3 +57,15 @@ def test_a_full_build_replaces_merged_tables(spark, sf0001):
     lake.replace_table(R.fact(full, AS_OF), *INC.FACT)
     lake.replace_table(full, *INC.EVENTS)
     assert _same(lake.read_table(spark, *INC.EVENTS), merged)
+
+
+def test_stored_records_resolve_as_others_without_shuffling_them_whole(spark, sf001, tmp_path, monkeypatch):
+    R.validate(R.parse(R.stage(tables.vacc_raw(spark, sf001)))).repartition(3).write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    expected = R.deduplicate(stored)
+    resolved = R.deduplicate_stored(stored)
+    assert "Exchange hashpartitioning" not in resolved._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(R, "BROADCAST_MAPS", 0)
+    for found in (resolved, R.deduplicate_stored(stored)):
+        assert found.columns == expected.columns
+        assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
