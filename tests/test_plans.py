@@ -57,3 +57,14 @@ def test_checks_read_only_their_columns(spark, sf0001):
 def test_whole_records_are_sorted_only_after_the_exchange(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
     assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+
+
+def test_a_task_reads_a_bounded_share_of_large_tables(spark, tmp_path):
+    """Records are many times as large in memory as in files, whatever the number of cores."""
+    path = str(tmp_path / "numbers")
+    spark.range(0, 3_000_000, numPartitions=4).select(F.rand(1)).write.parquet(path)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert spark.read.parquet(path).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
