@@ -69,3 +69,12 @@ def test_stored_records_resolve_as_others_without_shuffling_them_whole(spark, sf
     for found in (resolved, R.deduplicate_stored(stored)):
         assert found.columns == expected.columns
         assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
+
+
+def test_building_tables_resolves_records_where_they_lie(spark, sf0001):
+    read = R.validate(R.parse(R.stage(tables.vacc_raw(spark, sf0001))))
+    expected = R.deduplicate(read)
+    resolved = R.resolve(read)
+    assert "Exchange hashpartitioning" not in resolved._jdf.queryExecution().executedPlan().toString()
+    elsewhere = R.resolve(read.repartition(3).checkpoint())
+    assert _same(resolved, expected) and _same(elsewhere, expected)
