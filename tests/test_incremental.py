@@ -78,3 +78,15 @@ def test_building_tables_resolves_records_where_they_lie(spark, sf0001):
     assert "Exchange hashpartitioning" not in resolved._jdf.queryExecution().executedPlan().toString()
     elsewhere = R.resolve(read.repartition(3).checkpoint())
     assert _same(resolved, expected) and _same(elsewhere, expected)
+
+
+def test_the_first_build_deals_no_whole_records(spark, sf0001, monkeypatch):
+    validated = R.validate(R.parse(R.stage(tables.vacc_raw(spark, sf0001))))
+    expected = R.deduplicate(validated).checkpoint()
+
+    def whole_records(*_):
+        raise AssertionError("whole records were dealt by event")
+
+    monkeypatch.setattr(R, "winning", whole_records)
+    INC.store_deduplicated(validated, AS_OF)
+    assert _same(lake.read_table(spark, *INC.EVENTS), expected)
