@@ -53,6 +53,10 @@ def test_checks_read_only_their_columns(spark, sf0001):
     assert schema.count(":") == 2 and "PERSON_POSTCODE" in schema and "_source_file" in schema
 
 
+def test_vaccine_summary_does_not_copy_events_for_each_distinct_count(spark, sf0001):
+    assert "Expand" not in _plan(jobs.summary_by_vaccine(spark, sf0001))
+
+
 @pytest.mark.parametrize("name", ["deduplicate_events", "fact_change_feed"])
 def test_whole_records_are_sorted_only_after_the_exchange(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
